@@ -294,7 +294,8 @@ def ols_refined_fit(spark: SparkSession, raw_dir: str, threshold: float = 0.05)
     ctx = context(spark, raw_dir)
     terms = ["const", *ctx.names]
     first = _coefficient_rows(ctx.ols, terms)
-    keep = [i for i in range(ctx.k) if first[i + 1][4] is not None and first[i + 1][4] <= threshold]
+    # A term is dropped only when its p-value is known and above the threshold.
+    keep = [i for i in range(ctx.k) if not (first[i + 1][4] is not None and first[i + 1][4] > threshold)]
     m = ctx.train_moments
     sub = linear.Moments(m.n, m.sx[keep], m.sy, m.sxx[np.ix_(keep, keep)], m.sxy[keep], m.syy,
                          m.shift_x[keep], m.shift_y)

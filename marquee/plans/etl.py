@@ -57,7 +57,7 @@ class GenreLoad:
     dim: DataFrame        # genre_id, genre_name
     links: DataFrame      # anime_id, genre_id (stored bridge)
     rejects: DataFrame    # line_no, anime_id, genre: links to unknown titles
-    offered: DataFrame    # anime_id, genre_id offered before the parent check
+    offered: DataFrame    # line_no, anime_id, genre_id offered before the parent check
 
 
 def clean_genres(raw: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def load_genres(raw: DataFrame, titles: DataFrame, stored_dim: DataFrame | None
     kept = with_parent(offered, titles, "anime_id").select("anime_id", "genre_id")
     rejects = without_parent(cleaned, titles, "anime_id").select("line_no", "anime_id", "genre")
     links = insert_new(stored_links, kept, ["anime_id", "genre_id"])
-    return GenreLoad(dim, links, rejects, offered.select("anime_id", "genre_id"))
+    return GenreLoad(dim, links, rejects, offered.select("line_no", "anime_id", "genre_id"))
 
 
 # ---------------------------------------------------------------- entities

@@ -144,3 +144,20 @@ def bulk_load_csv(spark: SparkSession, path: str, columns: list[tuple[str, T.Dat
         else:
             cols.append(F.lit(None).cast(dtype).alias(name))
     return raw.select(*cols)
+
+
+def bind_by_position(df: DataFrame, columns: list[tuple[str, T.DataType]],
+                     skip: tuple[str, ...] = ("line_no",)) -> DataFrame:
+    """Bind an export's fields to ``columns`` by position, not by name, as a
+    bulk file load does; the ``skip`` columns (load metadata such as the line
+    number) are carried through unchanged and take no position. Surplus fields
+    are ignored; missing ones load as NULL; values that do not fit the target
+    type load as NULL."""
+    fields = [c for c in df.columns if c not in skip]
+    cols = [F.col(c) for c in skip if c in df.columns]
+    for i, (name, dtype) in enumerate(columns):
+        if i < len(fields):
+            cols.append(F.col(f"`{fields[i]}`").try_cast(dtype).alias(name))
+        else:
+            cols.append(F.lit(None).cast(dtype).alias(name))
+    return df.select(*cols)
