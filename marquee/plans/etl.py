@@ -26,8 +26,9 @@ ANIME_DIM_COLUMNS = [
 
 
 # ---------------------------------------------------------------- titles
-def coerce_titles(raw: DataFrame) -> DataFrame:
-    """Raw title columns to the typed title-dimension columns."""
+def coerce_titles(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Raw title columns to the typed title-dimension columns (plus ``extra``
+    columns passed through unchanged)."""
     return raw.select(
         "anime_id", "title",
         to_decimal("score").alias("score"),
@@ -40,6 +41,7 @@ def coerce_titles(raw: DataFrame) -> DataFrame:
         "type",
         truncated_int("episodes").alias("episodes"),
         "image_url",
+        *extra,
     )
 
 
