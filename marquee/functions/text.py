@@ -47,10 +47,20 @@ def collapse_repeated_word(c: Column | str) -> Column:
     is returned stripped.
     """
     s = clean_token(c)
-    parts = F.split(s, f"{WHITESPACE_CLASS}+")
+    return collapse_doubled(s, word_split(s))
+
+
+def word_split(s: Column) -> Column:
+    """Split on runs of Unicode white space."""
+    return F.split(s, f"{WHITESPACE_CLASS}+")
+
+
+def collapse_doubled(s: Column, parts: Column) -> Column:
+    """The doubled-token rule of ``collapse_repeated_word`` on an already
+    cleaned value ``s`` and its ``word_split`` parts. Pass both as columns of an
+    earlier projection so that the regular expressions run once per row."""
     first = F.get(parts, 0)
-    second = F.get(parts, 1)
-    doubled = (F.size(parts) == 2) & (F.lower(first) == F.lower(second))
+    doubled = (F.size(parts) == 2) & (F.lower(first) == F.lower(F.get(parts, 1)))
     return F.when(s.isNull(), F.lit(None).cast("string")).when(doubled, first).otherwise(s)
 
 

@@ -11,8 +11,7 @@ from marquee.plans.catalogue import catalogue
 
 def build_feature_table(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One feature row per title (registered as the view ``feature_anime``)."""
-    cat = catalogue(spark, raw_dir)
-    df = feat.feature_table(cat.titles, cat.genres.links, cat.company_links, cat.voice_links)
+    df = catalogue(spark, raw_dir).features
     df.createOrReplaceTempView("feature_anime")
     return df
 

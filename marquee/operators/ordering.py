@@ -60,7 +60,9 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     """
     base, keys = _const_key(df, by)
     v = F.col(value).cast("double")
-    base = base.where(v.isNotNull() & ~F.isnan(v)).select(*keys, v.alias("_v"))
+    # The values are read four times below; checkpoint them once (to the shared
+    # folder) so the input's own plan is not recomputed for every pass.
+    base = base.where(v.isNotNull() & ~F.isnan(v)).select(*keys, v.alias("_v")).checkpoint()
 
     stats = base.groupBy(*keys).agg(
         F.count("*").alias("_n"),
@@ -115,7 +117,8 @@ def global_positions(df: DataFrame, order: Sequence[str], proxy: Column, pos_col
     frame that is cheap to recompute or already stored.
     """
     tiebreak = list(tiebreak or order)
-    d = df.withColumn("_p", proxy)
+    # Read three times below: checkpoint once so the input plan runs once.
+    d = df.withColumn("_p", proxy).checkpoint()
     splits = d.agg(F.percentile_approx("_p", _grid(grid), grid * 10).alias("_s")).first()["_s"] or []
     splits = sorted(set(float(s) for s in splits))
     split_col = F.array(*[F.lit(s) for s in splits]) if splits else F.array().cast("array<double>")

@@ -1,36 +1,56 @@
 """One raw export folder bound to its loaded tables.
 
-``Catalogue`` exposes each load as a lazily built DataFrame, so a job that needs
-titles, links and parents shares one plan for them. Nothing is computed until a
-job runs an action.
+``Catalogue`` runs each load once per session and keeps its result as a
+Parquet table in a fresh folder below the shared folder
+(``spark.checkpoint.dir``); every job that needs titles, links or parents
+reads those stored tables. That is what a warehouse does for its reports, and
+it keeps each job's lineage short: a lost executor recomputes from stored
+files, never from the raw exports through every load. A table is built the
+first time a job asks for it.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from marquee.plans import etl
+from marquee.plans.features import feature_table
+from marquee.session import ensure_checkpoint_dir
 from marquee.sources import raw as rawsrc
 
 
 class Catalogue:
-    def __init__(self, spark: SparkSession, raw_dir: str):
+    def __init__(self, spark: SparkSession, raw_dir: str, root: str | None = None):
         self.spark = spark
         self.raw_dir = raw_dir
+        self._root = root
+
+    @cached_property
+    def root(self) -> str:
+        return self._root or f"{ensure_checkpoint_dir(self.spark)}/catalogue-{uuid.uuid4().hex[:12]}"
+
+    def stored(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as table ``name`` of this catalogue and read it back."""
+        path = f"{self.root}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     def raw(self, name: str) -> DataFrame:
         return rawsrc.read_raw(self.spark, self.raw_dir, name)
 
     @cached_property
     def titles(self) -> DataFrame:
-        return etl.load_titles(self.raw(rawsrc.TITLES))
+        return self.stored("anime_dim", etl.load_titles(self.raw(rawsrc.TITLES)))
 
     @cached_property
     def genres(self) -> etl.GenreLoad:
-        return etl.load_genres(self.raw(rawsrc.GENRES), self.titles)
+        load = etl.load_genres(self.raw(rawsrc.GENRES), self.titles)
+        dim = self.stored("genre_dim", load.dim)
+        return etl.GenreLoad(dim, self.stored("anime_genre_map", load.links), load.rejects,
+                             self.stored("genre_offered", load.offered))
 
     @cached_property
     def genre_links(self) -> DataFrame:
@@ -40,11 +60,11 @@ class Catalogue:
 
     @cached_property
     def entities(self) -> DataFrame:
-        return etl.load_entities(self.raw(rawsrc.ENTITIES))
+        return self.stored("entities", etl.load_entities(self.raw(rawsrc.ENTITIES)))
 
     @cached_property
     def routed(self) -> DataFrame:
-        return etl.route_entities(self.entities)
+        return self.stored("routed", etl.route_entities(self.entities))
 
     @cached_property
     def character_entity(self) -> DataFrame:
@@ -56,14 +76,16 @@ class Catalogue:
 
     @cached_property
     def companies(self) -> etl.CompanyLoad:
-        return etl.load_companies(self.raw(rawsrc.ENTITIES), self.raw(rawsrc.COMPANIES), self.titles)
+        load = etl.load_companies(self.raw(rawsrc.ENTITIES), self.raw(rawsrc.COMPANIES), self.titles)
+        return etl.CompanyLoad(self.stored("raw_company", load.companies), self.stored("anime_company", load.links),
+                               self.stored("company_offered", load.offered))
 
     @cached_property
     def company(self) -> DataFrame:
         """The stored company table: raw studio and producer rows, replaced by
         the routed company row where both exist."""
         routed = etl.routed_table(self.routed, "company", "company_id")
-        return etl.upsert(self.companies.companies, routed, ["company_id"])
+        return self.stored("company", etl.upsert(self.companies.companies, routed, ["company_id"]))
 
     @cached_property
     def company_links(self) -> DataFrame:
@@ -71,11 +93,18 @@ class Catalogue:
 
     @cached_property
     def character_links(self) -> DataFrame:
-        return etl.load_characters(self.raw(rawsrc.CHARACTERS), self.titles, self.character_entity)
+        return self.stored("anime_character",
+                           etl.load_characters(self.raw(rawsrc.CHARACTERS), self.titles, self.character_entity))
 
     @cached_property
     def voice_links(self) -> DataFrame:
-        return etl.load_voice_actors(self.raw(rawsrc.VOICES), self.character_links, self.voice_actor)
+        return self.stored("anime_voice_actor",
+                           etl.load_voice_actors(self.raw(rawsrc.VOICES), self.character_links, self.voice_actor))
+
+    @cached_property
+    def features(self) -> DataFrame:
+        return self.stored("feature_anime", feature_table(self.titles, self.genres.links, self.company_links,
+                                                          self.voice_links))
 
 
 _CATALOGUES: dict[tuple[int, str], Catalogue] = {}

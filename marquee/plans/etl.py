@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.coerce import iso_date, to_decimal, truncated_int
-from marquee.functions.text import clean_token, collapse_repeated_word, null_if_token
+from marquee.functions.text import clean_token, collapse_doubled, collapse_repeated_word, null_if_token, word_split
 from marquee.operators.keyed import (
     dense_ids, insert_new, keep_one_per_key, upsert, with_parent, without_parent,
 )
@@ -64,7 +64,11 @@ class GenreLoad:
 
 def clean_genres(raw: DataFrame) -> DataFrame:
     """``line_no, anime_id, genre, cleaned`` for every raw row (cleaned may be NULL)."""
-    return raw.select("line_no", "anime_id", "genre", collapse_repeated_word("genre").alias("cleaned"))
+    # Staged projections: the strip and the split each run once per row.
+    stripped = raw.select("line_no", "anime_id", "genre", clean_token("genre").alias("_s"))
+    split = stripped.select("*", word_split(F.col("_s")).alias("_parts"))
+    return split.select("line_no", "anime_id", "genre",
+                        collapse_doubled(F.col("_s"), F.col("_parts")).alias("cleaned"))
 
 
 def genre_names(cleaned: DataFrame) -> DataFrame:
