@@ -95,8 +95,7 @@ class ModelContext:
 
     @cached_property
     def train_std(self) -> np.ndarray:
-        cxx, _, _ = self.train_moments.centered()
-        return np.sqrt(np.clip(np.diag(cxx) / self.train_moments.n, 0.0, None))
+        return self.train_moments.population_std()
 
     @cached_property
     def folds(self) -> DataFrame:
@@ -114,8 +113,7 @@ class ModelContext:
             for fold in sorted(per_fold):
                 held = per_fold[fold]
                 fit_on = total - held
-                cxx, _, _ = fit_on.centered()
-                std = np.sqrt(np.clip(np.diag(cxx) / fit_on.n, 0.0, None))
+                std = fit_on.population_std()
                 scale = np.where(std > 0, std, 1.0)
                 b0, w = linear.ridge(fit_on, alpha, scale)
                 sst = linear.sst_of(held)

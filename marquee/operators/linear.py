@@ -53,6 +53,17 @@ class Moments:
     def mean_y(self) -> float:
         return self.shift_y + self.sy / self.n
 
+    def population_std(self, rel_tol: float = 1e-12) -> np.ndarray:
+        """Population standard deviation of each feature; exactly 0 for a
+        column that is constant over these rows. Moments obtained by
+        subtraction (a total minus a fold) leave rounding noise where the
+        variance is 0, so variances below ``rel_tol`` times the column's
+        squared magnitude count as 0."""
+        cxx, _, _ = self.centered()
+        var = np.clip(np.diag(cxx) / self.n, 0.0, None)
+        ref = np.maximum(np.diag(self.sxx) / self.n, self.mean_x ** 2)
+        return np.where(var > rel_tol * ref, np.sqrt(var), 0.0)
+
     def centered(self) -> tuple[np.ndarray, np.ndarray, float]:
         """Centred cross products: C = X'X, c = X'y and S_yy, all about the means."""
         dx = self.sx / self.n
