@@ -30,7 +30,8 @@ def load_warehouse(spark: SparkSession, raw_dir: str, warehouse: str) -> DataFra
     def raw(name: str) -> DataFrame:
         return rawsrc.read_raw(spark, raw_dir, name)
 
-    offered: dict[str, int] = {}
+    # Frames of the rows offered to each table; all are counted in one job at the end.
+    offered: dict[str, DataFrame] = {}
 
     def save(name: str, df: DataFrame) -> DataFrame:
         store.write(name, df)
@@ -39,53 +40,69 @@ def load_warehouse(spark: SparkSession, raw_dir: str, warehouse: str) -> DataFra
     # Titles.
     title_rows = raw(rawsrc.TITLES)
     picked_titles = etl.load_titles(title_rows)
-    offered["anime_dim"] = picked_titles.count()
+    offered["anime_dim"] = picked_titles
     titles = save("anime_dim", etl.load_titles(title_rows, store.read("anime_dim")))
 
     # Genres: dimension, then the bridge.
     genres = etl.load_genres(raw(rawsrc.GENRES), titles, store.read("genre_dim"), store.read("anime_genre_map"))
-    offered["genre_dim"] = etl.genre_names(etl.clean_genres(raw(rawsrc.GENRES))).count()
+    offered["genre_dim"] = etl.genre_names(etl.clean_genres(raw(rawsrc.GENRES)))
     save("genre_dim", genres.dim)
-    offered["anime_genre_map"] = genres.offered.count()
+    offered["anime_genre_map"] = genres.offered
     save("anime_genre_map", genres.links)
 
     # Entities and their routing.
     entity_rows = raw(rawsrc.ENTITIES)
     cleaned_entities = etl.load_entities(entity_rows)
-    offered["entities"] = cleaned_entities.count()
+    offered["entities"] = cleaned_entities
     entities = save("entities", etl.load_entities(entity_rows, store.read("entities")))
     routed = etl.route_entities(entities)
     routed_companies = etl.routed_table(routed, "company", "company_id")
     characters_src = etl.routed_table(routed, "character_entity", "character_id")
     persons_src = etl.routed_table(routed, "voice_actor", "person_id")
-    offered["character_entity"] = characters_src.count()
+    offered["character_entity"] = characters_src
     characters = save("character_entity", upsert(store.read("character_entity"), characters_src, ["character_id"]))
-    offered["voice_actor"] = persons_src.count()
+    offered["voice_actor"] = persons_src
     persons = save("voice_actor", upsert(store.read("voice_actor"), persons_src, ["person_id"]))
 
     # Companies: raw studio and producer rows, then the routed rows win.
     companies = etl.load_companies(entity_rows, raw(rawsrc.COMPANIES), titles, store.read("company"),
                                    store.read("anime_company"))
     raw_companies = etl.raw_companies(entity_rows).select("company_id", "entity_type", "name", "image_url")
-    offered["company"] = raw_companies.count() + routed_companies.count()
+    offered["company"] = raw_companies.select("company_id").unionAll(routed_companies.select("company_id"))
     save("company", upsert(companies.companies, routed_companies, ["company_id"]))
-    offered["anime_company"] = companies.offered.count()
+    offered["anime_company"] = companies.offered
     save("anime_company", companies.links)
 
     # Characters and voice credits.
-    offered["anime_character"] = etl.offered_character_links(raw(rawsrc.CHARACTERS)).count()
+    offered["anime_character"] = etl.offered_character_links(raw(rawsrc.CHARACTERS))
     links = save("anime_character", etl.load_characters(raw(rawsrc.CHARACTERS), titles, characters,
                                                         store.read("anime_character")))
     credits = etl.offered_voice_credits(raw(rawsrc.VOICES))
     fanned = credits.join(links.select("anime_id", "character_id"), "character_id")
     offered["anime_voice_actor"] = keep_one_per_key(
         fanned.withColumn("_lang", F.lower("language")), ["anime_id", "character_id", "person_id", "_lang"],
-        "line_no").count()
+        "line_no")
     save("anime_voice_actor", etl.load_voice_actors(raw(rawsrc.VOICES), links, persons,
                                                     store.read("anime_voice_actor")))
 
-    audit = [(name, int(offered[name]), int(store.read(name).count())) for name in TABLES]
-    return spark.createDataFrame(audit, "table_name string, rows_in bigint, rows_stored bigint")
+    return audit(offered, {name: store.read(name) for name in TABLES})
+
+
+def _counts(frames: dict[str, DataFrame], col: str) -> DataFrame:
+    parts = [df.agg(F.count(F.lit(1)).alias(col)).select(F.lit(name).alias("table_name"), col)
+             for name, df in frames.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def audit(offered: dict[str, DataFrame], stored: dict[str, DataFrame]) -> DataFrame:
+    """``table_name, rows_in, rows_stored`` in table order; each side is one
+    union of per-table counts, so the whole audit runs as a single job."""
+    order = F.array_position(F.array(*[F.lit(t) for t in TABLES]), F.col("table_name"))
+    return (_counts(offered, "rows_in").join(_counts(stored, "rows_stored"), "table_name")
+            .orderBy(order).select("table_name", "rows_in", "rows_stored"))
 
 
 def run_etl(spark: SparkSession, raw_dir: str, warehouse: str | None = None) -> DataFrame:

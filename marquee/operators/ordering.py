@@ -33,10 +33,27 @@ def text_rank_proxy(c: Column) -> Column:
     return F.conv(prefix, 16, 10).cast("double")
 
 
-def _bucket(value: Column, splits: Column) -> Column:
-    below = F.size(F.filter(splits, lambda s: s < value))
-    exact = F.array_contains(splits, value).cast("int")
-    return below * 2 + exact
+def with_bucket(df: DataFrame, value: str, splits: Column, out: str, max_splits: int) -> DataFrame:
+    """Add the bucket number of ``value`` against the sorted ``splits`` array
+    (at most ``max_splits`` long): twice the number of splits below the value,
+    plus one when the value equals a split.
+
+    The count comes from a binary search written as one small projection per
+    halving step, so it stays inside generated code (no per-element lambda)
+    and each step reads the previous step's column instead of repeating it.
+    """
+    v = F.col(value)
+    pos = "_bsearch"
+    d = df.withColumn(pos, F.lit(0))
+    step = 1
+    while step * 2 <= max_splits:
+        step *= 2
+    while step >= 1:
+        probe = F.try_element_at(splits, F.col(pos) + F.lit(step))
+        d = d.withColumn(pos, F.when(probe < v, F.col(pos) + F.lit(step)).otherwise(F.col(pos)))
+        step //= 2
+    exact = F.coalesce(F.try_element_at(splits, F.col(pos) + F.lit(1)) == v, F.lit(False)).cast("int")
+    return d.withColumn(out, F.col(pos) * 2 + exact).drop(pos)
 
 
 def _grid(grid: int) -> list[float]:
@@ -50,28 +67,33 @@ def _const_key(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
-                    grid: int = DEFAULT_GRID) -> DataFrame:
+                    grid: int = DEFAULT_GRID, materialize: bool = True) -> DataFrame:
     """Exact quantiles of ``value`` per ``by`` group, linearly interpolated
     between the order statistics at rank ``(n - 1) * p`` (0-based), the rule of
     NumPy's and pandas' default.
 
     NULL and NaN values are ignored. Returns ``by..., p, q, n``, one row per group
     and probability. Only rows of the buckets that hold a wanted rank are sorted.
+    The input is read four times: it is checkpointed first unless the caller
+    passes an already stored frame with ``materialize=False``.
     """
     base, keys = _const_key(df, by)
     v = F.col(value).cast("double")
-    # The values are read four times below; checkpoint them once (to the shared
-    # folder) so the input's own plan is not recomputed for every pass.
-    base = base.where(v.isNotNull() & ~F.isnan(v)).select(*keys, v.alias("_v")).checkpoint()
+    base = base.where(v.isNotNull() & ~F.isnan(v)).select(*keys, v.alias("_v"))
+    if materialize:
+        base = base.checkpoint()
 
+    # Per group: size and sketch split points; one small row per group, stored
+    # once because three later steps read it.
     stats = base.groupBy(*keys).agg(
         F.count("*").alias("_n"),
         F.percentile_approx("_v", _grid(grid), grid * 10).alias("_splits"),
-    )
-    bucketed = base.join(stats.select(*keys, "_splits"), keys).select(
-        *keys, "_v", _bucket(F.col("_v"), F.col("_splits")).alias("_b"))
+    ).checkpoint()
+    bucketed = with_bucket(base.join(stats.select(*keys, "_splits"), keys), "_v", F.col("_splits"), "_b",
+                           grid).select(*keys, "_v", "_b")
+    # At most 2 * grid + 1 rows per group.
     bstats = bucketed.groupBy(*keys, "_b").agg(
-        F.count("*").alias("_c"), F.min("_v").alias("_lo_v"), F.max("_v").alias("_hi_v"))
+        F.count("*").alias("_c"), F.min("_v").alias("_lo_v"), F.max("_v").alias("_hi_v")).checkpoint()
     w = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = bstats.withColumn("_end", F.sum("_c").over(w)).withColumn("_start", F.col("_end") - F.col("_c"))
 
@@ -122,12 +144,13 @@ def global_positions(df: DataFrame, order: Sequence[str], proxy: Column, pos_col
     splits = d.agg(F.percentile_approx("_p", _grid(grid), grid * 10).alias("_s")).first()["_s"] or []
     splits = sorted(set(float(s) for s in splits))
     split_col = F.array(*[F.lit(s) for s in splits]) if splits else F.array().cast("array<double>")
-    b = _bucket(F.col("_p"), split_col)
+    d = with_bucket(d, "_p", split_col, "_b", max(len(splits), 1))
+    b = F.col("_b")
     if salt > 1:
         salted = F.when(b % 2 == 1, F.pmod(F.xxhash64(*[F.col(c) for c in tiebreak]), F.lit(salt))).otherwise(0)
     else:
         salted = F.lit(0)
-    d = d.withColumn("_b", b).withColumn("_s", salted)
+    d = d.withColumn("_s", salted)
 
     counts = d.groupBy("_b", "_s").agg(F.count("*").alias("_c"))
     w = Window.orderBy("_b", "_s").rowsBetween(Window.unboundedPreceding, Window.currentRow)
