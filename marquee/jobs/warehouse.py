@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.keyed import keep_one_per_key, upsert
-from marquee.plans import etl
+from marquee.plans import etl, quality
 from marquee.session import scratch_path
 from marquee.sources import raw as rawsrc
 from marquee.sources.store import TableStore
 
+# The reject table written next to the loaded tables.
+REJECTS = "orphan_link_rejects"
 TABLES = ["anime_dim", "genre_dim", "anime_genre_map", "entities", "company", "anime_company",
           "character_entity", "anime_character", "voice_actor", "anime_voice_actor"]
 
@@ -85,6 +87,22 @@ def load_warehouse(spark: SparkSession, raw_dir: str, warehouse: str) -> DataFra
     save("anime_voice_actor", etl.load_voice_actors(raw(rawsrc.VOICES), links, persons,
                                                     store.read("anime_voice_actor")))
 
+    # Quarantine: bridge candidates that stored nothing for want of a parent.
+    title_ids = titles.select("anime_id")
+    rejects = (quality.missing_parents(genres.offered, [("title", title_ids, "anime_id")], "anime_genre_map")
+               .unionByName(quality.missing_parents(
+                   companies.offered, [("title", title_ids, "anime_id"),
+                                       ("company", raw_companies.select("company_id"), "company_id")],
+                   "anime_company"))
+               .unionByName(quality.missing_parents(
+                   offered["anime_character"], [("title", title_ids, "anime_id"),
+                                                ("character", characters.select("character_id"), "character_id")],
+                   "anime_character"))
+               .unionByName(quality.missing_parents(
+                   credits, [("title", links.select("character_id"), "character_id"),
+                             ("person", persons.select("person_id"), "person_id")],
+                   "anime_voice_actor")))
+    store.write(REJECTS, rejects)
     return audit(offered, {name: store.read(name) for name in TABLES})
 
 
