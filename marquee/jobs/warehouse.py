@@ -24,6 +24,30 @@ TABLES = ["anime_dim", "genre_dim", "anime_genre_map", "entities", "company", "a
           "character_entity", "anime_character", "voice_actor", "anime_voice_actor"]
 
 
+# Column types of the ten tables, for starting a warehouse over empty.
+WAREHOUSE_SCHEMAS = {
+    "anime_dim": "anime_id bigint, title string, score decimal(4,2), mal_rank int, popularity int, members int, "
+                 "synopsis string, start_date date, end_date date, type string, episodes int, image_url string",
+    "genre_dim": "genre_id int, genre_name string",
+    "anime_genre_map": "anime_id bigint, genre_id int",
+    "entities": "entity_id bigint, entity_type string, name string, image_url string",
+    "company": "company_id bigint, entity_type string, name string, image_url string",
+    "anime_company": "anime_id bigint, company_id bigint, role string",
+    "character_entity": "character_id bigint, name string, image_url string",
+    "anime_character": "anime_id bigint, character_id bigint, role string",
+    "voice_actor": "person_id bigint, name string, image_url string",
+    "anime_voice_actor": "anime_id bigint, character_id bigint, person_id bigint, language string",
+}
+
+
+def reset_tables(spark: SparkSession, warehouse: str) -> None:
+    """Start every warehouse table over as an empty typed table (a new empty
+    version each; nothing is deleted)."""
+    store = TableStore(spark, warehouse)
+    for name in TABLES:
+        store.reset(name, WAREHOUSE_SCHEMAS[name])
+
+
 def load_warehouse(spark: SparkSession, raw_dir: str, warehouse: str) -> DataFrame:
     """Run every load into ``warehouse`` and return the audit:
     ``table_name, rows_in, rows_stored``."""

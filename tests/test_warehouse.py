@@ -49,3 +49,15 @@ def test_incremental_batch_applied_twice_is_unchanged(spark, sf_small):
     raw = spark.read.parquet(os.path.join(sf_small, "anime_raw.parquet"))
     legacy.apply_title_batch(store, raw.where("scraped_at >= timestamp'2024-07-01 00:00:00'"))
     _same(store.read("anime_dim"), first)
+
+
+def test_reset_then_load_equals_fresh_load(spark, sf_small):
+    root = os.path.join(tempfile.mkdtemp(prefix="warehouse-"), "wh")
+    warehouse.reset_tables(spark, root)
+    store = TableStore(spark, root)
+    for name in warehouse.TABLES:
+        assert store.read(name).count() == 0
+        assert store.read(name).schema.simpleString() == spark.createDataFrame(
+            [], warehouse.WAREHOUSE_SCHEMAS[name]).schema.simpleString()
+    warehouse.run_etl(spark, sf_small, root).collect()
+    _same(store.read("entities"), loading.load_entities(spark, sf_small))
