@@ -74,6 +74,10 @@ def without_parent(df: DataFrame, parent: DataFrame, key: str, parent_key: str |
     return df.join(ids, key, "left_anti")
 
 
+# Largest number of new names that one task may number in order.
+SMALL_DIMENSION = 1_000_000
+
+
 def dense_ids(names: DataFrame, name_col: str, id_col: str, stored: DataFrame | None = None) -> DataFrame:
     """Give each distinct name a dense integer id in binary order of the names.
 
@@ -87,7 +91,11 @@ def dense_ids(names: DataFrame, name_col: str, id_col: str, stored: DataFrame |
         known = stored.select(F.lower(name_col).alias("_k"))
         distinct = distinct.join(known, F.lower(F.col(name_col)) == F.col("_k"), "left_anti")
         start = stored.agg(F.max(id_col)).first()[0] or 0
-    ranked = global_positions(distinct, [name_col], text_rank_proxy(F.col(name_col)), pos_col="_pos")
+    if distinct.count() <= SMALL_DIMENSION:
+        # Proven small: one task numbers the names in order.
+        ranked = distinct.withColumn("_pos", F.row_number().over(Window.orderBy(name_col)))
+    else:
+        ranked = global_positions(distinct, [name_col], text_rank_proxy(F.col(name_col)), pos_col="_pos")
     fresh = ranked.select((F.col("_pos") + F.lit(start)).cast("int").alias(id_col), name_col)
     if stored is None:
         return fresh

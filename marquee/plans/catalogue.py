@@ -47,10 +47,10 @@ class Catalogue:
 
     @cached_property
     def genres(self) -> etl.GenreLoad:
-        load = etl.load_genres(self.raw(rawsrc.GENRES), self.titles)
-        dim = self.stored("genre_dim", load.dim)
-        return etl.GenreLoad(dim, self.stored("anime_genre_map", load.links), load.rejects,
-                             self.stored("genre_offered", load.offered))
+        cleaned = etl.cleaned_genre_rows(self.raw(rawsrc.GENRES))
+        dim = self.stored("genre_dim", etl.genre_dimension(cleaned))
+        load = etl.genre_bridge(cleaned, dim, self.titles)
+        return etl.GenreLoad(dim, self.stored("anime_genre_map", load.links), load.rejects, load.offered)
 
     @cached_property
     def genre_links(self) -> DataFrame:
@@ -78,7 +78,7 @@ class Catalogue:
     def companies(self) -> etl.CompanyLoad:
         load = etl.load_companies(self.raw(rawsrc.ENTITIES), self.raw(rawsrc.COMPANIES), self.titles)
         return etl.CompanyLoad(self.stored("raw_company", load.companies), self.stored("anime_company", load.links),
-                               self.stored("company_offered", load.offered))
+                               load.offered)
 
     @cached_property
     def company(self) -> DataFrame:

@@ -78,11 +78,15 @@ def genre_names(cleaned: DataFrame) -> DataFrame:
             .agg(F.min("cleaned").alias("genre_name")))
 
 
-def load_genres(raw: DataFrame, titles: DataFrame, stored_dim: DataFrame | None = None,
-                stored_links: DataFrame | None = None) -> GenreLoad:
-    cleaned = clean_genres(raw).where(F.col("cleaned").isNotNull() & F.col("anime_id").isNotNull())
-    names = genre_names(cleaned)
-    dim = dense_ids(names, "genre_name", "genre_id", stored_dim)
+def genre_dimension(cleaned: DataFrame, stored_dim: DataFrame | None = None) -> DataFrame:
+    """``genre_id, genre_name``: merged names of the cleaned rows, dense ids in
+    binary order of the names; stored genres keep their ids."""
+    return dense_ids(genre_names(cleaned), "genre_name", "genre_id", stored_dim)
+
+
+def genre_bridge(cleaned: DataFrame, dim: DataFrame, titles: DataFrame,
+                 stored_links: DataFrame | None = None) -> GenreLoad:
+    """The title-genre bridge of the cleaned rows against a genre dimension."""
     keyed = dim.select("genre_id", F.lower("genre_name").alias("genre_key"))
     offered = (cleaned.join(keyed, F.lower(F.col("cleaned")) == F.col("genre_key"))
                .groupBy("anime_id", "genre_id").agg(F.min("line_no").alias("line_no")))
@@ -92,6 +96,17 @@ def load_genres(raw: DataFrame, titles: DataFrame, stored_dim: DataFrame | None
     return GenreLoad(dim, links, rejects, offered.select("line_no", "anime_id", "genre_id"))
 
 
+def cleaned_genre_rows(raw: DataFrame) -> DataFrame:
+    """Raw genre rows that keep a genre after cleaning and have a title id."""
+    return clean_genres(raw).where(F.col("cleaned").isNotNull() & F.col("anime_id").isNotNull())
+
+
+def load_genres(raw: DataFrame, titles: DataFrame, stored_dim: DataFrame | None = None,
+                stored_links: DataFrame | None = None) -> GenreLoad:
+    cleaned = cleaned_genre_rows(raw)
+    return genre_bridge(cleaned, genre_dimension(cleaned, stored_dim), titles, stored_links)
+
+
 # ---------------------------------------------------------------- entities
 def clean_entities(raw: DataFrame) -> DataFrame:
     """Strip type and name, map "no value" tokens to NULL, drop incomplete rows."""
