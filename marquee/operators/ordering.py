@@ -10,17 +10,24 @@ bucket of its own, values strictly between two split points get the even bucket
 between them. A value that holds a large share of all rows therefore always
 sits alone in an odd bucket, where its rank needs no sort (for quantiles) or is
 spread over salted sub-buckets (for positions). Even buckets hold about
-``n / grid`` rows.
+``n / grid`` rows; by default the grid grows with the row count so that a
+bucket holds about ``TARGET_BUCKET_ROWS`` rows (within ``MIN_GRID`` and
+``MAX_GRID`` split points), which keeps both the per-task sort and the number
+of buckets bounded.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_GRID = 256
+# Rows an even bucket should hold, and the bounds of the number of split points.
+TARGET_BUCKET_ROWS = 1_000_000
+MIN_GRID = 8
+MAX_GRID = 4096
 # Sub-buckets for a single value that holds many rows, for callers whose proxy is
 # the order value itself (ties are then spread over the sub-buckets).
 HEAVY_VALUE_SALT = 64
@@ -56,6 +63,11 @@ def with_bucket(df: DataFrame, value: str, splits: Column, out: str, max_splits:
     return d.withColumn(out, F.col(pos) * 2 + exact).drop(pos)
 
 
+def grid_for(rows: int) -> int:
+    """Split points for ``rows`` values: about ``TARGET_BUCKET_ROWS`` per bucket."""
+    return int(min(MAX_GRID, max(MIN_GRID, math.ceil(rows / TARGET_BUCKET_ROWS))))
+
+
 def _grid(grid: int) -> list[float]:
     return [(i + 0.5) / grid for i in range(grid)]
 
@@ -67,7 +79,7 @@ def _const_key(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
-                    grid: int = DEFAULT_GRID, materialize: bool = True) -> DataFrame:
+                    grid: int | None = None, materialize: bool = True) -> DataFrame:
     """Exact quantiles of ``value`` per ``by`` group, linearly interpolated
     between the order statistics at rank ``(n - 1) * p`` (0-based), the rule of
     NumPy's and pandas' default.
@@ -82,6 +94,9 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     base = base.where(v.isNotNull() & ~F.isnan(v)).select(*keys, v.alias("_v"))
     if materialize:
         base = base.checkpoint()
+    if grid is None:
+        largest = base.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+        grid = grid_for(largest)
 
     # Per group: size and sketch split points; one small row per group, stored
     # once because three later steps read it.
@@ -126,7 +141,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
 
 
 def global_positions(df: DataFrame, order: Sequence[str], proxy: Column, pos_col: str = "pos",
-                     tiebreak: Sequence[str] | None = None, grid: int = DEFAULT_GRID,
+                     tiebreak: Sequence[str] | None = None, grid: int | None = None,
                      salt: int = 1) -> DataFrame:
     """Add a 1-based position in ascending ``order`` across the whole frame.
 
@@ -135,12 +150,14 @@ def global_positions(df: DataFrame, order: Sequence[str], proxy: Column, pos_col
     ``salt > 1`` (only valid when the proxy is the order value itself), rows
     whose value equals a heavy split value are spread over ``salt`` sub-buckets
     by a hash of ``tiebreak``, so equal values come in a fixed but hashed order
-    and no single task ranks them all. The input is read three times; pass a
-    frame that is cheap to recompute or already stored.
+    and no single task ranks them all. The input is checkpointed once, then
+    read three times.
     """
     tiebreak = list(tiebreak or order)
     # Read three times below: checkpoint once so the input plan runs once.
     d = df.withColumn("_p", proxy).checkpoint()
+    if grid is None:
+        grid = grid_for(d.count())
     splits = d.agg(F.percentile_approx("_p", _grid(grid), grid * 10).alias("_s")).first()["_s"] or []
     splits = sorted(set(float(s) for s in splits))
     split_col = F.array(*[F.lit(s) for s in splits]) if splits else F.array().cast("array<double>")
