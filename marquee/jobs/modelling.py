@@ -342,11 +342,15 @@ def forest_importance_rows(ctx: ModelContext) -> list[tuple[str, float]]:
     return sorted(zip(ctx.names, map(float, vals)), key=lambda t: (-t[1], t[0]))
 
 
-def forest_importances(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Impurity importances of the forest, highest first."""
+def forest_importances(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Impurity importances of the forest, highest first, also written as a
+    header CSV (below the shared folder unless ``out_dir`` is given)."""
     rows = forest_importance_rows(context(spark, raw_dir))
-    return spark.createDataFrame(rows, "feature string, importance double").orderBy(
+    table = spark.createDataFrame(rows, "feature string, importance double").orderBy(
         F.col("importance").desc(), F.col("feature"))
+    table.coalesce(1).write.mode("overwrite").option("header", True).csv(
+        out_dir or scratch_path(spark, "feature-importances"))
+    return table
 
 
 # ------------------------------------------------------------------ evaluation
@@ -411,7 +415,6 @@ def train_models(spark: SparkSession, raw_dir: str, out_dir: str | None = None)
         f"{out_dir}/ols_summary/coefficients")
     ols_fit_statistics(spark, raw_dir).coalesce(1).write.mode("overwrite").option("header", True).csv(
         f"{out_dir}/ols_summary/fit_statistics")
-    forest_importances(spark, raw_dir).coalesce(1).write.mode("overwrite").option("header", True).csv(
-        f"{out_dir}/feature_importances")
+    forest_importances(spark, raw_dir, f"{out_dir}/feature_importances")
     rows = _test_scores(ctx, ctx.ridge)
     return spark.createDataFrame(rows, "model string, test_r2 double, test_rmse double")
