@@ -24,7 +24,6 @@ from marquee.jobs.reporting import build_feature_table
 from marquee.operators import linear
 from marquee.operators.ordering import HEAVY_VALUE_SALT, global_positions
 from marquee.plans import modelling as mp
-from marquee.plans.catalogue import catalogue
 from marquee.session import ensure_checkpoint_dir, scratch_path
 
 RIDGE_ALPHA = 10.0

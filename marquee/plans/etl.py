@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.coerce import iso_date, to_decimal, truncated_int
-from marquee.functions.text import clean_token, collapse_doubled, collapse_repeated_word, null_if_token, word_split
+from marquee.functions.text import clean_token, collapse_doubled, null_if_token, word_split
 from marquee.operators.keyed import (
     dense_ids, insert_new, keep_one_per_key, upsert, with_parent, without_parent,
 )
