@@ -64,7 +64,8 @@ class Catalogue:
 
     @cached_property
     def routed(self) -> DataFrame:
-        return self.stored("routed", etl.route_entities(self.entities))
+        """Entities by target table: a filter and projection of the stored entities."""
+        return etl.route_entities(self.entities)
 
     @cached_property
     def character_entity(self) -> DataFrame:
@@ -82,10 +83,11 @@ class Catalogue:
 
     @cached_property
     def company(self) -> DataFrame:
-        """The stored company table: raw studio and producer rows, replaced by
-        the routed company row where both exist."""
+        """The company table: raw studio and producer rows, replaced by the
+        routed company row where both exist (an anti join and a union of two
+        stored tables)."""
         routed = etl.routed_table(self.routed, "company", "company_id")
-        return self.stored("company", etl.upsert(self.companies.companies, routed, ["company_id"]))
+        return etl.upsert(self.companies.companies, routed, ["company_id"])
 
     @cached_property
     def company_links(self) -> DataFrame:
