@@ -61,3 +61,21 @@ def test_reset_then_load_equals_fresh_load(spark, sf_small):
             [], warehouse.WAREHOUSE_SCHEMAS[name]).schema.simpleString()
     warehouse.run_etl(spark, sf_small, root).collect()
     _same(store.read("entities"), loading.load_entities(spark, sf_small))
+
+
+def test_audit_counts_match_reference_sql(spark, sf_medium):
+    from marquee.jobs import reference_sql as ref
+    from tests.compare import duckdb_frame
+
+    root = os.path.join(tempfile.mkdtemp(prefix="warehouse-"), "wh")
+    audit = {r.table_name: r for r in warehouse.run_etl(spark, sf_medium, root).collect()}
+    sources = {"anime_dim": "titles", "genre_dim": "genre_dim", "anime_genre_map": "anime_genre_map",
+               "entities": "entities", "company": "company", "anime_company": "anime_company",
+               "character_entity": "routed WHERE target = 'character_entity'", "anime_character": "anime_character",
+               "voice_actor": "routed WHERE target = 'voice_actor'", "anime_voice_actor": "anime_voice_actor"}
+    sql = ref.WAREHOUSE_CTES + "\nUNION ALL ".join(
+        f"SELECT '{name}' AS table_name, count(*) AS n FROM {src}" for name, src in sources.items())
+    want = dict(duckdb_frame(sf_medium, sql).itertuples(index=False))
+    assert {name: r.rows_stored for name, r in audit.items()} == want
+    assert audit["anime_dim"].rows_in == want["anime_dim"]
+    assert audit["entities"].rows_in == want["entities"]
