@@ -9,10 +9,12 @@ idempotent upserts and inserts and ends with the same tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.keyed import keep_one_per_key, upsert
+from marquee.operators.keyed import dense_ids, insert_new, upsert, with_parent
 from marquee.plans import etl, quality
 from marquee.session import scratch_path
 from marquee.sources import raw as rawsrc
@@ -50,76 +52,95 @@ def reset_tables(spark: SparkSession, warehouse: str) -> None:
 
 def load_warehouse(spark: SparkSession, raw_dir: str, warehouse: str) -> DataFrame:
     """Run every load into ``warehouse`` and return the audit:
-    ``table_name, rows_in, rows_stored``."""
+    ``table_name, rows_in, rows_stored``.
+
+    Rows offered to each table are counted while the table is written: each
+    offered frame carries a named observation (``DataFrame.observe``) that the
+    write job fills in, so the audit reads no input a second time.
+    """
     store = TableStore(spark, warehouse)
 
     def raw(name: str) -> DataFrame:
         return rawsrc.read_raw(spark, raw_dir, name)
 
-    # Frames of the rows offered to each table; all are counted in one job at the end.
-    offered: dict[str, DataFrame] = {}
+    observations: dict[str, list[Observation]] = {}
+
+    def offered(name: str, df: DataFrame) -> DataFrame:
+        # Observation names must be unique within the session.
+        obs = Observation(f"{name}_offered_{len(observations.get(name, []))}_{uuid.uuid4().hex[:12]}")
+        observations.setdefault(name, []).append(obs)
+        return df.observe(obs, F.count(F.lit(1)).alias("rows"))
 
     def save(name: str, df: DataFrame) -> DataFrame:
         store.write(name, df)
         return store.read(name)
 
-    # Titles.
+    # Titles: first row per id, then upserted.
     title_rows = raw(rawsrc.TITLES)
-    picked_titles = etl.load_titles(title_rows)
-    offered["anime_dim"] = picked_titles
-    titles = save("anime_dim", etl.load_titles(title_rows, store.read("anime_dim")))
+    picked_titles = offered("anime_dim", etl.load_titles(title_rows))
+    titles = save("anime_dim", upsert(store.read("anime_dim"), picked_titles, ["anime_id"]))
+    title_ids = titles.select("anime_id")
 
-    # Genres: dimension, then the bridge.
-    genres = etl.load_genres(raw(rawsrc.GENRES), titles, store.read("genre_dim"), store.read("anime_genre_map"))
-    offered["genre_dim"] = etl.genre_names(etl.clean_genres(raw(rawsrc.GENRES)))
-    save("genre_dim", genres.dim)
-    offered["anime_genre_map"] = genres.offered
-    save("anime_genre_map", genres.links)
+    # Genres: the dimension (stored ids kept), then the bridge against it.
+    cleaned_genres = etl.cleaned_genre_rows(raw(rawsrc.GENRES))
+    # The merged names feed several jobs inside ``dense_ids``, and once all are
+    # stored none of those jobs needs to scan them whole, so they are counted
+    # directly (one aggregate over the genre export).
+    names = etl.genre_names(cleaned_genres)
+    genre_names_offered = names.count()
+    dim = save("genre_dim", dense_ids(names, "genre_name", "genre_id", store.read("genre_dim")))
+    bridge = etl.genre_bridge(cleaned_genres, dim, titles)
+    genre_offered = offered("anime_genre_map", bridge.offered)
+    genre_kept = with_parent(genre_offered, title_ids, "anime_id").select("anime_id", "genre_id")
+    save("anime_genre_map", insert_new(store.read("anime_genre_map"), genre_kept, ["anime_id", "genre_id"]))
 
     # Entities and their routing.
     entity_rows = raw(rawsrc.ENTITIES)
-    cleaned_entities = etl.load_entities(entity_rows)
-    offered["entities"] = cleaned_entities
-    entities = save("entities", etl.load_entities(entity_rows, store.read("entities")))
+    last_entities = offered("entities", etl.load_entities(entity_rows))
+    entities = save("entities", upsert(store.read("entities"), last_entities, ["entity_id"]))
     routed = etl.route_entities(entities)
-    routed_companies = etl.routed_table(routed, "company", "company_id")
-    characters_src = etl.routed_table(routed, "character_entity", "character_id")
-    persons_src = etl.routed_table(routed, "voice_actor", "person_id")
-    offered["character_entity"] = characters_src
+    characters_src = offered("character_entity", etl.routed_table(routed, "character_entity", "character_id"))
     characters = save("character_entity", upsert(store.read("character_entity"), characters_src, ["character_id"]))
-    offered["voice_actor"] = persons_src
+    persons_src = offered("voice_actor", etl.routed_table(routed, "voice_actor", "person_id"))
     persons = save("voice_actor", upsert(store.read("voice_actor"), persons_src, ["person_id"]))
 
-    # Companies: raw studio and producer rows, then the routed rows win.
-    companies = etl.load_companies(entity_rows, raw(rawsrc.COMPANIES), titles, store.read("company"),
-                                   store.read("anime_company"))
-    raw_companies = etl.raw_companies(entity_rows).select("company_id", "entity_type", "name", "image_url")
-    offered["company"] = raw_companies.select("company_id").unionAll(routed_companies.select("company_id"))
-    save("company", upsert(companies.companies, routed_companies, ["company_id"]))
-    offered["anime_company"] = companies.offered
-    save("anime_company", companies.links)
-
-    # Characters and voice credits.
-    offered["anime_character"] = etl.offered_character_links(raw(rawsrc.CHARACTERS))
-    links = save("anime_character", etl.load_characters(raw(rawsrc.CHARACTERS), titles, characters,
-                                                        store.read("anime_character")))
+    # Companies: raw studio and producer rows, then the routed rows win; the
+    # bridge checks its companies against the raw rows.
+    raw_companies = offered("company", etl.raw_companies(entity_rows).select(
+        "company_id", "entity_type", "name", "image_url"))
+    routed_companies = offered("company", etl.routed_table(routed, "company", "company_id"))
+    save("company", upsert(upsert(store.read("company"), raw_companies, ["company_id"]), routed_companies,
+                           ["company_id"]))
+    company_offered = offered("anime_company", etl.offered_company_links(raw(rawsrc.COMPANIES)))
+    company_kept = with_parent(with_parent(company_offered, title_ids, "anime_id"),
+                               raw_companies.select("company_id"), "company_id")
+    save("anime_company", insert_new(store.read("anime_company"),
+                                     company_kept.select("anime_id", "company_id", "role"),
+                                     ["anime_id", "company_id", "role"]))
+
+    # Characters, then voice credits fanned out to every title of their character.
+    character_offered = offered("anime_character", etl.offered_character_links(raw(rawsrc.CHARACTERS)))
+    character_kept = with_parent(with_parent(character_offered, title_ids, "anime_id"),
+                                 characters.select("character_id"), "character_id")
+    links = save("anime_character", insert_new(store.read("anime_character"),
+                                               character_kept.select("anime_id", "character_id", "role"),
+                                               ["anime_id", "character_id"]))
     credits = etl.offered_voice_credits(raw(rawsrc.VOICES))
-    fanned = credits.join(links.select("anime_id", "character_id"), "character_id")
-    offered["anime_voice_actor"] = keep_one_per_key(
-        fanned.withColumn("_lang", F.lower("language")), ["anime_id", "character_id", "person_id", "_lang"],
-        "line_no")
-    save("anime_voice_actor", etl.load_voice_actors(raw(rawsrc.VOICES), links, persons,
-                                                    store.read("anime_voice_actor")))
+    fanned = offered("anime_voice_actor", credits.join(links.select("anime_id", "character_id"), "character_id")
+                     .select("anime_id", "character_id", "person_id", "language"))
+    voice_kept = with_parent(fanned, persons.select("person_id"), "person_id").select(
+        "anime_id", "character_id", "person_id", "language")
+    save("anime_voice_actor", insert_new(store.read("anime_voice_actor"), voice_kept,
+                                         ["anime_id", "character_id", "person_id", "language"]))
 
     # Quarantine: bridge candidates that stored nothing for want of a parent.
-    title_ids = titles.select("anime_id")
-    rejects = (quality.missing_parents(genres.offered, [("title", title_ids, "anime_id")], "anime_genre_map")
+    rejects = (quality.missing_parents(bridge.offered, [("title", title_ids, "anime_id")], "anime_genre_map")
                .unionByName(quality.missing_parents(
-                   companies.offered, [("title", title_ids, "anime_id"),
+                   etl.offered_company_links(raw(rawsrc.COMPANIES)), [("title", title_ids, "anime_id"),
                                        ("company", raw_companies.select("company_id"), "company_id")],
                    "anime_company"))
                .unionByName(quality.missing_parents(
-                   offered["anime_character"], [("title", title_ids, "anime_id"),
+                   etl.offered_character_links(raw(rawsrc.CHARACTERS)), [("title", title_ids, "anime_id"),
                                                 ("character", characters.select("character_id"), "character_id")],
                    "anime_character"))
                .unionByName(quality.missing_parents(
@@ -127,24 +148,24 @@ def load_warehouse(spark: SparkSession, raw_dir: str, warehouse: str) -> DataFra
                              ("person", persons.select("person_id"), "person_id")],
                    "anime_voice_actor")))
     store.write(REJECTS, rejects)
-    return audit(offered, {name: store.read(name) for name in TABLES})
-
-
-def _counts(frames: dict[str, DataFrame], col: str) -> DataFrame:
-    parts = [df.agg(F.count(F.lit(1)).alias(col)).select(F.lit(name).alias("table_name"), col)
-             for name, df in frames.items()]
-    out = parts[0]
+    rows_in = {name: sum(int(o.get["rows"]) for o in obs) for name, obs in observations.items()}
+    rows_in["genre_dim"] = genre_names_offered
+    return audit(spark, rows_in, {name: store.read(name) for name in TABLES})
+
+
+def audit(spark: SparkSession, rows_in: dict[str, int], stored: dict[str, DataFrame]) -> DataFrame:
+    """``table_name, rows_in, rows_stored`` in table order. The stored counts
+    are one union of per-table counts over the written Parquet tables, so they
+    run as a single job."""
+    parts = [df.agg(F.count(F.lit(1)).alias("rows_stored")).select(F.lit(name).alias("table_name"), "rows_stored")
+             for name, df in stored.items()]
+    counted = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def audit(offered: dict[str, DataFrame], stored: dict[str, DataFrame]) -> DataFrame:
-    """``table_name, rows_in, rows_stored`` in table order; each side is one
-    union of per-table counts, so the whole audit runs as a single job."""
+        counted = counted.unionByName(p)
+    offered = spark.createDataFrame([(name, rows_in.get(name, 0)) for name in TABLES],
+                                    "table_name string, rows_in bigint")
     order = F.array_position(F.array(*[F.lit(t) for t in TABLES]), F.col("table_name"))
-    return (_counts(offered, "rows_in").join(_counts(stored, "rows_stored"), "table_name")
-            .orderBy(order).select("table_name", "rows_in", "rows_stored"))
+    return offered.join(counted, "table_name").orderBy(order).select("table_name", "rows_in", "rows_stored")
 
 
 def run_etl(spark: SparkSession, raw_dir: str, warehouse: str | None = None) -> DataFrame:
