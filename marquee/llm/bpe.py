@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 import heapq
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -61,8 +61,9 @@ class BytePairCodec:
         self.known: dict[str, list[int]] = {}
         self.encoder = ChunkEncoder(lambda new: [self._chunk(c) for c in new])
 
-    def encode(self, text: str | None) -> np.ndarray:
-        return self.encoder.encode(text)
+    def encode(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
+        """Ids of each whole text (null: none)."""
+        return self.encoder.encode(texts)
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``; bytes that form no character become U+FFFD."""
@@ -145,7 +146,7 @@ def encode_texts(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(path)
         for batch in batches:
-            ids = [own.encode(t).astype("i4") for t in batch.column(1).to_pylist()]
+            ids = [a.astype("i4") for a in own.encode(batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], [id_col, "ids"])
 
     rows = docs.select(id_col, text_col).where(docs[id_col].isNotNull())
@@ -172,8 +173,7 @@ def round_trip_digests(docs: DataFrame, path: str) -> DataFrame:
         decimal = {i: str(i) for i in own.bytes_of}.__getitem__
         for batch in batches:
             counts, encoded, decoded = [], [], []
-            for text in batch.column(1):
-                ids = own.encode(text.as_py()).tolist()
+            for ids in map(np.ndarray.tolist, own.encode(batch.column(1).to_pylist())):
                 counts.append(len(ids))
                 encoded.append(hashlib.sha256(",".join(map(decimal, ids)).encode()).hexdigest())
                 decoded.append(hashlib.sha256(own.decode(ids).encode()).hexdigest())

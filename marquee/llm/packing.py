@@ -114,8 +114,8 @@ def pack(docs: DataFrame, path: str, size: int = 1024, end_id: int = 0,
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], PIECE)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                packer.add(doc_id.as_py(), np.append(encoder.encode(text.as_py()), np.uint32(end_id)))
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
+                packer.add(doc_id, np.append(ids, np.uint32(end_id)))
             yield flush()
         packer.finish()
         yield flush()

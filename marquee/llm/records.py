@@ -66,13 +66,13 @@ def write_records(docs: DataFrame, folder: str, path: str, end_id: int, wide: bo
         encoder, name = library_encoder(path), f"tokens-{part:06d}.rec"
         with new_file(folder, name) as out, new_file(folder, f"{name}.idx") as index:
             for batch in batches:
-                for doc_id, text in zip(batch.column(0), batch.column(1)):
-                    ids = np.append(encoder.encode(text.as_py()), np.uint32(end_id))
+                for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
+                    ids = np.append(ids, np.uint32(end_id))
                     if not wide and ids.max() > 0xFFFF:
                         raise ValueError("an id needs more than two bytes; write with wide=True")
-                    data = frame(struct.pack("<q", doc_id.as_py()) + ids.astype(kind).tobytes())
+                    data = frame(struct.pack("<q", doc_id) + ids.astype(kind).tobytes())
                     out.write(data)
-                    index.write(struct.pack(ENTRY, doc_id.as_py(), position, len(data)))
+                    index.write(struct.pack(ENTRY, doc_id, position, len(data)))
                     position, tokens = position + len(data), tokens + len(ids)
         yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int64()), "file": [name],
                                           "tokens": pa.array([tokens], pa.int64())})

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Sequence
+from array import array
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -20,8 +21,13 @@ SPACE = r"\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u30
 _SPACE_RUN = re.compile(r"\s (?!\S)")
 _RUN_AND_WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
+MARKS = (",", ".")
+LAST_LATIN = "\u0250"
+
 # Chunks remembered per worker before the memory is emptied: about 100 MB.
 MAX_REMEMBERED = 400_000
+# Texts whose unseen chunks are encoded in one call.
+TOGETHER = 64
 
 
 def chunks(text: str) -> list[str]:
@@ -41,21 +47,31 @@ class ChunkEncoder:
         self.encode_new = encode_new
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str | None) -> np.ndarray:
-        """Ids of the whole text as unsigned 32-bit integers (null: none)."""
-        if not text:
-            return np.empty(0, "<u4")
-        parts = chunks(text)
+    def encode(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
+        """Ids of each whole text as unsigned 32-bit integers (null: none)."""
+        known = self.known
+        for at in range(0, len(texts), TOGETHER):
+            cut = [chunks(text) if text else [] for text in texts[at:at + TOGETHER]]
+            new = set().union(*cut).difference(known)
+            if new:
+                if len(known) > MAX_REMEMBERED:
+                    known.clear()
+                    new = set().union(*cut)
+                self._learn(new)
+            for parts in cut:
+                yield np.frombuffer(b"".join(map(known.__getitem__, parts)), "<u4")
+
+    def _learn(self, new: set[str]) -> None:
+        """Remember the ids of ``new`` chunks. A comma or full stop after a Latin letter
+        is a token of its own, so such a chunk is its word and that mark."""
         known = self.known
-        new = set(parts).difference(known)
-        if new:
-            if len(known) > MAX_REMEMBERED:
-                known.clear()
-                new = set(parts)
-            order = list(new)
-            for chunk, ids in zip(order, self.encode_new(order)):
-                known[chunk] = np.array(ids, "<u4").tobytes()
-        return np.frombuffer(b"".join(map(known.__getitem__, parts)), "<u4")
+        marked = [c for c in new if c[-1:] in MARKS and c[-2:-1].isalpha() and c[-2] < LAST_LATIN]
+        words = new.difference(marked).union([c[:-1] for c in marked], MARKS).difference(known)
+        order = list(words)
+        for chunk, ids in zip(order, self.encode_new(order)):
+            known[chunk] = array("I", ids).tobytes()
+        for chunk in marked:
+            known[chunk] = known[chunk[:-1]] + known[chunk[-1]]
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
