@@ -21,7 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from marquee.llm.tokens import ChunkEncoder, flatten
+from marquee.llm.tokens import ChunkEncoder, byte_symbols, flatten
 
 # Contractions, words, numbers and symbols with one leading space, white space.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -30,14 +30,6 @@ NO_MERGE = 1 << 62
 MAX_KNOWN_WORDS = 400_000
 
 
-def byte_symbols() -> list[str]:
-    """The printable character that stands for each byte in a byte-level
-    vocabulary: itself if printable in Latin-1, else the next free one from 256."""
-    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    free = iter(range(256, 512))
-    return [chr(b if b in printable else next(free)) for b in range(256)]
-
-
 class BytePairCodec:
     """Encoder and decoder over a byte-level vocabulary file in the tokenizers
     library's JSON format. Strings of special tokens in a text become their ids."""

@@ -21,8 +21,10 @@ SPACE = r"\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u30
 _SPACE_RUN = re.compile(r"\s (?!\S)")
 _RUN_AND_WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
-MARKS = (",", ".")
-LAST_LATIN = "\u0250"
+# Signs that form tokens of their own after a word, and the end of Latin-1. Signs
+# of contractions and of special tokens are left out.
+SIGNS = "!\"#$%&()*+,-./:;=?@[\\]^_`{}~"
+LAST_LATIN = "\xff"
 
 # Chunks remembered per worker before the memory is emptied: about 100 MB.
 MAX_REMEMBERED = 400_000
@@ -39,6 +41,22 @@ def chunks(text: str) -> list[str]:
     return [head, *[" " + word for word in rest]]
 
 
+def pieces(chunk: str) -> list[str]:
+    """Cut an unseen chunk further where no token can cross: around a line break
+    between two words, and between a word and the signs after it."""
+    lines = chunk.split("\n")
+    if len(lines) > 1 and not all(a and b and not a[-1].isspace() and not b[0].isspace() for a, b in zip(lines, lines[1:])):
+        return [chunk]
+    found = []
+    for line in lines:
+        word = line.rstrip(SIGNS)
+        if word and len(word) < len(line) and word[-1].isalpha() and word[-1] <= LAST_LATIN:
+            found += [word, line[len(word):], "\n"]
+        else:
+            found += [line, "\n"]
+    return found[:-1]
+
+
 class ChunkEncoder:
     """Encodes texts with ``encode_new``, which maps a list of unseen chunks to
     their ids and is only called for chunks not in memory."""
@@ -62,16 +80,13 @@ class ChunkEncoder:
                 yield np.frombuffer(b"".join(map(known.__getitem__, parts)), "<u4")
 
     def _learn(self, new: set[str]) -> None:
-        """Remember the ids of ``new`` chunks. A comma or full stop after a Latin letter
-        is a token of its own, so such a chunk is its word and that mark."""
         known = self.known
-        marked = [c for c in new if c[-1:] in MARKS and c[-2:-1].isalpha() and c[-2] < LAST_LATIN]
-        words = new.difference(marked).union([c[:-1] for c in marked], MARKS).difference(known)
-        order = list(words)
+        made = {c: p for c in new if len(p := pieces(c)) > 1}
+        order = list(new.difference(made).union(*made.values()).difference(known))
         for chunk, ids in zip(order, self.encode_new(order)):
             known[chunk] = array("I", ids).tobytes()
-        for chunk in marked:
-            known[chunk] = known[chunk[:-1]] + known[chunk[-1]]
+        for chunk, parts in made.items():
+            known[chunk] = b"".join([known[p] for p in parts])
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -89,11 +104,40 @@ def library_encoder(path: str) -> ChunkEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
+    model, spell = tokenizer.model, word_spelling(tokenizer)
+
     def encode_new(new: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        """Plain words go straight to the vocabulary's model; anything else through
+        the library's whole sequence of steps."""
+        words = [w if (w := spell(c)) else None for c in new]
+        rest = iter(tokenizer.encode_batch_fast([c for c, w in zip(new, words) if not w], add_special_tokens=False))
+        return [[t.id for t in model.tokenize(w)] if w else next(rest).ids for w in words]
 
     return ChunkEncoder(encode_new)
 
 
+def byte_symbols() -> list[str]:
+    """The printable character that stands for each byte in a byte-level
+    vocabulary: itself if printable in Latin-1, else the next free one from 256."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    free = iter(range(256, 512))
+    return [chr(b if b in printable else next(free)) for b in range(256)]
+
+
+def word_spelling(tokenizer) -> Callable[[str], str | None]:
+    """How the vocabulary's model spells a chunk that is one plain word (letters of
+    Latin-1, maybe after a space), or None for other chunks. Vocabularies mark the
+    space or drop it and the case; the way that gives the library's own ids for a
+    few words is taken, and none if neither does."""
+    symbols = dict(enumerate(byte_symbols()))
+    spelled = lambda c: c.replace(" ", symbols[32]) if c.isascii() else c.encode().decode("latin-1").translate(symbols)
+    ways = (spelled, lambda c: spelled(c.lstrip(" ").lower()))
+    samples = ("word", " word", " Word", "THE", " of", " \xc9t\xe9", "\xdcber", "stra\xdfe")
+    for way in ways:
+        if all([t.id for t in tokenizer.model.tokenize(way(c))] == tokenizer.encode(c, add_special_tokens=False).ids for c in samples):
+            return lambda c: way(c) if (c[1:] if c[:1] == " " else c).isalpha() and (c.isascii() or max(c) <= LAST_LATIN) else None
+    return lambda c: None
+
+
 def flatten(lists: Sequence[Sequence[int]]) -> list[int]:
     return list(chain.from_iterable(lists))
