@@ -26,8 +26,8 @@ _RUN_AND_WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 SIGNS = "!\"#$%&()*+,-./:;=?@[\\]^_`{}~"
 LAST_LATIN = "\xff"
 
-# Chunks remembered per worker before the memory is emptied: about 100 MB.
-MAX_REMEMBERED = 400_000
+# Chunks remembered per worker before the memory is emptied: about 200 MB.
+MAX_REMEMBERED = 1_000_000
 # Texts whose unseen chunks are encoded in one call.
 TOGETHER = 64
 
