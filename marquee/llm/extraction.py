@@ -38,8 +38,8 @@ INLINE = frozenset(
 NEVER_CLOSED = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 WORD_SCORE = 1.0
-FURNITURE_SCORE = -2.0
-DEFAULT_TAG_SCORE = -1.0
+FURNITURE_SCORE = -0.5
+DEFAULT_TAG_SCORE = -0.4
 LABELLED_PAGES = 2_000
 
 
