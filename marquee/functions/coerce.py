@@ -13,6 +13,9 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def iso_date(c: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
     """Parse text written exactly as ``yyyy-MM-dd`` with a real calendar day.
 
@@ -30,15 +33,16 @@ def truncated_int(c: Column | str, default: int | None = 0) -> Column:
     NULL, non-numeric text, NaN, infinities and values beyond the int range give
     ``default``.
     """
-    d = _col(c).try_cast("double")
+    d = F.when(is_numeric_text(c), _col(c).try_cast("double"))
     ok = d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(2147483648.0))
     value = F.when(ok, d.try_cast("int"))
     return value if default is None else F.coalesce(value, F.lit(default))
 
 
 def is_numeric_text(c: Column | str) -> Column:
-    """True when the text reads as a finite or infinite number."""
-    return _col(c).try_cast("double").isNotNull()
+    """True when the text is a decimal number, maybe with an exponent. Words and
+    suffixes that a cast would accept (``nan``, ``12d``) are not numbers."""
+    return F.coalesce(_col(c).cast("string").rlike(NUMBER_PATTERN), F.lit(False))
 
 
 def to_decimal(c: Column | str, precision: int = 4, scale: int = 2) -> Column:

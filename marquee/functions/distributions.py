@@ -10,52 +10,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = tiny if abs(d) < tiny else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-16:
-            break
-    return h
-
-
 def betainc(a: float, b: float, x: float) -> float:
-    """Regularized incomplete beta function I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                + a * math.log(x) + b * math.log1p(-x))
-    front = math.exp(ln_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+    """Regularized incomplete beta function I_x(a, b), from the mathematics
+    library that Spark brings along."""
+    jvm = SparkSession.active().sparkContext._jvm
+    return jvm.org.apache.commons.math3.special.Beta.regularizedBeta(float(x), float(a), float(b))
 
 
 def t_two_sided_p(t: float, df: float) -> float:
@@ -175,27 +138,24 @@ def normal_quantile_col(p: Column) -> Column:
 
 
 def skewtest_z(skew: float, n: float) -> float:
-    """D'Agostino's normal approximation for the sample skewness."""
-    y = skew * math.sqrt(((n + 1) * (n + 3)) / (6.0 * (n - 2)))
-    beta2 = (3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3)) / ((n - 2.0) * (n + 5) * (n + 7) * (n + 9))
-    w2 = -1 + math.sqrt(2 * (beta2 - 1))
-    delta = 1 / math.sqrt(0.5 * math.log(w2))
-    alpha = math.sqrt(2.0 / (w2 - 1))
-    y = 1.0 if y == 0 else y
-    return delta * math.log(y / alpha + math.sqrt((y / alpha) ** 2 + 1))
+    """Normal score of a sample skewness under normality (D'Agostino): the skewness
+    over its standard error, bent by a Johnson S_U curve fitted to its kurtosis."""
+    error = math.sqrt(6.0 * (n - 2) / ((n + 1) * (n + 3)))
+    kurtosis = 3.0 * (n**2 + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    squared_width = math.sqrt(2 * kurtosis - 2) - 1
+    return math.asinh(skew / error * math.sqrt((squared_width - 1) / 2)) / math.sqrt(math.log(squared_width) / 2)
 
 
 def kurtosistest_z(kurt: float, n: float) -> float:
-    """Anscombe and Glynn's normal approximation for the (non-excess) sample kurtosis."""
-    e = 3.0 * (n - 1) / (n + 1)
-    varb2 = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1.0) * (n + 3) * (n + 5))
-    x = (kurt - e) / math.sqrt(varb2)
-    sqrtbeta1 = 6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(
-        (6.0 * (n + 3) * (n + 5)) / (n * (n - 2) * (n - 3)))
-    a = 6.0 + 8.0 / sqrtbeta1 * (2.0 / sqrtbeta1 + math.sqrt(1 + 4.0 / (sqrtbeta1 ** 2)))
-    term1 = 1 - 2 / (9.0 * a)
-    denom = 1 + x * math.sqrt(2 / (a - 4.0))
-    if denom == 0:
-        return float("nan")
-    term2 = math.copysign(1.0, denom) * ((1 - 2.0 / a) / abs(denom)) ** (1 / 3.0)
-    return (term1 - term2) / math.sqrt(2 / (9.0 * a))
+    """Normal score of a sample kurtosis (3 for a normal sample) under normality
+    (Anscombe and Glynn): a chi-square curve with the same skewness, made normal
+    by a cube root."""
+    mean = 3 * (n - 1) / (n + 1)
+    variance = 24 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5))
+    skewness = 6 * (n**2 - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    freedom = 6 + 8 / skewness * (2 / skewness + math.hypot(1, 2 / skewness))
+    scaled = 1 + (kurt - mean) / math.sqrt(variance) * math.sqrt(2 / (freedom - 4))
+    if scaled == 0:
+        return math.nan
+    spread = 2 / (9 * freedom)
+    return (1 - spread - math.cbrt((1 - 2 / freedom) / scaled)) / math.sqrt(spread)

@@ -18,7 +18,7 @@ from marquee.sources.store import TableStore
 
 CHARACTER_BULK_COLUMNS = [("anime_id", T.LongType()), ("character_id", T.LongType()), ("role", T.StringType())]
 # Scrape time that separates the already loaded titles from the later batch.
-INCREMENT_CUTOFF = "2024-07-01 00:00:00"
+INCREMENT_CUTOFF = "2024-07-01 00:00:00+00:00"
 
 
 def legacy_load_titles(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -74,7 +74,8 @@ def apply_title_batch(store: TableStore, batch: DataFrame, table: str = "anime_d
 def incremental_title_upsert(spark: SparkSession, raw_dir: str, cutoff: str = INCREMENT_CUTOFF,
                              warehouse: str | None = None) -> DataFrame:
     """Load titles scraped before ``cutoff``, then apply the later rows as a
-    batch: new ids insert, known ids are replaced in every column."""
+    batch: new ids insert, known ids are replaced in every column. The cutoff names
+    its own UTC offset, so the session's time zone does not move it."""
     raw = catalogue(spark, raw_dir).raw(rawsrc.TITLES)
     at = F.to_timestamp(F.lit(cutoff))
     store = TableStore(spark, warehouse or scratch_path(spark, "incremental-titles"))

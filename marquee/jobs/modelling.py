@@ -24,6 +24,7 @@ from marquee.jobs.reporting import build_feature_table
 from marquee.operators import linear
 from marquee.operators.ordering import HEAVY_VALUE_SALT, global_positions
 from marquee.plans import modelling as mp
+from marquee.plans.catalogue import export_state
 from marquee.session import ensure_checkpoint_dir, scratch_path
 
 RIDGE_ALPHA = 10.0
@@ -158,11 +159,11 @@ class ModelContext:
                              (F.col("log_members") - F.col("prediction")).alias("residual"))
 
 
-_CONTEXTS: dict[tuple[int, str], ModelContext] = {}
+_CONTEXTS: dict[tuple, ModelContext] = {}
 
 
 def context(spark: SparkSession, raw_dir: str) -> ModelContext:
-    key = (id(spark), raw_dir)
+    key = export_state(spark, raw_dir)
     if key not in _CONTEXTS:
         _CONTEXTS[key] = ModelContext(spark, raw_dir)
     return _CONTEXTS[key]

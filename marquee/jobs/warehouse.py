@@ -105,18 +105,22 @@ def load_warehouse(spark: SparkSession, raw_dir: str, warehouse: str) -> DataFra
     persons = save("voice_actor", upsert(store.read("voice_actor"), persons_src, ["person_id"]))
 
     # Companies: raw studio and producer rows, then the routed rows win; the
-    # bridge checks its companies against the raw rows.
+    # bridge checks its companies against the raw rows and those of earlier loads.
     raw_companies = offered("company", etl.raw_companies(entity_rows).select(
         "company_id", "entity_type", "name", "image_url"))
     routed_companies = offered("company", etl.routed_table(routed, "company", "company_id"))
+    earlier = store.read("company")
+    company_ids = raw_companies.select("company_id")
+    if earlier is not None:
+        company_ids = company_ids.unionByName(earlier.select("company_id")).distinct()
     save("company", upsert(upsert(store.read("company"), raw_companies, ["company_id"]), routed_companies,
                            ["company_id"]))
     company_offered = offered("anime_company", etl.offered_company_links(raw(rawsrc.COMPANIES)))
     company_kept = with_parent(with_parent(company_offered, title_ids, "anime_id"),
-                               raw_companies.select("company_id"), "company_id")
+                               company_ids, "company_id")
     save("anime_company", insert_new(store.read("anime_company"),
                                      company_kept.select("anime_id", "company_id", "role"),
-                                     ["anime_id", "company_id", "role"]))
+                                     ["anime_id", "company_id", "role"], any_case=["role"]))
 
     # Characters, then voice credits fanned out to every title of their character.
     character_offered = offered("anime_character", etl.offered_character_links(raw(rawsrc.CHARACTERS)))
@@ -131,13 +135,13 @@ def load_warehouse(spark: SparkSession, raw_dir: str, warehouse: str) -> DataFra
     voice_kept = with_parent(fanned, persons.select("person_id"), "person_id").select(
         "anime_id", "character_id", "person_id", "language")
     save("anime_voice_actor", insert_new(store.read("anime_voice_actor"), voice_kept,
-                                         ["anime_id", "character_id", "person_id", "language"]))
+                                         ["anime_id", "character_id", "person_id", "language"], any_case=["language"]))
 
     # Quarantine: bridge candidates that stored nothing for want of a parent.
     rejects = (quality.missing_parents(bridge.offered, [("title", title_ids, "anime_id")], "anime_genre_map")
                .unionByName(quality.missing_parents(
                    etl.offered_company_links(raw(rawsrc.COMPANIES)), [("title", title_ids, "anime_id"),
-                                       ("company", raw_companies.select("company_id"), "company_id")],
+                                       ("company", company_ids, "company_id")],
                    "anime_company"))
                .unionByName(quality.missing_parents(
                    etl.offered_character_links(raw(rawsrc.CHARACTERS)), [("title", title_ids, "anime_id"),

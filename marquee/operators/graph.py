@@ -16,17 +16,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
 
-
-def bipartite_components(incidence: DataFrame, nodes: DataFrame, node: str, member: str,
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def bipartite_components(incidence: DataFrame, nodes: DataFrame, node: str, member: str) -> DataFrame:
     """``node, component, component_size``: component is the smallest node id
     reachable through shared members; nodes without members are alone."""
     links = incidence.select(node, member).where(F.col(node).isNotNull() & F.col(member).isNotNull()).distinct()
     links = links.join(nodes.select(node).distinct(), node, "left_semi").checkpoint()
     labels = nodes.select(node).distinct().select(node, F.col(node).alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         member_label = links.join(labels, node).groupBy(member).agg(F.min("label").alias("_ml"))
         node_label = links.join(member_label, member).groupBy(node).agg(F.min("_ml").alias("_nl"))
         stepped = (labels.join(node_label, node, "left")
@@ -39,7 +36,5 @@ def bipartite_components(incidence: DataFrame, nodes: DataFrame, node: str, memb
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(node, F.col("label").alias("component"), "component_size")

@@ -12,8 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.ordering import global_positions, text_rank_proxy
-
 
 def _order(order: str | Column | Sequence[str | Column]) -> Column:
     if isinstance(order, (str, Column)):
@@ -33,12 +31,6 @@ def keep_one_per_key(df: DataFrame, keys: Sequence[str], order: str | Column | S
     return df.groupBy(*keys).agg(row).select(*keys, *[F.col("_row").getField(c).alias(c) for c in others])
 
 
-def drop_identical(df: DataFrame, columns: Sequence[str], order: str = "line_no") -> DataFrame:
-    """Identical rows (equal in ``columns``) count once; the survivor keeps the
-    smallest ``order`` value, so it stands for the first copy in the file."""
-    return df.groupBy(*columns).agg(F.min(order).alias(order)).select(*df.columns)
-
-
 def upsert(stored: DataFrame | None, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Insert-or-replace: every key of ``source`` takes the source row in every
     column (NULLs included); stored keys absent from ``source`` stay.
@@ -52,11 +44,16 @@ def upsert(stored: DataFrame | None, source: DataFrame, keys: Sequence[str]) ->
     return kept.unionByName(source.select(*stored.columns))
 
 
-def insert_new(stored: DataFrame | None, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Insert-if-absent: stored keys keep their rows; only unseen keys are added."""
+def insert_new(stored: DataFrame | None, source: DataFrame, keys: Sequence[str],
+               any_case: Sequence[str] = ()) -> DataFrame:
+    """Insert-if-absent: stored keys keep their rows; only unseen keys are added.
+    Keys in ``any_case`` are the same whatever their letter case."""
     if stored is None:
         return source
-    fresh = source.join(stored.select(*keys), list(keys), "left_anti")
+    folded = lambda k: F.lower(F.col(k)) if k in any_case else F.col(k)
+    known = stored.select(*[folded(k).alias(f"_stored_{k}") for k in keys])
+    same = [folded(k) == F.col(f"_stored_{k}") for k in keys]
+    fresh = source.join(known, same, "left_anti")
     return stored.unionByName(fresh.select(*stored.columns))
 
 
@@ -74,16 +71,13 @@ def without_parent(df: DataFrame, parent: DataFrame, key: str, parent_key: str |
     return df.join(ids, key, "left_anti")
 
 
-# Largest number of new names that one task may number in order.
-SMALL_DIMENSION = 1_000_000
-
-
 def dense_ids(names: DataFrame, name_col: str, id_col: str, stored: DataFrame | None = None) -> DataFrame:
     """Give each distinct name a dense integer id in binary order of the names.
 
     Names already in ``stored`` (compared ignoring case) keep their ids; new
-    names are numbered after the stored maximum, in binary order. The ordering
-    uses bucketed global positions, so no single task sorts the whole dimension.
+    names are numbered after the stored maximum, in binary order. Names are spread
+    over ranges whose split points come from the names themselves; each range is
+    numbered by itself and shifted by the number of names before it.
     """
     distinct = names.select(name_col).where(F.col(name_col).isNotNull()).distinct()
     start = 0
@@ -91,18 +85,16 @@ def dense_ids(names: DataFrame, name_col: str, id_col: str, stored: DataFrame |
         known = stored.select(F.lower(name_col).alias("_k"))
         distinct = distinct.join(known, F.lower(F.col(name_col)) == F.col("_k"), "left_anti")
         start = stored.agg(F.max(id_col)).first()[0] or 0
-    if distinct.count() <= SMALL_DIMENSION:
-        # Proven small: one task numbers the names in order.
-        ranked = distinct.withColumn("_pos", F.row_number().over(Window.orderBy(name_col)))
-    else:
-        ranked = global_positions(distinct, [name_col], text_rank_proxy(F.col(name_col)), pos_col="_pos")
+    # Written out, because a range's number must not change between the two readings.
+    ranges = distinct.repartitionByRange(name_col).withColumn("_range", F.spark_partition_id()).checkpoint()
+    before, offsets = 0, []
+    for r in ranges.groupBy("_range").count().orderBy("_range").collect():
+        offsets.append((r["_range"], before))
+        before += r["count"]
+    shifts = names.sparkSession.createDataFrame(offsets, "_range int, _before long")
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(name_col))
+    ranked = ranges.withColumn("_row", within).join(F.broadcast(shifts), "_range").withColumn("_pos", F.col("_row") + F.col("_before"))
     fresh = ranked.select((F.col("_pos") + F.lit(start)).cast("int").alias(id_col), name_col)
     if stored is None:
         return fresh
     return stored.select(id_col, name_col).unionByName(fresh)
-
-
-def row_number_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], col: str) -> DataFrame:
-    """Row number per key group, for groups known to be small."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(col, F.row_number().over(w))

@@ -109,12 +109,25 @@ class Catalogue:
                                                           self.voice_links))
 
 
-_CATALOGUES: dict[tuple[int, str], Catalogue] = {}
+_CATALOGUES: dict[tuple, Catalogue] = {}
+
+
+def export_state(spark: SparkSession, raw_dir: str) -> tuple:
+    """What identifies an export folder: the application, and every file's path,
+    size and time of change. A replaced export has another state."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(raw_dir)
+    listing = root.getFileSystem(conf).listFiles(root, True)
+    files = []
+    while listing.hasNext():
+        f = listing.next()
+        files.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return spark.sparkContext.applicationId, raw_dir, tuple(sorted(files))
 
 
 def catalogue(spark: SparkSession, raw_dir: str) -> Catalogue:
-    """The catalogue of ``raw_dir`` for this session (built once per session)."""
-    key = (id(spark), raw_dir)
+    """The catalogue of ``raw_dir``, built once per application and state of its files."""
+    key = export_state(spark, raw_dir)
     if key not in _CATALOGUES:
         _CATALOGUES[key] = Catalogue(spark, raw_dir)
     return _CATALOGUES[key]

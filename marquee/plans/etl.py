@@ -180,7 +180,7 @@ def load_companies(raw_entities: DataFrame, raw_links: DataFrame, titles: DataFr
     offered = offered_company_links(raw_links)
     kept = with_parent(with_parent(offered, titles, "anime_id"), companies, "company_id")
     links = insert_new(stored_links, kept.select("anime_id", "company_id", "role"),
-                       ["anime_id", "company_id", "role"])
+                       ["anime_id", "company_id", "role"], any_case=["role"])
     return CompanyLoad(upsert(stored_companies, companies, ["company_id"]), links, offered)
 
 
@@ -219,5 +219,5 @@ def load_voice_actors(raw: DataFrame, character_links: DataFrame, persons: DataF
     credits = with_parent(offered_voice_credits(raw), persons, "person_id")
     titles_of = character_links.select("anime_id", "character_id")
     fanned = credits.join(titles_of, "character_id").select("anime_id", "character_id", "person_id", "language")
-    return insert_new(stored, fanned, ["anime_id", "character_id", "person_id", "language"])
+    return insert_new(stored, fanned, ["anime_id", "character_id", "person_id", "language"], any_case=["language"])
 

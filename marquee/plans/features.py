@@ -89,6 +89,8 @@ def eda_frame(spark: SparkSession, features: DataFrame,
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Write a header CSV folder (one file per partition)."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write a header CSV folder (one file per partition). Texts keep their
+    padding, and quotes inside them are doubled."""
+    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path

@@ -55,14 +55,18 @@ def test_text_positions_follow_binary_order(spark):
     assert got == sorted(names, key=lambda s: s.encode("utf-8"))
 
 
-def test_dense_ids_small_and_large_paths_agree(spark, monkeypatch):
-    names = ["Drama", "Action", "Comedy", "Ächtung", "日常", "Slice of Life", "Zeta"]
-    df = spark.createDataFrame([(n,) for n in names + names], "genre_name string")
-    small = {r.genre_name: r.genre_id for r in keyed.dense_ids(df, "genre_name", "genre_id").collect()}
-    monkeypatch.setattr(keyed, "SMALL_DIMENSION", 0)
-    large = {r.genre_name: r.genre_id for r in keyed.dense_ids(df, "genre_name", "genre_id").collect()}
-    want = {n: i + 1 for i, n in enumerate(sorted(set(names), key=lambda s: s.encode("utf-8")))}
-    assert small == want and large == want
+def test_dense_ids_follow_binary_order_of_long_shared_prefixes(spark):
+    names = [f"{'長い名前' * 5}{i:04d}" for i in range(300)] + ["a", "B", "é"]
+    df = spark.createDataFrame([(n,) for n in names + names[:50]], "genre_name string").repartition(3)
+    got = {r.genre_name: r.genre_id for r in keyed.dense_ids(df, "genre_name", "genre_id").collect()}
+    assert got == {n: i + 1 for i, n in enumerate(sorted(names, key=str.encode))}
+
+
+def test_inserts_ignore_case_only_where_told(spark):
+    stored = spark.createDataFrame([(1, "Studio")], "id long, role string")
+    new = spark.createDataFrame([(1, "studio"), (2, "studio")], "id long, role string")
+    assert keyed.insert_new(stored, new, ["id", "role"], any_case=["role"]).count() == 2
+    assert keyed.insert_new(stored, new, ["id", "role"]).count() == 3
 
 
 def test_dense_ids_keep_stored_ids_and_continue_after_them(spark):
