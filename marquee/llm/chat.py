@@ -81,7 +81,8 @@ def paths(messages: DataFrame) -> DataFrame:
     for i in reversed(range(len(jumps) - 1)):
         more = found.join(jumps[i], ["tree", "node"]).select(
             "tree", "leaf", (F.col("distance") + 2 ** i).alias("distance"), F.col("up").alias("node"))
-        found = found.unionByName(more)
+        # Written out each time: else every step would repeat all steps before it.
+        found = stored(found.unionByName(more), "paths")
     return found
 
 
