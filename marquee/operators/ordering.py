@@ -9,11 +9,9 @@ Bucket numbering: a value equal to one of the sketch's split points gets an odd
 bucket of its own, values strictly between two split points get the even bucket
 between them. A value that holds a large share of all rows therefore always
 sits alone in an odd bucket, where its rank needs no sort (for quantiles) or is
-spread over salted sub-buckets (for positions). Even buckets hold about
-``n / grid`` rows; by default the grid grows with the row count so that a
-bucket holds about ``TARGET_BUCKET_ROWS`` rows (within ``MIN_GRID`` and
-``MAX_GRID`` split points), which keeps both the per-task sort and the number
-of buckets bounded.
+spread over salted sub-buckets (for positions). The number of split points grows
+with the row count, so that an even bucket holds about ``TARGET_BUCKET_ROWS`` rows
+at every size.
 """
 
 from __future__ import annotations
@@ -21,34 +19,28 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows an even bucket should hold, and the bounds of the number of split points.
+# Rows an even bucket should hold, and the fewest split points.
 TARGET_BUCKET_ROWS = 1_000_000
 MIN_GRID = 8
-MAX_GRID = 4096
 # Sub-buckets for a single value that holds many rows, for callers whose proxy is
 # the order value itself (ties are then spread over the sub-buckets).
 HEAVY_VALUE_SALT = 64
 
 
-def text_rank_proxy(c: Column) -> Column:
-    """A double that never decreases in binary (code point) order of the text:
-    its first six UTF-8 bytes read as a 48-bit number."""
-    prefix = F.rpad(F.substring(F.hex(c), 1, 12), 12, "0")
-    return F.conv(prefix, 16, 10).cast("double")
-
-
-def with_bucket(df: DataFrame, value: str, splits: Column, out: str, max_splits: int) -> DataFrame:
-    """Add the bucket number of ``value`` against the sorted ``splits`` array
-    (at most ``max_splits`` long): twice the number of splits below the value,
-    plus one when the value equals a split.
+def with_bucket(df: DataFrame, value: str, splits: np.ndarray, out: str) -> DataFrame:
+    """Add the bucket number of ``value`` against the sorted ``splits``: twice the
+    number of splits below the value, plus one when the value equals a split.
 
     The count comes from a binary search written as one small projection per
     halving step, so it stays inside generated code (no per-element lambda)
     and each step reads the previous step's column instead of repeating it.
     """
+    max_splits = max(len(splits), 1)
+    splits = F.lit(splits)
     v = F.col(value)
     pos = "_bsearch"
     d = df.withColumn(pos, F.lit(0))
@@ -65,11 +57,14 @@ def with_bucket(df: DataFrame, value: str, splits: Column, out: str, max_splits:
 
 def grid_for(rows: int) -> int:
     """Split points for ``rows`` values: about ``TARGET_BUCKET_ROWS`` per bucket."""
-    return int(min(MAX_GRID, max(MIN_GRID, math.ceil(rows / TARGET_BUCKET_ROWS))))
+    return max(MIN_GRID, math.ceil(rows / TARGET_BUCKET_ROWS))
 
 
-def _grid(grid: int) -> list[float]:
-    return [(i + 0.5) / grid for i in range(grid)]
+def split_points(df: DataFrame, value: str, grid: int) -> np.ndarray:
+    """At most ``grid`` distinct values of ``value`` that cut the rows into about equal parts."""
+    probs = [(i + 0.5) / grid for i in range(grid)]
+    found = df.agg(F.percentile_approx(value, probs, grid * 10)).first()[0]
+    return np.unique(np.array(found or [], dtype=float))
 
 
 def _const_key(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -85,32 +80,25 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     NumPy's and pandas' default.
 
     NULL and NaN values are ignored. Returns ``by..., p, q, n``, one row per group
-    and probability. Only rows of the buckets that hold a wanted rank are sorted.
-    The input is read four times: it is checkpointed first unless the caller
-    passes an already stored frame with ``materialize=False``.
+    and probability. All groups share one set of split points, so rows are spread
+    by group and bucket: a group's part of a bucket is never larger than the bucket,
+    even when one group holds every row. Only rows of the buckets that hold a
+    wanted rank are sorted. The input is read several times: it is checkpointed first
+    unless the caller passes an already stored frame with ``materialize=False``.
     """
     base, keys = _const_key(df, by)
     v = F.col(value).cast("double")
     base = base.where(v.isNotNull() & ~F.isnan(v)).select(*keys, v.alias("_v"))
     if materialize:
         base = base.checkpoint()
-    if grid is None:
-        largest = base.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-        grid = grid_for(largest)
-
-    # Per group: size and sketch split points; one small row per group, stored
-    # once because three later steps read it.
-    stats = base.groupBy(*keys).agg(
-        F.count("*").alias("_n"),
-        F.percentile_approx("_v", _grid(grid), grid * 10).alias("_splits"),
-    ).checkpoint()
-    bucketed = with_bucket(base.join(stats.select(*keys, "_splits"), keys), "_v", F.col("_splits"), "_b",
-                           grid).select(*keys, "_v", "_b")
-    # At most 2 * grid + 1 rows per group.
+    splits = split_points(base, "_v", grid or grid_for(base.count()))
+    bucketed = with_bucket(base, "_v", splits, "_b")
+    # At most two buckets per split point and group, stored once because two steps read them.
     bstats = bucketed.groupBy(*keys, "_b").agg(
         F.count("*").alias("_c"), F.min("_v").alias("_lo_v"), F.max("_v").alias("_hi_v")).checkpoint()
     w = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = bstats.withColumn("_end", F.sum("_c").over(w)).withColumn("_start", F.col("_end") - F.col("_c"))
+    stats = bstats.groupBy(*keys).agg(F.sum("_c").alias("_n"))
 
     prob_structs = F.array(*[F.struct(F.lit(float(p)).alias("p"), F.lit(i).alias("_pi"))
                              for i, p in enumerate(probs)])
@@ -146,7 +134,7 @@ def global_positions(df: DataFrame, order: Sequence[str], proxy: Column, pos_col
     """Add a 1-based position in ascending ``order`` across the whole frame.
 
     ``proxy`` is a non-NULL double that never decreases along ``order`` (the
-    value itself for a numeric order, ``text_rank_proxy`` for text). With
+    value itself for a numeric order, leading digits for a hash). With
     ``salt > 1`` (only valid when the proxy is the order value itself), rows
     whose value equals a heavy split value are spread over ``salt`` sub-buckets
     by a hash of ``tiebreak``, so equal values come in a fixed but hashed order
@@ -158,10 +146,7 @@ def global_positions(df: DataFrame, order: Sequence[str], proxy: Column, pos_col
     d = df.withColumn("_p", proxy).checkpoint()
     if grid is None:
         grid = grid_for(d.count())
-    splits = d.agg(F.percentile_approx("_p", _grid(grid), grid * 10).alias("_s")).first()["_s"] or []
-    splits = sorted(set(float(s) for s in splits))
-    split_col = F.array(*[F.lit(s) for s in splits]) if splits else F.array().cast("array<double>")
-    d = with_bucket(d, "_p", split_col, "_b", max(len(splits), 1))
+    d = with_bucket(d, "_p", split_points(d, "_p", grid), "_b")
     b = F.col("_b")
     if salt > 1:
         salted = F.when(b % 2 == 1, F.pmod(F.xxhash64(*[F.col(c) for c in tiebreak]), F.lit(salt))).otherwise(0)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators import keyed
-from marquee.operators.ordering import exact_quantiles, global_positions, text_rank_proxy
+from marquee.operators.ordering import exact_quantiles, global_positions
 
 
 def _skewed(n: int = 3000, seed: int = 7) -> list[tuple[str, float | None]]:
@@ -47,12 +47,13 @@ def test_global_positions_are_a_total_order_with_ties(spark):
     assert [v for _, v, _ in got] == sorted(v for _, v in rows)
 
 
-def test_text_positions_follow_binary_order(spark):
-    names = ["Drama", "action", "Action", "Ächtung", "Zeta", "Ab", "A", "日常", "Slice of Life"]
-    df = spark.createDataFrame([(n,) for n in names], "name string")
-    ranked = global_positions(df, ["name"], text_rank_proxy(F.col("name")), pos_col="pos", grid=2)
-    got = [r.name for r in ranked.orderBy("pos").collect()]
-    assert got == sorted(names, key=lambda s: s.encode("utf-8"))
+def test_quantiles_spread_one_large_group_over_its_buckets(spark):
+    df = spark.range(5000).select(F.lit("all").alias("g"), (F.col("id") * 7 % 5000).cast("double").alias("v"))
+    plan = exact_quantiles(df, "v", (0.5,), by=["g"], grid=16)._jdf.queryExecution().executedPlan().toString()
+    # The only windows are the one over bucket counts and the one that ranks rows within a bucket.
+    assert "windowspecdefinition(g" in plan
+    ranks = [line for line in plan.splitlines() if "row_number()" in line and "windowspecdefinition" in line]
+    assert ranks and all("_b#" in line for line in ranks)
 
 
 def test_dense_ids_follow_binary_order_of_long_shared_prefixes(spark):
