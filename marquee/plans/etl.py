@@ -117,10 +117,20 @@ def clean_entities(raw: DataFrame) -> DataFrame:
                    & F.col("name").isNotNull()))
 
 
+ENTITY_COLUMNS = ["entity_id", "entity_type", "name", "image_url"]
+
+
+def first_copies(rows: DataFrame, order: str = "line_no") -> DataFrame:
+    """Rows that are alike in all but ``order`` count once, as their first copy."""
+    same = [c for c in rows.columns if c != order]
+    return rows.groupBy(*same).agg(F.min(order).alias(order))
+
+
 def load_entities(raw: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Entity table: the last surviving row per ``entity_id`` wins, whatever its type."""
-    last = keep_one_per_key(clean_entities(raw), ["entity_id"], "line_no", "last")
-    return upsert(stored, last.select("entity_id", "entity_type", "name", "image_url"), ["entity_id"])
+    """Entity table: of an id's distinct rows, the one that came last wins, whatever
+    its type. A later copy of an earlier row does not bring that row back."""
+    last = keep_one_per_key(first_copies(clean_entities(raw)), ["entity_id"], "line_no", "last")
+    return upsert(stored, last.select(*ENTITY_COLUMNS), ["entity_id"])
 
 
 ROUTES = {"character": "character_entity", "voice_actor": "voice_actor",
@@ -156,11 +166,11 @@ class CompanyLoad:
 
 def raw_companies(raw_entities: DataFrame) -> DataFrame:
     """Companies straight from the raw entity export: exact ``studio`` and
-    ``producer`` rows, last row per id, names with "no value" tokens as NULL."""
+    ``producer`` rows, the last distinct row per id, names with "no value" tokens as NULL."""
     rows = (raw_entities.where(F.col("entity_type").isin("studio", "producer") & F.col("entity_id").isNotNull())
             .select("line_no", F.col("entity_id").alias("company_id"), "entity_type",
                     null_if_token("name").alias("name"), "image_url"))
-    return keep_one_per_key(rows, ["company_id"], "line_no", "last")
+    return keep_one_per_key(first_copies(rows), ["company_id"], "line_no", "last")
 
 
 def offered_company_links(raw_links: DataFrame) -> DataFrame:

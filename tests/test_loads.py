@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from marquee.jobs import loading, reference_sql as ref, reporting
+from marquee.plans import etl
 from tests.compare import assert_same
 
 CASES = [
@@ -36,3 +37,10 @@ def test_matches_reference_sql(spark, sf_medium, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_a_later_copy_does_not_bring_an_earlier_row_back(spark):
+    rows = [(1, 7, "studio", "A", None), (2, 7, "studio", "B", None), (3, 7, "studio", "A", None)]
+    raw = spark.createDataFrame(rows, "line_no long, entity_id long, entity_type string, name string, image_url string")
+    assert [r.name for r in etl.load_entities(raw).collect()] == ["B"]
+    assert [r.name for r in etl.raw_companies(raw).collect()] == ["B"]
