@@ -10,6 +10,7 @@ is a DataFrame computed by Spark.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from functools import cached_property
 
 import numpy as np
@@ -24,7 +25,7 @@ from marquee.jobs.reporting import build_feature_table
 from marquee.operators import linear
 from marquee.operators.ordering import HEAVY_VALUE_SALT, global_positions
 from marquee.plans import modelling as mp
-from marquee.plans.catalogue import export_state
+from marquee.plans.catalogue import catalogue, export_state
 from marquee.session import ensure_checkpoint_dir, scratch_path
 
 RIDGE_ALPHA = 10.0
@@ -40,6 +41,7 @@ class ModelContext:
     def __init__(self, spark: SparkSession, raw_dir: str):
         self.spark = spark
         self.raw_dir = raw_dir
+        self._forests: dict[tuple[int, int, int], object] = {}
 
     # ------------------------------------------------------------ data
     @cached_property
@@ -128,24 +130,28 @@ class ModelContext:
         scale = np.where(self.train_std > 0, self.train_std, 1.0)
         return linear.ridge(self.train_moments, best, scale)
 
-    @cached_property
-    def forest(self):
+    def forest(self, trees: int = FOREST_TREES, min_leaf: int = FOREST_MIN_LEAF, max_depth: int = FOREST_MAX_DEPTH):
+        """The fitted forest of these settings. Its sampling is seeded per partition, so
+        their number follows from the row count and not from the cluster."""
         from pyspark.ml.functions import array_to_vector
         from pyspark.ml.regression import RandomForestRegressor
 
-        train = (self.split("train").select("anime_id", "log_members", array_to_vector("features").alias("fv"))
-                 .repartition(self.spark.sparkContext.defaultParallelism, "anime_id")
-                 .sortWithinPartitions("anime_id"))
-        rf = RandomForestRegressor(
-            featuresCol="fv", labelCol="log_members", numTrees=FOREST_TREES, maxDepth=FOREST_MAX_DEPTH,
-            minInstancesPerNode=FOREST_MIN_LEAF, featureSubsetStrategy="all", seed=FOREST_SEED,
-            maxBins=128, subsamplingRate=1.0, bootstrap=True, cacheNodeIds=True, maxMemoryInMB=1024)
-        return rf.fit(train)
-
-    def forest_predictions(self, split: str = "test") -> DataFrame:
+        settings = (trees, min_leaf, max_depth)
+        if settings not in self._forests:
+            rows = self.split("train").select("anime_id", "log_members", array_to_vector("features").alias("fv"))
+            parts = math.ceil(math.sqrt(rows.count()) / 10)
+            train = rows.repartition(max(parts, 1), "anime_id").sortWithinPartitions("anime_id")
+            rf = RandomForestRegressor(
+                featuresCol="fv", labelCol="log_members", numTrees=trees, maxDepth=max_depth,
+                minInstancesPerNode=min_leaf, featureSubsetStrategy="all", seed=FOREST_SEED,
+                maxBins=128, subsamplingRate=1.0, bootstrap=True, cacheNodeIds=True, maxMemoryInMB=1024)
+            self._forests[settings] = rf.fit(train)
+        return self._forests[settings]
+
+    def forest_predictions(self, split: str = "test", **settings) -> DataFrame:
         from pyspark.ml.functions import array_to_vector
         rows = self.split(split).select("anime_id", "log_members", array_to_vector("features").alias("fv"))
-        return self.forest.transform(rows).select("anime_id", "log_members", "prediction")
+        return self.forest(**settings).transform(rows).select("anime_id", "log_members", "prediction")
 
     def linear_predictions(self, split: str, intercept: float, coef: np.ndarray) -> DataFrame:
         rows = self.split(split).select("anime_id", "log_members", "features", "split_pos")
@@ -186,8 +192,11 @@ def _nan_to_none(x):
 
 # ------------------------------------------------------------------ data jobs
 def model_frame(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Numeric model frame: anime_id, log_members and the ordered feature array."""
-    return context(spark, raw_dir).model_frame.frame
+    """Numeric model frame: anime_id, log_members and the ordered feature array, whose
+    names are written below the shared folder."""
+    mf = context(spark, raw_dir).model_frame
+    mp.write_feature_names(spark, mf.feature_names, scratch_path(spark, "model-frame"))
+    return mf.frame
 
 
 def train_test_split(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -324,19 +333,98 @@ def ridge_fit(spark: SparkSession, raw_dir: str) -> DataFrame:
     return spark.createDataFrame(list(zip(["const", *ctx.names], [b0, *map(float, w)])), "term string, coef double")
 
 
-def ridge_alpha_search(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Mean five-fold validation R^2 of each ridge penalty on standardised features."""
-    return spark.createDataFrame(context(spark, raw_dir).ridge_search, "alpha double, mean_cv_r2 double, best boolean")
+def ridge_alpha_search(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mean five-fold validation R^2 of each ridge penalty on standardised features. The
+    best penalty is refitted on all training rows; its scores on the test rows are
+    written as a header CSV (below the shared folder unless ``out_dir`` is given)."""
+    ctx = context(spark, raw_dir)
+    best = next(a for a, _, b in ctx.ridge_search if b)
+    _write_scores(spark, f"ridge alpha {best:g}", ctx.linear_predictions("test", *ctx.ridge_refit), "log_members",
+                  out_dir or scratch_path(spark, "ridge-refit"))
+    return spark.createDataFrame(ctx.ridge_search, "alpha double, mean_cv_r2 double, best boolean")
+
+
+def _write_scores(spark: SparkSession, model: str, scored: DataFrame, label: str, path: str) -> None:
+    spark.createDataFrame([(model, *_score(scored, label))], "model string, n bigint, test_r2 double, test_rmse double") \
+        .coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+
+
+# ------------------------------------------------------------------ uses of the linear model
+def popularity_backtest(spark: SparkSession, raw_dir: str, min_train: int = 50) -> DataFrame:
+    """For each start year, how well least squares fitted on all earlier years predicts
+    that year's titles. One aggregate gives the moments of every year; the fits and
+    their errors follow from those."""
+    mf = context(spark, raw_dir).model_frame
+    rows = mf.frame.withColumn("year", F.col("features")[mf.feature_names.index("year")].cast("int"))
+    per_year = linear.grouped_moments(rows, "features", "log_members", len(mf.feature_names), "year")
+    earlier, out = None, []
+    for year in sorted(per_year):
+        held = per_year[year]
+        if earlier is not None and earlier.n >= min_train:
+            fit = linear.ols(earlier)
+            sse, sst = linear.sse_of(held, fit.intercept, fit.coef), linear.sst_of(held)
+            varies = sst > 1e-12 * held.n * max(held.mean_y ** 2, 1.0)
+            out.append((year, int(earlier.n), int(held.n), 1.0 - sse / sst if varies else None,
+                        math.sqrt(sse / held.n), float(held.mean_y), float(fit.intercept + fit.coef @ held.mean_x)))
+        earlier = held if earlier is None else earlier + held
+    return spark.createDataFrame(out, "year int, n_train bigint, n_test bigint, r2 double, rmse double, "
+                                      "mean_actual double, mean_predicted double")
+
+
+def score_prediction(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Predict the score of every dated title, scored or not, from its popularity and
+    production features. R^2 and RMSE on the test titles are written as a header CSV
+    (below the shared folder unless ``out_dir`` is given)."""
+    ctx = context(spark, raw_dir)
+    rows = mp.score_frame(build_feature_table(spark, raw_dir), ctx.names).join(
+        ctx.data.select("anime_id", "split"), "anime_id", "left")
+    fit = linear.ols(linear.moments(rows.where(F.col("split") == "train"), "features", "score", ctx.k))
+    scored = linear.predict(rows, "features", fit.intercept, fit.coef)
+    _write_scores(spark, "score", scored.where(F.col("split") == "test"), "score",
+                  out_dir or scratch_path(spark, "score-prediction"))
+    return scored.select("anime_id", F.coalesce("split", F.lit("unscored")).alias("split"), "score",
+                         F.col("prediction").alias("predicted"))
+
+
+def studio_popularity_lift(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Studios by how much more popular their titles are than the features of those titles predict."""
+    ctx, cat = context(spark, raw_dir), catalogue(spark, raw_dir)
+    fitted = linear.predict(ctx.data, "features", ctx.ols.intercept, ctx.ols.coef)
+    credits = cat.company_links.where(F.lower("role") == "studio").select("anime_id", "company_id").distinct()
+    per_studio = credits.join(fitted, "anime_id").groupBy("company_id").agg(
+        F.count(F.lit(1)).alias("titles"), F.avg("log_members").alias("mean_actual"),
+        F.avg("prediction").alias("mean_predicted"))
+    return (per_studio.join(cat.company.select("company_id", "name"), "company_id", "left")
+            .select("company_id", "name", "titles", "mean_actual", "mean_predicted")
+            .orderBy((F.col("mean_actual") - F.col("mean_predicted")).desc(), "company_id"))
 
 
 # ------------------------------------------------------------------ forest
-def forest_fit(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Random forest predictions for the test rows."""
-    return context(spark, raw_dir).forest_predictions("test").select("anime_id", "prediction")
+def forest_fit(spark: SparkSession, raw_dir: str, trees: int = FOREST_TREES, min_leaf: int = FOREST_MIN_LEAF,
+               max_depth: int = FOREST_MAX_DEPTH) -> DataFrame:
+    """Random forest predictions for the test rows. Fewer levels (``max_depth``) or larger
+    leaves bound the size of the trees on large catalogues."""
+    scored = context(spark, raw_dir).forest_predictions("test", trees=trees, min_leaf=min_leaf, max_depth=max_depth)
+    return scored.select("anime_id", "prediction")
+
+
+def forest_depth_sweep(spark: SparkSession, raw_dir: str, depths: Sequence[int] = (2, 4, 8, 16, 30),
+                       tolerance: float = 0.01) -> DataFrame:
+    """Size and R^2 of the forest per maximum depth; ``chosen`` is the smallest depth whose
+    test R^2 is within ``tolerance`` of the best, to bound training cost."""
+    ctx = context(spark, raw_dir)
+    rows = []
+    for depth in sorted(depths):
+        scores = [_score(ctx.forest_predictions(split, max_depth=depth))[1] for split in ("train", "test")]
+        rows.append((depth, int(ctx.forest(max_depth=depth).totalNumNodes), *scores))
+    best = max((r[3] for r in rows if r[3] is not None), default=None)
+    chosen = next(r[0] for r in rows if best is None or (r[3] is not None and r[3] >= best - tolerance))
+    return spark.createDataFrame([(*r, r[0] == chosen) for r in rows],
+                                 "max_depth int, nodes bigint, train_r2 double, test_r2 double, chosen boolean")
 
 
 def forest_importance_rows(ctx: ModelContext) -> list[tuple[str, float]]:
-    imp = ctx.forest.featureImportances.toArray()
+    imp = ctx.forest().featureImportances.toArray()
     total = imp.sum()
     vals = imp / total if total > 0 else imp
     return sorted(zip(ctx.names, map(float, vals)), key=lambda t: (-t[1], t[0]))

@@ -1,8 +1,8 @@
 """Reference SQL (DuckDB dialect) for the jobs whose result SQL can state.
 
 The tables are expected as views named after the raw exports. The statements
-are written independently of the Spark plans: literal window dedupes and the
-literal fan-out joins that the Spark plans avoid. Tests compare both.
+are written independently of the Spark plans, with window dedupes that those
+avoid. Tests compare both.
 """
 
 from __future__ import annotations
@@ -68,8 +68,9 @@ ent_clean AS (
          {_null_token(_strip('name'))} AS name, image_url
   FROM entities_raw),
 entities AS (
-  SELECT entity_id, entity_type, name, image_url FROM ent_clean
-  WHERE entity_id IS NOT NULL AND entity_type IS NOT NULL AND name IS NOT NULL
+  SELECT entity_id, entity_type, name, image_url FROM (
+    SELECT * FROM ent_clean WHERE entity_id IS NOT NULL AND entity_type IS NOT NULL AND name IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY entity_id, entity_type, name, image_url ORDER BY line_no) = 1)
   QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY line_no DESC) = 1),
 routed AS (
   SELECT CASE lower(entity_type) WHEN 'character' THEN 'character_entity'
@@ -79,9 +80,10 @@ routed AS (
          name, image_url
   FROM entities WHERE lower(entity_type) IN ('character', 'voice_actor', 'studio', 'producer')),
 raw_companies AS (
-  SELECT entity_id AS company_id, entity_type, {_null_token('name')} AS name, image_url
-  FROM entities_raw WHERE entity_type IN ('studio', 'producer') AND entity_id IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY line_no DESC) = 1),
+  SELECT company_id, entity_type, clean_name AS name, image_url FROM (
+    SELECT min(line_no) AS first_line, entity_id AS company_id, entity_type, {_null_token('name')} AS clean_name, image_url
+    FROM entities_raw WHERE entity_type IN ('studio', 'producer') AND entity_id IS NOT NULL GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY company_id ORDER BY first_line DESC) = 1),
 company AS (
   SELECT company_id, entity_type, name, image_url FROM raw_companies
   WHERE company_id NOT IN (SELECT id FROM routed WHERE target = 'company')
@@ -109,19 +111,23 @@ anime_voice_actor AS (
   SELECT c.anime_id, v.character_id, v.person_id, v.language
   FROM voice_offered v JOIN anime_character c USING (character_id)
   WHERE v.person_id IN (SELECT id FROM routed WHERE target = 'voice_actor')),
+genres_of AS (SELECT anime_id, count(DISTINCT genre_id) AS genres FROM anime_genre_map GROUP BY anime_id),
+companies_of AS (
+  SELECT anime_id, count(DISTINCT company_id) AS companies,
+         count(DISTINCT company_id) FILTER (lower(role) = 'studio') AS studios,
+         count(DISTINCT company_id) FILTER (lower(role) = 'producer') AS producers
+  FROM anime_company GROUP BY anime_id),
+voices_of AS (
+  SELECT anime_id, count(DISTINCT person_id) AS persons,
+         count(DISTINCT person_id) FILTER (lower(language) = 'japanese') AS japanese
+  FROM anime_voice_actor GROUP BY anime_id),
 feature_anime AS (
-  SELECT t.anime_id, t.title, t.score, t.members, t.type, t.episodes, t.start_date, t.popularity,
-    CAST(count(DISTINCT g.genre_id) AS BIGINT) AS genre_count,
-    CAST(count(DISTINCT c.company_id) AS BIGINT) AS company_count,
-    CAST(count(DISTINCT CASE WHEN lower(c.role) = 'studio' THEN c.company_id END) AS BIGINT) AS studio_count,
-    CAST(count(DISTINCT CASE WHEN lower(c.role) = 'producer' THEN c.company_id END) AS BIGINT) AS producer_count,
-    CAST(count(DISTINCT v.person_id) AS BIGINT) AS voice_actor_count,
-    CAST(count(DISTINCT CASE WHEN lower(v.language) = 'japanese' THEN v.person_id END) AS BIGINT) AS japanese_va_count
-  FROM titles t
-  LEFT JOIN anime_genre_map g ON g.anime_id = t.anime_id
-  LEFT JOIN anime_company c ON c.anime_id = t.anime_id
-  LEFT JOIN anime_voice_actor v ON v.anime_id = t.anime_id
-  GROUP BY ALL),
+  SELECT anime_id, title, score, members, type, episodes, start_date, popularity,
+         ifnull(genres, 0) AS genre_count, ifnull(companies, 0) AS company_count, ifnull(studios, 0) AS studio_count,
+         ifnull(producers, 0) AS producer_count, ifnull(persons, 0) AS voice_actor_count,
+         ifnull(japanese, 0) AS japanese_va_count
+  FROM titles LEFT JOIN genres_of USING (anime_id) LEFT JOIN companies_of USING (anime_id)
+  LEFT JOIN voices_of USING (anime_id)),
 eda AS (
   SELECT *, CAST(year(start_date) AS INTEGER) AS year, ln(1 + CAST(members AS DOUBLE)) AS log_members
   FROM (SELECT * REPLACE (CASE anime_id WHEN 35129 THEN DATE '2003-01-01' WHEN 39226 THEN DATE '1983-01-01'
@@ -468,3 +474,16 @@ def _profile_sql() -> str:
 
 
 PROFILE_RAW_TABLES = _profile_sql()
+
+TITLE_VERSION_HISTORY = """
+WITH by_time AS (
+  SELECT *, row(title, score, "rank", popularity, members, synopsis, start_date, end_date, type, episodes, image_url) AS content
+  FROM anime_raw WHERE anime_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY anime_id, scraped_at ORDER BY line_no DESC) = 1),
+starts AS (
+  SELECT * FROM by_time
+  QUALIFY row_number() OVER (PARTITION BY anime_id ORDER BY scraped_at) = 1
+       OR content IS DISTINCT FROM lag(content) OVER (PARTITION BY anime_id ORDER BY scraped_at))
+SELECT anime_id, CAST(row_number() OVER w AS INTEGER) AS version, scraped_at AS valid_from, lead(scraped_at) OVER w AS valid_to,
+       title, score, members, members - lag(members) OVER w AS members_gained
+FROM starts WINDOW w AS (PARTITION BY anime_id ORDER BY scraped_at)"""

@@ -20,12 +20,18 @@ from marquee.session import scratch_path
 from marquee.sources import raw as rawsrc
 from marquee.sources.store import TableStore
 
-# The reject table written next to the loaded tables.
-REJECTS = "orphan_link_rejects"
+# Written next to the loaded tables: links that lack a parent, and the companies
+# that links may refer to (the company table also holds routed ones, which may not).
+REJECTS = "load_rejects"
+LINK_COMPANIES = "link_company"
 TABLES = ["anime_dim", "genre_dim", "anime_genre_map", "entities", "company", "anime_company",
           "character_entity", "anime_character", "voice_actor", "anime_voice_actor"]
 
 
+# Tables whose rows a later load replaces, and their keys.
+REPLACED_BY = {"anime_dim": "anime_id", "entities": "entity_id", "company": "company_id",
+               "character_entity": "character_id", "voice_actor": "person_id"}
+
 # Column types of the ten tables, for starting a warehouse over empty.
 WAREHOUSE_SCHEMAS = {
     "anime_dim": "anime_id bigint, title string, score decimal(4,2), mal_rank int, popularity int, members int, "
@@ -109,10 +115,8 @@ def load_warehouse(spark: SparkSession, raw_dir: str, warehouse: str) -> DataFra
     raw_companies = offered("company", etl.raw_companies(entity_rows).select(
         "company_id", "entity_type", "name", "image_url"))
     routed_companies = offered("company", etl.routed_table(routed, "company", "company_id"))
-    earlier = store.read("company")
-    company_ids = raw_companies.select("company_id")
-    if earlier is not None:
-        company_ids = company_ids.unionByName(earlier.select("company_id")).distinct()
+    company_ids = save(LINK_COMPANIES, upsert(store.read(LINK_COMPANIES), etl.raw_companies(entity_rows).select(
+        "company_id"), ["company_id"]))
     save("company", upsert(upsert(store.read("company"), raw_companies, ["company_id"]), routed_companies,
                            ["company_id"]))
     company_offered = offered("anime_company", etl.offered_company_links(raw(rawsrc.COMPANIES)))
@@ -137,20 +141,21 @@ def load_warehouse(spark: SparkSession, raw_dir: str, warehouse: str) -> DataFra
     save("anime_voice_actor", insert_new(store.read("anime_voice_actor"), voice_kept,
                                          ["anime_id", "character_id", "person_id", "language"], any_case=["language"]))
 
-    # Quarantine: bridge candidates that stored nothing for want of a parent.
-    rejects = (quality.missing_parents(bridge.offered, [("title", title_ids, "anime_id")], "anime_genre_map")
-               .unionByName(quality.missing_parents(
-                   etl.offered_company_links(raw(rawsrc.COMPANIES)), [("title", title_ids, "anime_id"),
-                                       ("company", company_ids, "company_id")],
-                   "anime_company"))
-               .unionByName(quality.missing_parents(
-                   etl.offered_character_links(raw(rawsrc.CHARACTERS)), [("title", title_ids, "anime_id"),
-                                                ("character", characters.select("character_id"), "character_id")],
-                   "anime_character"))
-               .unionByName(quality.missing_parents(
-                   credits, [("title", links.select("character_id"), "character_id"),
+    # Quarantine: links that were not stored for want of a parent.
+    title_check = ("title", title_ids, "anime_id")
+    character_check = ("character", characters.select("character_id"), "character_id")
+    genre_links = bridge.offered.join(dim, "genre_id")
+    rejects = (quality.rejected_links(genre_links, [title_check], "anime_genre_map", "genre_name")
+               .unionByName(quality.rejected_links(
+                   etl.offered_company_links(raw(rawsrc.COMPANIES)),
+                   [title_check, ("company", company_ids, "company_id")], "anime_company", "role"))
+               .unionByName(quality.rejected_links(
+                   etl.offered_character_links(raw(rawsrc.CHARACTERS)), [title_check, character_check],
+                   "anime_character", "role"))
+               .unionByName(quality.rejected_links(
+                   credits, [("title", links.select("character_id"), "character_id"), character_check,
                              ("person", persons.select("person_id"), "person_id")],
-                   "anime_voice_actor")))
+                   "anime_voice_actor", "language")))
     store.write(REJECTS, rejects)
     rows_in = {name: sum(int(o.get["rows"]) for o in obs) for name, obs in observations.items()}
     rows_in["genre_dim"] = genre_names_offered
@@ -176,3 +181,58 @@ def run_etl(spark: SparkSession, raw_dir: str, warehouse: str | None = None) ->
     """Entry point: load all ten tables (into a fresh folder under the shared
     folder unless ``warehouse`` is given) and return the per-table audit."""
     return load_warehouse(spark, raw_dir, warehouse or scratch_path(spark, "warehouse"))
+
+
+def run_etl_rejects(spark: SparkSession, raw_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Run the full load and return its quarantine table: every link that it could not
+    store for lack of a parent, with its ids and the kinds of parent missing."""
+    root = warehouse or scratch_path(spark, "warehouse")
+    load_warehouse(spark, raw_dir, root)
+    return TableStore(spark, root).read(REJECTS)
+
+
+def _per_table(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def stored_text(spark: SparkSession, warehouse: str) -> DataFrame:
+    """``table_name, rows_stored, text_length`` of the ten tables: how many characters
+    their string columns hold, to see that texts came through a load unharmed."""
+    store = TableStore(spark, warehouse)
+    parts = []
+    for name in TABLES:
+        df = store.read(name)
+        length = F.lit(0).cast("long")
+        for field in df.schema.fields:
+            if field.dataType.simpleString() == "string":
+                length = length + F.coalesce(F.char_length(field.name), F.lit(0))
+        parts.append(df.agg(F.count(F.lit(1)).alias("rows_stored"), F.coalesce(F.sum(length), F.lit(0)).alias("text_length"))
+                     .select(F.lit(name).alias("table_name"), "rows_stored", "text_length"))
+    return _per_table(parts)
+
+
+def load_delivery(spark: SparkSession, raw_dir: str, warehouse: str) -> DataFrame:
+    """Load a further delivery into a filled warehouse and report what it did per
+    table: ``table_name, stored_before, stored_after, changed``. ``changed`` counts
+    the rows stored before whose other columns are different now; genres and links
+    are only ever added."""
+    store = TableStore(spark, warehouse)
+    before = {name: store.read(name) for name in TABLES}
+    load_warehouse(spark, raw_dir, warehouse)
+    parts = []
+    for name in TABLES:
+        old, new = before[name], store.read(name)
+        if name in REPLACED_BY:
+            key = REPLACED_BY[name]
+            values = F.struct(*[c for c in old.columns if c != key])
+            pairs = old.select(key, values.alias("_old")).join(new.select(key, values.alias("_new")), key)
+            changed = pairs.where(~F.col("_old").eqNullSafe(F.col("_new"))).agg(F.count(F.lit(1)).alias("changed"))
+        else:
+            changed = spark.range(1).select(F.lit(0).cast("long").alias("changed"))
+        counts = (old.agg(F.count(F.lit(1)).alias("stored_before"))
+                  .join(new.agg(F.count(F.lit(1)).alias("stored_after"))).join(changed))
+        parts.append(counts.select(F.lit(name).alias("table_name"), "stored_before", "stored_after", "changed"))
+    return _per_table(parts)

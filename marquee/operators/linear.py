@@ -157,26 +157,44 @@ def is_full_rank(cxx: np.ndarray, tol: float = 1e-10) -> bool:
     return np.linalg.matrix_rank(corr, tol=1e-10) == cxx.shape[0]
 
 
+def _solve_any_rank(m: Moments) -> tuple[float, np.ndarray, bool]:
+    """Intercept and slopes of the least-squares fit, and whether it is the only one.
+    Of several, the one with the smallest norm (intercept included).
+
+    The centred, scaled design shows which directions of the slopes leave every fitted
+    value as it is: constant columns and collinear combinations. Moving a fit along
+    them changes only its norm, so its part in their span is taken away."""
+    cxx, cxy, _ = m.centered()
+    std = m.population_std()
+    live = np.flatnonzero(std > 0)
+    scale = std[live] * np.sqrt(m.n)
+    values, vectors = np.linalg.eigh(cxx[np.ix_(live, live)] / np.outer(scale, scale))
+    used = values > 1e-10
+    coef = np.zeros(m.k)
+    coef[live] = vectors[:, used] @ ((vectors[:, used].T @ (cxy[live] / scale)) / values[used]) / scale
+    params = np.concatenate([[m.mean_y - m.mean_x @ coef], coef])
+    idle = np.zeros((m.k, m.k - int(used.sum())))
+    idle[live, : int((~used).sum())] = vectors[:, ~used] / scale[:, None]
+    for column, j in enumerate(np.flatnonzero(std == 0), start=int((~used).sum())):
+        idle[j, column] = 1.0
+    if idle.shape[1]:
+        span, _ = np.linalg.qr(np.vstack([-m.mean_x @ idle, idle]) / np.linalg.norm(idle, axis=0))
+        params = params - span @ (span.T @ params)
+    return float(params[0]), params[1:], idle.shape[1] == 0
+
+
 def ols(m: Moments) -> LinearFit:
     """Least squares with an intercept; minimum-norm coefficients when the design
     is rank-deficient (standard errors are then not defined)."""
     cxx, cxy, cyy = m.centered()
-    g, h = _gram_with_intercept(m)
-    if m.k and is_full_rank(cxx):
-        coef = np.linalg.solve(cxx, cxy)
-        intercept = m.mean_y - m.mean_x @ coef
+    g, _ = _gram_with_intercept(m)
+    intercept, coef, full = _solve_any_rank(m)
+    diag = None
+    if full:
         inv = np.linalg.inv(cxx)
         diag = np.concatenate([[1.0 / m.n + m.mean_x @ inv @ m.mean_x], np.diag(inv)])
-        full = True
-    elif m.k == 0:
-        coef, intercept, diag, full = np.zeros(0), m.mean_y, np.array([1.0 / m.n]), True
-    else:
-        beta = np.linalg.pinv(g) @ h
-        intercept, coef, diag, full = beta[0], beta[1:], None, False
-    sse = cyy - 2 * coef @ cxy + coef @ cxx @ coef
-    sse = max(float(sse), 0.0)
-    eig = np.linalg.eigvalsh(g)
-    return LinearFit(float(intercept), coef, m.n, m.k + 1, sse, cyy, full, diag, eig)
+    sse = max(float(cyy - 2 * coef @ cxy + coef @ cxx @ coef), 0.0)
+    return LinearFit(intercept, coef, m.n, m.k + 1, sse, cyy, full, diag, np.linalg.eigvalsh(g))
 
 
 def ridge(m: Moments, alpha: float, scale: np.ndarray | None = None) -> tuple[float, np.ndarray]:

@@ -50,7 +50,8 @@ class Catalogue:
         cleaned = etl.cleaned_genre_rows(self.raw(rawsrc.GENRES))
         dim = self.stored("genre_dim", etl.genre_dimension(cleaned))
         load = etl.genre_bridge(cleaned, dim, self.titles)
-        return etl.GenreLoad(dim, self.stored("anime_genre_map", load.links), load.rejects, load.offered)
+        return etl.GenreLoad(dim, self.stored("anime_genre_map", load.links),
+                             self.stored("genre_link_rejects", load.rejects), load.offered)
 
     @cached_property
     def genre_links(self) -> DataFrame:
@@ -69,11 +70,11 @@ class Catalogue:
 
     @cached_property
     def character_entity(self) -> DataFrame:
-        return etl.routed_table(self.routed, "character_entity", "character_id")
+        return self.stored("character_entity", etl.routed_table(self.routed, "character_entity", "character_id"))
 
     @cached_property
     def voice_actor(self) -> DataFrame:
-        return etl.routed_table(self.routed, "voice_actor", "person_id")
+        return self.stored("voice_actor", etl.routed_table(self.routed, "voice_actor", "person_id"))
 
     @cached_property
     def companies(self) -> etl.CompanyLoad:
@@ -84,10 +85,9 @@ class Catalogue:
     @cached_property
     def company(self) -> DataFrame:
         """The company table: raw studio and producer rows, replaced by the
-        routed company row where both exist (an anti join and a union of two
-        stored tables)."""
+        routed company row where both exist."""
         routed = etl.routed_table(self.routed, "company", "company_id")
-        return etl.upsert(self.companies.companies, routed, ["company_id"])
+        return self.stored("company", etl.upsert(self.companies.companies, routed, ["company_id"]))
 
     @cached_property
     def company_links(self) -> DataFrame:

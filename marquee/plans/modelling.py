@@ -34,17 +34,32 @@ def model_frame(features: DataFrame, folded_levels=FOLDED_LEVELS) -> ModelFrame:
     order; the first is the baseline. The level list is the only value that
     reaches the driver.
     """
-    base = (features.withColumn("year", F.year("start_date"))
-            .withColumn("log_members", F.log1p(F.col("members").cast("double"))))
-    kept = base.where(F.col("log_members").isNotNull() & F.col("score").isNotNull()
-                      & F.col("year").isNotNull() & F.col("type").isNotNull())
+    kept = _dated(features).where(F.col("score").isNotNull())
     levels = sorted(r["type"] for r in kept.select("type").distinct().collect())
     dummies = [lvl for lvl in levels[1:] if lvl not in folded_levels]
     names = BASE_FEATURES + [f"type_{lvl}" for lvl in dummies]
-    values = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in BASE_FEATURES]
-    values += [(F.col("type") == F.lit(lvl)).cast("double") for lvl in dummies]
-    frame = kept.select("anime_id", "log_members", F.array(*values).alias("features"))
-    return ModelFrame(frame, names)
+    return ModelFrame(kept.select("anime_id", "log_members", _feature_array(names)), names)
+
+
+def _dated(features: DataFrame) -> DataFrame:
+    """Titles with a year, a type and a log of their members."""
+    base = (features.withColumn("year", F.year("start_date"))
+            .withColumn("log_members", F.log1p(F.col("members").cast("double"))))
+    return base.where(F.col("log_members").isNotNull() & F.col("year").isNotNull() & F.col("type").isNotNull())
+
+
+def _feature_array(names: list[str]) -> F.Column:
+    """The columns called ``names`` as doubles; ``type_<level>`` is an indicator."""
+    values = [(F.col("type") == F.lit(n[len("type_"):])).cast("double") if n.startswith("type_")
+              else F.coalesce(F.col(n).cast("double"), F.lit(0.0)) for n in names]
+    return F.array(*values).alias("features")
+
+
+def score_frame(features: DataFrame, names: list[str]) -> DataFrame:
+    """``anime_id, score, features`` of titles with or without a score: the features
+    called ``names`` with the log of the members in place of the score."""
+    swapped = ["log_members" if n == "score" else n for n in names]
+    return _dated(features).select("anime_id", F.col("score").cast("double").alias("score"), _feature_array(swapped))
 
 
 def split_hash(key: str, seed: int) -> F.Column:
@@ -73,9 +88,13 @@ def dataset(mf: ModelFrame, seed: int = 42, test_size: float = 0.2) -> DataFrame
 def write_dataset(spark: SparkSession, data: DataFrame, feature_names: list[str], path: str) -> str:
     """Save the splits (partitioned by ``split``) and the ordered feature names."""
     data.write.mode("overwrite").partitionBy("split").parquet(f"{path}/data")
+    write_feature_names(spark, feature_names, path)
+    return path
+
+
+def write_feature_names(spark: SparkSession, feature_names: list[str], path: str) -> None:
     names = spark.createDataFrame([(i + 1, n) for i, n in enumerate(feature_names)], "position int, feature string")
     names.coalesce(1).write.mode("overwrite").parquet(f"{path}/features")
-    return path
 
 
 def read_dataset(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:

@@ -9,7 +9,8 @@ loads as an empty frame of the declared schema.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,16 +86,24 @@ def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
-    """Read one raw export (Parquet) against its declared schema."""
-    schema = RAW_SCHEMAS[name]
-    try:
-        df = spark.read.parquet(table_path(raw_dir, name))
-    except AnalysisException as err:
-        if name in OPTIONAL_TABLES and "PATH_NOT_FOUND" in str(getattr(err, "getCondition", lambda: "")() or err):
+    """Read one raw export against its declared schema: ``<name>.parquet``, or else
+    ``<name>.csv`` with a header, a file or a folder of files. A CSV export has no line numbers;
+    its rows are numbered in file order."""
+    schema, optional = RAW_SCHEMAS[name], OPTIONAL_COLUMNS.get(name, set())
+    path = table_path(raw_dir, name)
+    csv_path = path[: -len(".parquet")] + ".csv"
+    if not exists(spark, path):
+        if exists(spark, csv_path):
+            return read_csv(spark, csv_path, schema, optional=optional, line_col="line_no")
+        if name in OPTIONAL_TABLES:
             return empty_frame(spark, schema)
-        raise
-    return conform(df, schema, OPTIONAL_COLUMNS.get(name, set()))
+    return conform(spark.read.parquet(path), schema, optional)
 
 
 def read_raw_as_is(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
@@ -111,19 +120,31 @@ CSV_NA_TOKENS = [
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, *, multiline: bool = True,
-             na_tokens: list[str] | None = None, optional: set[str] = frozenset()) -> DataFrame:
+             na_tokens: list[str] | None = None, optional: set[str] = frozenset(),
+             line_col: str | None = None) -> DataFrame:
     """Read a header CSV export: quoted fields with embedded newlines and doubled
     quotes, missing-value tokens as NULL, then conform to ``schema``.
 
     Columns are read as text and typed with ``try_cast``; a value that does not
-    parse becomes NULL. ``multiline`` files cannot be split, so switch it off for
-    large exports known to hold no embedded newlines.
+    parse becomes NULL. ``multiline`` files cannot be split, so deliver a large
+    export as several files, or switch it off if there are no embedded newlines.
+    ``line_col`` adds a number that grows along the rows of a file and from file to
+    file in order of their names; it needs whole files, so ``multiline`` must be on.
     """
     raw = (spark.read.option("header", True).option("multiLine", multiline)
            .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE")
            .csv(path))
     tokens = CSV_NA_TOKENS if na_tokens is None else na_tokens
-    cleaned = raw.select([F.when(~F.col(c).isin(tokens), F.col(c)).alias(c) for c in raw.columns])
+    columns = [F.when(~F.col(c).isin(tokens), F.col(c)).alias(c) for c in raw.columns]
+    if line_col:
+        if not multiline:
+            raise ValueError("rows can only be numbered in files that are read whole")
+        names = sorted(unquote(f.rsplit("/", 1)[-1]) for f in raw.inputFiles())
+        file_no = F.array_position(F.lit(names), F.col("_metadata.file_name"))
+        # A file is read by one task, whose row numbers take the low 33 bits of this id.
+        row_no = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+        columns.append((F.shiftleft(file_no, 33) + row_no).alias(line_col))
+    cleaned = raw.select(columns)
     return conform(cleaned, schema, optional)
 
 

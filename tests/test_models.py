@@ -221,3 +221,60 @@ def test_franchises_match_union_find(spark, sf_medium):
     got = {r.anime_id: (r.franchise_id, r.franchise_size)
            for r in insights.franchise_components(spark, sf_medium).collect()}
     assert got == want
+
+
+def _min_norm(x, y):
+    return np.linalg.lstsq(_design(x), y, rcond=None)[0]
+
+
+def test_backtest_fits_only_earlier_years(spark, sf_medium, data):
+    x, y = np.vstack(data["all"].features.values), data["all"].log_members.to_numpy()
+    years = x[:, data["names"].index("year")]
+    got = {r.year: r for r in modelling.popularity_backtest(spark, sf_medium).collect()}
+    assert set(got) == {int(v) for v in set(years) if (years < v).sum() >= 50}
+    for year, r in got.items():
+        old, new = years < year, years == year
+        pred = _design(x[new]) @ _min_norm(x[old], y[old])
+        assert (r.n_train, r.n_test) == (old.sum(), new.sum())
+        assert r.rmse == pytest.approx(math.sqrt(np.mean((y[new] - pred) ** 2)), rel=1e-6)
+        assert r.mean_predicted == pytest.approx(pred.mean(), rel=1e-6)
+        assert (r.r2 is None) == (len(set(y[new])) == 1)
+
+
+def test_score_prediction_matches_least_squares(spark, sf_medium, data):
+    got = modelling.score_prediction(spark, sf_medium).toPandas().set_index("anime_id")
+    train = data["train"]
+    x = np.vstack(train.features.values)
+    score = x[:, 0].copy()
+    x[:, 0] = train.log_members
+    want = _design(x) @ _min_norm(x, score)
+    assert got.loc[train.anime_id].predicted.to_numpy() == pytest.approx(want, rel=1e-6)
+    assert (got.split == "unscored").equals(got.score.isna()) and (got.split == "unscored").any()
+
+
+def test_studio_lift_averages_fitted_titles(spark, sf_medium, data):
+    links = loading.load_companies(spark, sf_medium).toPandas()
+    links = links[links.role.str.lower() == "studio"][["anime_id", "company_id"]].drop_duplicates()
+    pdf = data["all"].assign(fitted=_design(np.vstack(data["all"].features.values)) @ _min_norm(data["x_tr"], data["y_tr"]))
+    want = links.merge(pdf, on="anime_id").groupby("company_id").agg(
+        titles=("anime_id", "size"), actual=("log_members", "mean"), fitted=("fitted", "mean"))
+    got = modelling.studio_popularity_lift(spark, sf_medium).toPandas()
+    lift = got.mean_actual - got.mean_predicted
+    assert (lift.diff().dropna() <= 1e-12).all()
+    got = got.set_index("company_id").loc[want.index]
+    assert len(got) == len(want) and (got.titles == want.titles).all()
+    assert got.mean_predicted.to_numpy() == pytest.approx(want.fitted.to_numpy(), rel=1e-6)
+
+
+def test_depth_sweep_chooses_one_depth(spark, sf_medium):
+    rows = modelling.forest_depth_sweep(spark, sf_medium, depths=(2, 4)).collect()
+    assert [r.max_depth for r in rows] == [2, 4] and sum(r.chosen for r in rows) == 1
+    assert 200 <= rows[0].nodes <= rows[1].nodes and rows[0].nodes <= 200 * 7
+
+
+def test_collinear_pairs_are_those_of_pandas(spark, sf_medium):
+    corr = exploring.feature_correlations(spark, sf_medium).toPandas()
+    wide = corr.pivot(index="a", columns="b", values="r").abs()
+    got = {(r.a, r.b) for r in exploring.collinear_feature_pairs(spark, sf_medium).collect()}
+    assert all(wide.loc[a, b] >= 0.9 and a != b and (b, a) not in got for a, b in got)
+    assert 2 * len(got) == int((wide.to_numpy() >= 0.9).sum()) - int((np.diag(wide) >= 0.9).sum())
