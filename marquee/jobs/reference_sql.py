@@ -487,3 +487,27 @@ starts AS (
 SELECT anime_id, CAST(row_number() OVER w AS INTEGER) AS version, scraped_at AS valid_from, lead(scraped_at) OVER w AS valid_to,
        title, score, members, members - lag(members) OVER w AS members_gained
 FROM starts WINDOW w AS (PARTITION BY anime_id ORDER BY scraped_at)"""
+
+LOAD_REJECTS = _q("""
+, candidates AS (
+  SELECT 'anime_genre_map' AS table_name, min(line_no) AS line_no, anime_id, NULL AS company_id, NULL AS character_id,
+         NULL AS person_id, genre_name AS label,
+         list_filter([CASE WHEN anime_id NOT IN (SELECT anime_id FROM titles) THEN 'title' END], lambda x: x IS NOT NULL) AS missing
+  FROM genre_clean JOIN genre_dim ON lower(cleaned) = genre_key WHERE anime_id IS NOT NULL GROUP BY anime_id, genre_name
+  UNION ALL
+  SELECT 'anime_company', line_no, anime_id, company_id, NULL, NULL, role,
+         list_filter([CASE WHEN company_id NOT IN (SELECT company_id FROM raw_companies) THEN 'company' END,
+                      CASE WHEN anime_id NOT IN (SELECT anime_id FROM titles) THEN 'title' END], lambda x: x IS NOT NULL)
+  FROM company_offered
+  UNION ALL
+  SELECT 'anime_character', line_no, anime_id, NULL, character_id, NULL, role,
+         list_filter([CASE WHEN character_id NOT IN (SELECT id FROM routed WHERE target = 'character_entity') THEN 'character' END,
+                      CASE WHEN anime_id NOT IN (SELECT anime_id FROM titles) THEN 'title' END], lambda x: x IS NOT NULL)
+  FROM character_offered
+  UNION ALL
+  SELECT 'anime_voice_actor', line_no, NULL, NULL, character_id, person_id, language,
+         list_filter([CASE WHEN character_id NOT IN (SELECT id FROM routed WHERE target = 'character_entity') THEN 'character' END,
+                      CASE WHEN person_id NOT IN (SELECT id FROM routed WHERE target = 'voice_actor') THEN 'person' END,
+                      CASE WHEN character_id NOT IN (SELECT character_id FROM anime_character) THEN 'title' END], lambda x: x IS NOT NULL)
+  FROM voice_offered)
+SELECT * FROM candidates WHERE len(missing) > 0""")
