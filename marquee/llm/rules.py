@@ -132,6 +132,6 @@ def in_third(doc_id: Column) -> Column:
 
 def accepted(docs: DataFrame, model: RuleModel) -> DataFrame:
     """``docs`` with all their columns, without those predicted to be of label 0."""
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
+    row = F.struct("*").alias("_row")
     scored = docs.select(row, F.array(*statistics(F.col("text"))).alias("_stats"))
     return scored.where(model.score("_stats") >= 0.5).select("_row.*")

@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import stored
+from marquee.llm.tables import stored, without
 
 FAN_IN = 16
 
@@ -61,4 +61,4 @@ def duplicate_groups(docs: DataFrame, keep: str = "largest") -> DataFrame:
 def drop_copies(docs: DataFrame, keep: str = "largest") -> DataFrame:
     """``docs`` with all its columns, without the copies that do not stay."""
     gone = duplicate_groups(docs, keep).where(~F.col("kept")).select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, gone)

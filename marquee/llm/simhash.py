@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected
-from marquee.llm.tables import stored
+from marquee.llm.tables import stored, without
 
 BITS = 64
 PARTS = 4
@@ -284,4 +284,4 @@ def one_per_group(docs: DataFrame, shingle: int = 3, max_distance: int = 3) -> D
     """``docs`` with all its columns, keeping of each component the document with
     the smallest id."""
     gone = near_duplicates(docs, shingle, max_distance).where("doc_id != component_id").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, gone)

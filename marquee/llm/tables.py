@@ -17,3 +17,9 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def without(rows: DataFrame, gone: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``rows`` with all their columns, whatever these are called, except those
+    whose ``key`` is in ``gone``."""
+    return rows.join(gone, key, "left_anti").select(*[f"`{c.replace('`', '``')}`" for c in rows.columns])
