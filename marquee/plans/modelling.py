@@ -19,6 +19,8 @@ from marquee.operators.ordering import global_positions
 BASE_FEATURES = ["score", "genre_count", "producer_count", "studio_count", "voice_actor_count", "year"]
 # A level that gets no indicator column; its rows stay and fall into the baseline.
 FOLDED_LEVELS = ("TV Special",)
+# Every level is a term of the models, whose cross products the driver solves.
+MAX_LEVELS = 1_000
 
 
 @dataclass
@@ -32,10 +34,13 @@ def model_frame(features: DataFrame, folded_levels=FOLDED_LEVELS) -> ModelFrame:
 
     Type levels are the distinct exact spellings of the remaining rows in binary
     order; the first is the baseline. The level list is the only value that
-    reaches the driver.
+    reaches the driver. More than ``MAX_LEVELS`` spellings raise a ValueError: such
+    a column does not hold title types.
     """
     kept = _dated(features).where(F.col("score").isNotNull())
-    levels = sorted(r["type"] for r in kept.select("type").distinct().collect())
+    levels = sorted(r["type"] for r in kept.select("type").distinct().limit(MAX_LEVELS + 1).collect())
+    if len(levels) > MAX_LEVELS:
+        raise ValueError(f"more than {MAX_LEVELS} title types; clean the column before fitting models on it")
     dummies = [lvl for lvl in levels[1:] if lvl not in folded_levels]
     names = BASE_FEATURES + [f"type_{lvl}" for lvl in dummies]
     return ModelFrame(kept.select("anime_id", "log_members", _feature_array(names)), names)

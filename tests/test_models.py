@@ -11,6 +11,7 @@ import pytest
 
 from marquee.functions.distributions import t_quantile, t_two_sided_p
 from marquee.jobs import exploring, insights, loading, modelling
+from marquee.plans.modelling import model_frame as plan_model_frame
 
 
 @pytest.fixture(scope="module")
@@ -278,3 +279,68 @@ def test_collinear_pairs_are_those_of_pandas(spark, sf_medium):
     got = {(r.a, r.b) for r in exploring.collinear_feature_pairs(spark, sf_medium).collect()}
     assert all(wide.loc[a, b] >= 0.9 and a != b and (b, a) not in got for a, b in got)
     assert 2 * len(got) == int((wide.to_numpy() >= 0.9).sum()) - int((np.diag(wide) >= 0.9).sum())
+
+
+def _terms(x, y):
+    """Estimates, standard errors and p-values by the normal equations; None if they have no single solution."""
+    xd = _design(x)
+    if np.linalg.matrix_rank(xd) < xd.shape[1]:
+        return None
+    inverse = np.linalg.inv(xd.T @ xd)
+    beta = inverse @ xd.T @ y
+    df = len(y) - xd.shape[1]
+    se = np.sqrt(((y - xd @ beta) ** 2).sum() / df * np.diag(inverse))
+    return beta, se, np.array([t_two_sided_p(t, df) for t in beta / se])
+
+
+def test_refined_fit_drops_weak_terms(spark, sf_medium, data):
+    got = modelling.ols_refined_fit(spark, sf_medium).toPandas().set_index("term")
+    x, y, names = data["x_tr"], data["y_tr"], data["names"]
+    first = _terms(x, y)
+    keep = [j for j in range(len(names)) if first is None or first[2][j + 1] <= 0.05]
+    assert list(got.index[got.kept]) == ["const", *[names[j] for j in keep]]
+    assert got[~got.kept][["coef", "std_err", "p_value"]].isna().all(axis=None)
+    refit = _terms(x[:, keep], y)
+    if refit is None:
+        np.testing.assert_allclose(got.coef[got.kept], _min_norm(x[:, keep], y), rtol=1e-5, atol=1e-7)
+    else:
+        for column, want in zip(("coef", "std_err", "p_value"), refit):
+            np.testing.assert_allclose(got[column][got.kept].astype(float), want, rtol=1e-5, atol=1e-9)
+
+
+def test_compared_models_are_scored_on_their_predictions(spark, sf_medium, data):
+    """The three tables of model scores agree with least squares, ridge and the forest's own predictions."""
+    x, y, xt, yt = (data[k] for k in ("x_tr", "y_tr", "x_te", "y_te"))
+    order = data["test"].anime_id.to_list()
+    alpha = modelling.ridge_alpha_search(spark, sf_medium).where("best").first().alpha
+    mean, scale = x.mean(0), np.where(x.std(0) > 0, x.std(0), 1.0)
+    b0, w = _ridge((x - mean) / scale, y, alpha)
+    plain0, plain = _ridge(x, y, 10.0)
+    forest = modelling.forest_fit(spark, sf_medium).toPandas().set_index("anime_id").prediction.loc[order].to_numpy()
+    want = {"OLS": _design(xt) @ _min_norm(x, y), "Ridge": b0 + (xt - mean) / scale @ w, "RandomForest": forest}
+
+    points = modelling.actual_vs_predicted(spark, sf_medium).toPandas()
+    assert len(points) == 3 * len(order)
+    for model, rows in points.groupby("model"):
+        rows = rows.set_index("anime_id").loc[order]
+        np.testing.assert_allclose(rows.actual, yt)
+        np.testing.assert_allclose(rows.predicted, want[model], rtol=1e-6)
+
+    compared = modelling.model_comparison(spark, sf_medium).collect()
+    assert [r.Test_R2 for r in compared] == sorted((r.Test_R2 for r in compared), reverse=True)
+    assert {r.Model for r in compared} == set(want)
+    for r in compared:
+        np.testing.assert_allclose((r.Test_R2, r.Test_RMSE), _r2_rmse(yt, want[r.Model]), atol=5.1e-5)
+
+    trained = {r.model: (r.test_r2, r.test_rmse) for r in modelling.train_models(spark, sf_medium).collect()}
+    want["Ridge"] = plain0 + xt @ plain
+    assert set(trained) == set(want)
+    for model, scores in trained.items():
+        np.testing.assert_allclose(scores, _r2_rmse(yt, want[model]), rtol=1e-6)
+
+
+def test_a_type_column_without_levels_is_refused(spark):
+    rows = spark.range(1, 1200).selectExpr("id AS anime_id", "concat('t', id) AS type", "DATE'2001-01-01' AS start_date",
+                                           "5L AS members", "7.0D AS score")
+    with pytest.raises(ValueError, match="title types"):
+        plan_model_frame(rows)
