@@ -11,14 +11,13 @@ first time a job asks for it.
 
 from __future__ import annotations
 
-import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans import etl
 from marquee.plans.features import feature_table
-from marquee.session import ensure_checkpoint_dir
+from marquee.session import ensure_checkpoint_dir, scratch_generation, scratch_path
 from marquee.sources import raw as rawsrc
 
 
@@ -30,7 +29,8 @@ class Catalogue:
 
     @cached_property
     def root(self) -> str:
-        return self._root or f"{ensure_checkpoint_dir(self.spark)}/catalogue-{uuid.uuid4().hex[:12]}"
+        ensure_checkpoint_dir(self.spark)
+        return self._root or scratch_path(self.spark, "catalogue")
 
     def stored(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as table ``name`` of this catalogue and read it back."""
@@ -113,8 +113,9 @@ _CATALOGUES: dict[tuple, Catalogue] = {}
 
 
 def export_state(spark: SparkSession, raw_dir: str) -> tuple:
-    """What identifies an export folder: the application, and every file's path,
-    size and time of change. A replaced export has another state."""
+    """What identifies the tables kept of an export folder: the application, every
+    file's path, size and time of change, and whether the kept tables were removed
+    since. A replaced export has another state."""
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(raw_dir)
     listing = root.getFileSystem(conf).listFiles(root, True)
@@ -122,7 +123,7 @@ def export_state(spark: SparkSession, raw_dir: str) -> tuple:
     while listing.hasNext():
         f = listing.next()
         files.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
-    return spark.sparkContext.applicationId, raw_dir, tuple(sorted(files))
+    return spark.sparkContext.applicationId, scratch_generation(), raw_dir, tuple(sorted(files))
 
 
 def catalogue(spark: SparkSession, raw_dir: str) -> Catalogue:

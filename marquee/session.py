@@ -61,6 +61,33 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+# Scratch folders of this process, and how often they have been removed.
+_made: list[str] = []
+_removals = 0
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh folder name under the shared folder for one run of a job."""
-    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    _made.append(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession) -> int:
+    """Delete the scratch folders that jobs of this process made; returns how many.
+
+    Results that jobs have returned may read from them, so save those first.
+    Later jobs build what they need anew. Folders that a caller named stay.
+    """
+    global _removals
+    _removals += 1
+    conf, removed = spark.sparkContext._jsc.hadoopConfiguration(), 0
+    while _made:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_made.pop())
+        removed += folder.getFileSystem(conf).delete(folder, True)
+    return removed
+
+
+def scratch_generation() -> int:
+    """Changes whenever stored intermediate tables have been removed."""
+    return _removals
