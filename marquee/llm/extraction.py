@@ -4,7 +4,9 @@ A page is read as a sequence of words and tags. Words score positive and tags
 negative; a linear scan finds the contiguous stretch with the largest sum, which
 is the article. Tag scores are learned from labelled pages. Words of page
 furniture (menus, notices, adverts, forms, comments) score negative as well, so
-the stretch neither starts in them nor keeps them where they interrupt it.
+the stretch does not start in them. Within the element that a page marks as its
+article, tags and furniture score zero: furniture is left out of the text there,
+but neither links, lists nor adverts split the article.
 """
 
 from __future__ import annotations
@@ -35,11 +37,14 @@ FURNITURE_ROLES = frozenset(
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split())
+MARKED_ARTICLE = re.compile(r"<article[\s/>]", re.I)
 NEVER_CLOSED = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 WORD_SCORE = 1.0
 FURNITURE_SCORE = -0.5
 DEFAULT_TAG_SCORE = -0.4
+# A link's two tags cost less than the one word it holds at least.
+LOWEST_TAG_SCORE = -0.4
 LABELLED_PAGES = 2_000
 
 
@@ -56,13 +61,18 @@ def role_words(tag: str) -> list[str]:
     return [w.lower() for m in ROLE.finditer(tag) for w in WORDS_OF_ROLE.findall(m[1] or m[2] or m[3] or "")]
 
 
-def events(page: str) -> Iterator[tuple[str, str, bool]]:
-    """The page in order as ``(tag name or "", text, in furniture)``. A furniture
-    element that is never closed ends at the next heading, article or main part."""
+def events(page: str) -> Iterator[tuple[str, str, bool, bool]]:
+    """The page in order as ``(tag name or "", text, in furniture, in article)``. A
+    furniture element that is never closed ends with the article around it or at the
+    next heading, article or main part. On pages without an article element the main
+    part counts as one."""
     at, inside, depth = 0, "", 0
+    # Whether each open article element is one, not a comment; and how many are.
+    opened, articles = [], 0
+    mark = "article" if MARKED_ARTICLE.search(page) else "main"
     for m in MARKUP.finditer(page):
         if m.start() > at:
-            yield "", page[at:m.start()], bool(inside)
+            yield "", page[at:m.start()], bool(inside), articles > 0
         at = m.end()
         found = NAME.match(m[0])
         if not found or m[1]:
@@ -70,15 +80,20 @@ def events(page: str) -> Iterator[tuple[str, str, bool]]:
         closing, name = bool(found[1]), found[2].lower()
         if inside and name in ("article", "main", "h1") and not closing and not is_furniture(name, m[0]):
             inside = ""
+        if name == mark and not closing:
+            opened.append(not is_furniture(name, m[0]))
+            articles += opened[-1]
+        elif name == mark and opened and opened.pop():
+            inside, articles = "", articles - 1
         if inside:
             if name == inside:
                 depth += -1 if closing else 1
                 inside = inside if depth else ""
         elif not closing and name not in NEVER_CLOSED and is_furniture(name, m[0]):
             inside, depth = name, 1
-        yield name, "", bool(inside)
+        yield name, "", bool(inside), articles > 0
     if at < len(page):
-        yield "", page[at:], bool(inside)
+        yield "", page[at:], bool(inside), articles > 0
 
 
 def main_text(page: str | None, scores: dict[str, float]) -> str:
@@ -86,17 +101,17 @@ def main_text(page: str | None, scores: dict[str, float]) -> str:
     white space within a block made single spaces. Empty if no word scores."""
     sequence = list(events(page or ""))
     best, best_span, total, start = 0.0, (0, 0), 0.0, 0
-    for i, (name, text, furniture) in enumerate(sequence):
-        if name:
-            total += scores.get(name, DEFAULT_TAG_SCORE)
-        else:
-            total += len(text.split()) * (FURNITURE_SCORE if furniture else WORD_SCORE)
+    for i, (name, text, furniture, article) in enumerate(sequence):
+        if not name and not furniture:
+            total += len(text.split()) * WORD_SCORE
+        elif not article:
+            total += scores.get(name, DEFAULT_TAG_SCORE) if name else len(text.split()) * FURNITURE_SCORE
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:
             best, best_span = total, (start, i + 1)
     blocks, block = [], []
-    for name, text, furniture in sequence[slice(*best_span)]:
+    for name, text, furniture, _ in sequence[slice(*best_span)]:
         if name and name not in INLINE:
             blocks.append("".join(block))
             block = []
@@ -113,14 +128,13 @@ def learn_scores(pages: DataFrame, limit: int = LABELLED_PAGES) -> dict[str, flo
     element), at most ``limit`` of them, chosen by a hash of the page.
 
     A tag scores the logarithm of how much rarer it is per word inside articles
-    than outside, never above zero."""
+    than outside, never above zero and never below ``LOWEST_TAG_SCORE``: a tag that
+    the sample shows only outside may still stand in the articles of other pages."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inner, outer = Counter(), Counter()
         for batch in batches:
             for page in batch.column(0).to_pylist():
-                within = False
-                for name, text, _ in events(page):
-                    within = within and name != "article" or not within and name == "article"
+                for name, text, _, within in events(page):
                     (inner if within else outer)[name or " "] += 1 if name else len(text.split())
         names = sorted({*inner, *outer})
         yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array([inner[n] for n in names], pa.int64()),
@@ -134,7 +148,8 @@ def learn_scores(pages: DataFrame, limit: int = LABELLED_PAGES) -> dict[str, flo
     if " " not in counts:
         return {}
     words_in, words_out = counts.pop(" ")
-    return {name: min(0.0, math.log(a / words_in) - math.log(b / words_out)) for name, (a, b) in counts.items()}
+    ratios = {name: math.log(a / words_in) - math.log(b / words_out) for name, (a, b) in counts.items()}
+    return {name: min(0.0, max(LOWEST_TAG_SCORE, ratio)) for name, ratio in ratios.items()}
 
 
 def extract(pages: DataFrame, scores: dict[str, float] | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marquee.llm import bpe, extraction, packing, records, warc
+from marquee.llm.tables import read_table
 from marquee.llm.tokens import library_encoder, vocabulary_file
 
 ODD = ["", None, " ", "a", "two  spaces \n\n and\ttabs ", "it's 42, isn't it?!\nNext", "é́ ß 中文 🙂", "x<|endoftext|>, y",
@@ -122,3 +123,26 @@ def test_page_text_leaves_out_furniture(spark):
     got = {r.page_id: (r.text, r.n_chars) for r in extraction.extract(frame).collect()}
     assert got == {i: (t, len(t)) for i, t in {1: want, 2: "", 3: "", 4: "", 5: "just text", 6: want}.items()}
     assert extraction.extract(frame.where("false")).where(F.lit(True)).isEmpty()
+
+
+@pytest.mark.parametrize("wrapper", ["<article>{}</article>", "<main>{}</main>", "<div>{}</div>"])
+def test_links_lists_and_adverts_do_not_cut_an_article(spark, sf_small, wrapper):
+    scores = extraction.learn_scores(read_table(spark, sf_small, "pages"))
+    assert scores["a"] < 0 and scores["li"] < 0
+
+    def words(name, count):
+        return " ".join(f"{name}{i}" for i in range(count))
+
+    items = "".join(f"<li><a href='/{i}'>item{i}</a></li>" for i in range(8))
+    body = (f"<p>{words('a', 20)} <a href='/x'>linked</a> {words('b', 100)}</p><ul>{items}</ul>"
+            f"<div>{words('c', 30)}</div><div class='ad'><p>{words('bought', 40)}</p></div><div>{words('d', 150)}</div>")
+    page = f"<nav><ul>{items}</ul></nav>{wrapper.format(body)}<footer>All rights</footer>"
+    want = [words("a", 20), "linked", words("b", 100), words("item", 8), words("c", 30), words("d", 150)]
+    assert extraction.main_text(page, scores).split() == " ".join(want).split()
+
+
+def test_an_article_is_kept_around_long_furniture_and_comments():
+    long = "buy this " * 300
+    page = (f"<article><p>first part</p><aside>{long}</aside><section class='comments'><article class='comment'>{long}</article></section>"
+            f"<p>second part</p><div class='ad'>{long}</article><p>after it</p>")
+    assert extraction.main_text(page, {}) == "first part\nsecond part\nafter it"
