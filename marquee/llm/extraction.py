@@ -14,8 +14,10 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
-from collections.abc import Iterator
+from bisect import bisect
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,6 +36,7 @@ FURNITURE_ROLES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header menu "
     "nav navbar navigation newsletter notice popup promo related search share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget".split())
+COMMENT_ROLES = frozenset(("comment", "comments"))
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split())
@@ -48,40 +51,81 @@ LOWEST_TAG_SCORE = -0.4
 LABELLED_PAGES = 2_000
 
 
-def is_furniture(name: str, tag: str) -> bool:
-    """Whether an element holds page furniture by its name or its class, id or role."""
+def is_furniture(name: str, tag: str, part: Callable[[Iterable[bool]], bool] = any) -> bool:
+    """Whether an element holds page furniture by its name or its class, id or role:
+    by any word of these, or with ``all`` only by a whole one."""
     if name in FURNITURE_TAGS:
         return True
-    if name in ("body", "html", "main", "article") or "=" not in tag:
-        return name == "article" and any(w in ("comment", "comments") for w in role_words(tag))
-    return any(w in FURNITURE_ROLES for w in role_words(tag))
-
-
-def role_words(tag: str) -> list[str]:
-    return [w.lower() for m in ROLE.finditer(tag) for w in WORDS_OF_ROLE.findall(m[1] or m[2] or m[3] or "")]
-
-
-def events(page: str) -> Iterator[tuple[str, str, bool, bool]]:
-    """The page in order as ``(tag name or "", text, in furniture, in article)``. A
-    furniture element that is never closed ends with the article around it or at the
-    next heading, article or main part. On pages without an article element the main
-    part counts as one."""
+    if name in ("body", "html", "main") or "=" not in tag:
+        return False
+    known = COMMENT_ROLES if name == "article" else FURNITURE_ROLES
+    return any(part(w in known for w in words) for words in role_words(tag))
+
+
+def role_words(tag: str) -> Iterator[list[str]]:
+    """The words of each class, id, role and label: ``has-sidebar`` is one of two words."""
+    for m in ROLE.finditer(tag):
+        value = m[1] or m[2] or m[3] or ""
+        for role in [value] if m[0][:4].lower() == "aria" else value.split():
+            if words := [w.lower() for w in WORDS_OF_ROLE.findall(role)]:
+                yield words
+
+
+def wrappers(page: str) -> frozenset[int]:
+    """Where elements start that hold most of the page's words, or of its article's,
+    and that only a part of a compound name calls furniture, as in ``has-sidebar``.
+    Words of other furniture do not count."""
+    ends, opened = {}, defaultdict(list)
+    for m in MARKUP.finditer(page):
+        found = NAME.match(m[0])
+        if not found or m[1]:
+            continue
+        name = found[2].lower()
+        if not found[1] and name not in NEVER_CLOSED:
+            opened[name].append(m.start())
+            if is_furniture(name, m[0]) and not is_furniture(name, m[0], all):
+                ends[m.start()] = len(page)
+        elif found[1] and opened[name] and (start := opened[name].pop()) in ends:
+            ends[start] = m.start()
+    texts = [(at, len(text.split()), article) for _, text, furniture, article, at in walk(page, frozenset(ends), []) if text and not furniture]
+    if any(n for _, n, article in texts if article):
+        texts = [t for t in texts if t[2]]
+    places, sums = [t[0] for t in texts], [0, *accumulate(t[1] for t in texts)]
+    return frozenset(a for a, b in ends.items() if 2 * (sums[bisect(places, b)] - sums[bisect(places, a)]) > sums[-1])
+
+
+def events(page: str) -> list[tuple[str, str, bool, bool, int]]:
+    """The page in order as ``(tag name or "", text, in furniture, in article, place)``."""
+    partly = []
+    sequence = list(walk(page, frozenset(), partly))
+    return list(walk(page, wrappers(page), [])) if partly else sequence
+
+
+def walk(page: str, plain: frozenset[int], partly: list[int]) -> Iterator[tuple[str, str, bool, bool, int]]:
+    """``events``, where elements that start at a place in ``plain`` are no furniture.
+    Adds to ``partly`` where elements start that are furniture by a part of a name.
+    A furniture element that is never closed ends with the article around it or at
+    the next heading, article or main part. On pages without an article element the
+    main part counts as one."""
     at, inside, depth = 0, "", 0
     # Whether each open article element is one, not a comment; and how many are.
     opened, articles = [], 0
     mark = "article" if MARKED_ARTICLE.search(page) else "main"
     for m in MARKUP.finditer(page):
         if m.start() > at:
-            yield "", page[at:m.start()], bool(inside), articles > 0
+            yield "", page[at:m.start()], bool(inside), articles > 0, at
         at = m.end()
         found = NAME.match(m[0])
         if not found or m[1]:
             continue
         closing, name = bool(found[1]), found[2].lower()
-        if inside and name in ("article", "main", "h1") and not closing and not is_furniture(name, m[0]):
+        furniture = not closing and name not in NEVER_CLOSED and m.start() not in plain and is_furniture(name, m[0])
+        if furniture and not is_furniture(name, m[0], all):
+            partly.append(m.start())
+        if inside and name in ("article", "main", "h1") and not closing and not furniture:
             inside = ""
         if name == mark and not closing:
-            opened.append(not is_furniture(name, m[0]))
+            opened.append(not furniture)
             articles += opened[-1]
         elif name == mark and opened and opened.pop():
             inside, articles = "", articles - 1
@@ -89,19 +133,19 @@ def events(page: str) -> Iterator[tuple[str, str, bool, bool]]:
             if name == inside:
                 depth += -1 if closing else 1
                 inside = inside if depth else ""
-        elif not closing and name not in NEVER_CLOSED and is_furniture(name, m[0]):
+        elif furniture:
             inside, depth = name, 1
-        yield name, "", bool(inside), articles > 0
+        yield name, "", bool(inside), articles > 0, at
     if at < len(page):
-        yield "", page[at:], bool(inside), articles > 0
+        yield "", page[at:], bool(inside), articles > 0, at
 
 
 def main_text(page: str | None, scores: dict[str, float]) -> str:
     """The blocks of the best-scoring stretch, one per line; references decoded,
     white space within a block made single spaces. Empty if no word scores."""
-    sequence = list(events(page or ""))
+    sequence = events(page or "")
     best, best_span, total, start = 0.0, (0, 0), 0.0, 0
-    for i, (name, text, furniture, article) in enumerate(sequence):
+    for i, (name, text, furniture, article, _) in enumerate(sequence):
         if not name and not furniture:
             total += len(text.split()) * WORD_SCORE
         elif not article:
@@ -111,7 +155,7 @@ def main_text(page: str | None, scores: dict[str, float]) -> str:
         elif total > best:
             best, best_span = total, (start, i + 1)
     blocks, block = [], []
-    for name, text, furniture, _ in sequence[slice(*best_span)]:
+    for name, text, furniture, *_ in sequence[slice(*best_span)]:
         if name and name not in INLINE:
             blocks.append("".join(block))
             block = []
@@ -134,7 +178,7 @@ def learn_scores(pages: DataFrame, limit: int = LABELLED_PAGES) -> dict[str, flo
         inner, outer = Counter(), Counter()
         for batch in batches:
             for page in batch.column(0).to_pylist():
-                for name, text, _, within in events(page):
+                for name, text, _, within, _ in events(page):
                     (inner if within else outer)[name or " "] += 1 if name else len(text.split())
         names = sorted({*inner, *outer})
         yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array([inner[n] for n in names], pa.int64()),

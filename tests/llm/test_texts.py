@@ -146,3 +146,13 @@ def test_an_article_is_kept_around_long_furniture_and_comments():
     page = (f"<article><p>first part</p><aside>{long}</aside><section class='comments'><article class='comment'>{long}</article></section>"
             f"<p>second part</p><div class='ad'>{long}</article><p>after it</p>")
     assert extraction.main_text(page, {}) == "first part\nsecond part\nafter it"
+
+
+@pytest.mark.parametrize("name", ["class='has-sidebar'", "id=no-sidebar", "class='page headerFixed'", "aria-label='Search results'"])
+def test_a_wrapper_is_no_furniture_by_a_part_of_its_name(name):
+    inner = "<div class='sidebar-left'>older posts</div><p>The text of the page is here.</p><div class='menu'>one two three four five six seven</div>"
+    want = "The text of the page is here."
+    assert extraction.main_text(f"<div {name}>{inner}</div>", {}) == want
+    assert extraction.main_text(f"<h1>Site</h1><main><div {name}>{inner}</div></main>", {}).endswith(want)
+    assert extraction.main_text(f"<article class='has-comments'>{inner}</article><div class='comments-area'>{'nice text ' * 50}</div>", {}) == want
+    assert extraction.main_text("<div class='cookie-notice'>We use cookies</div>", {}) == ""
