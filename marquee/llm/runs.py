@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import stored, without
+from marquee.llm.tables import kept_rows, stored
 
 FAN_IN = 16
 
@@ -59,6 +59,6 @@ def duplicate_groups(docs: DataFrame, keep: str = "largest") -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, keep: str = "largest") -> DataFrame:
-    """``docs`` with all its columns, without the copies that do not stay."""
-    gone = duplicate_groups(docs, keep).where(~F.col("kept")).select("doc_id")
-    return without(docs, gone)
+    """``docs`` with all its columns and one row of each text; rows without an id stay."""
+    copies = duplicate_groups(docs, keep).where("group_size > 1")
+    return kept_rows(docs, copies.select("doc_id", F.unhex("text_sha256").alias("digest"), "kept"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.session import scratch_path
 
@@ -19,7 +20,23 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def without(rows: DataFrame, gone: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``rows`` with all their columns, whatever these are called, except those
-    whose ``key`` is in ``gone``."""
-    return rows.join(gone, key, "left_anti").select(*[f"`{c.replace('`', '``')}`" for c in rows.columns])
+def text_digest(text: str = "text") -> Column:
+    """SHA-256 of a text column; null counts as empty."""
+    return F.unhex(F.sha2(F.encode(F.coalesce(text, F.lit("")), "utf-8"), 256))
+
+
+def kept_rows(docs: DataFrame, decided: DataFrame) -> DataFrame:
+    """``docs`` with all their columns, whatever these are called, without the rows
+    that ``decided`` drops. It holds ``doc_id, digest, kept`` for each row in
+    question; ids may repeat, so a row is known by its id and text. Of rows that
+    repeat both, one stays. Rows not in ``decided`` stay."""
+    key = ["doc_id", "digest"]
+    copies = stored(decided.groupBy(*key).agg(F.first("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
+                    .where("NOT kept OR n > 1"), "copies")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", text_digest().alias("digest"))
+    rest = rows.join(copies, key, "left_anti").select("row.*")
+    repeated = copies.where("kept")
+    if repeated.isEmpty():
+        return rest
+    one_each = rows.join(repeated, key, "left_semi").groupBy(*key).agg(F.first("row").alias("row"))
+    return rest.union(one_each.select("row.*"))

@@ -52,6 +52,21 @@ def test_near_groups_match_comparing_all_pairs(spark):
     assert simhash.near_duplicates(frame(spark, texts).where("false")).isEmpty()
 
 
+def test_rows_are_dropped_one_by_one_where_ids_repeat(spark):
+    pick = random.Random(6)
+    p, q, r = (" ".join(pick.choices("lorem ipsum dolor sit amet elit sed do".split(), k=300)) for _ in range(3))
+    # Id 1 has a copied text and one of its own, id 3 a near copy and one of its own; two rows repeat id and text.
+    rows = [(1, p), (2, p), (1, q), (3, q.upper()), (3, r), (4, "same row"), (4, "same row"), (None, p)]
+    docs = spark.createDataFrame([(i, t, n) for n, (i, t) in enumerate(rows)], "doc_id long, text string, `a.b` int").repartition(3)
+
+    def kept(frame):
+        assert frame.columns == docs.columns
+        return sorted(((x.doc_id, x.text) for x in frame.collect()), key=str)
+
+    assert kept(runs.drop_copies(docs)) == sorted([rows[i] for i in (1, 2, 3, 4, 5, 7)], key=str)
+    assert kept(simhash.one_per_group(docs)) == sorted([rows[i] for i in (0, 2, 4, 5, 7)], key=str)
+
+
 def test_long_texts_are_counted_in_stretches():
     hashes = np.random.default_rng(2).integers(0, 1 << 63, 150_000, np.uint64)
     want = sum(1 << b for b in range(64) if 2 * int(((hashes >> np.uint64(b)) & np.uint64(1)).sum()) > len(hashes))
