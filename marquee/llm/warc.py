@@ -71,12 +71,12 @@ def member(record: bytes, level: int = 3) -> bytes:
     return packer.compress(record) + packer.flush()
 
 
-def parse(data: bytes) -> tuple[Record, int]:
-    """The record at the start of ``data`` and its length; ValueError if a check fails."""
-    end = data.find(b"\r\n\r\n")
-    if not data.startswith(VERSION) or end < 0:
+def parse(data: bytes, at: int = 0) -> tuple[Record, int]:
+    """The record at ``at`` in ``data`` and where it ends; ValueError if a check fails."""
+    end = data.find(b"\r\n\r\n", at) if data.startswith(VERSION, at) else -1
+    if end < 0:
         raise ValueError("no version line")
-    lines = data[:end].decode("utf-8", "replace").split("\r\n")[1:]
+    lines = data[at:end].decode("utf-8", "replace").split("\r\n")[1:]
     headers = {k.strip(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
     size = headers.get("Content-Length", "")
     if not size.isdecimal():
@@ -158,22 +158,50 @@ class SalvageReader:
         return short and self._more()
 
     def _member(self) -> tuple[list[Record], int]:
-        unpacker, parts, fed = zlib.decompressobj(31), [], 0
+        """All readable records of the member at hand, also of a damaged or cut one,
+        and the bytes of it that could be unpacked."""
+        unpacker, parts, fed, failure = zlib.decompressobj(31), [], 0, ""
         try:
             while not unpacker.eof:
                 if fed == len(self.data) and not self._more():
-                    raise ValueError("file ends inside a member")
+                    failure = "file ends inside a member"
+                    break
                 chunk = self.data[fed:fed + READ_BYTES]
                 parts.append(unpacker.decompress(chunk))
                 fed += len(chunk)
         except zlib.error as error:
-            raise ValueError(f"damaged member: {error}") from error
-        plain, records = b"".join(parts), []
-        while plain:
-            record, used = parse(plain)
-            records.append(record)
-            plain = plain[used:]
-        return records, fed - len(unpacker.unused_data)
+            failure = f"damaged member: {error}"
+            more, fed = self._up_to_damage(fed)
+            parts.append(more)
+        plain, records, gaps, at = b"".join(parts), [], [], 0
+        while at < len(plain):
+            try:
+                record, at = parse(plain, at)
+                records.append(record)
+            except ValueError as error:
+                start, at = at, plain.find(VERSION, at + 1)
+                at = len(plain) if at < 0 else at
+                if gaps and gaps[-1][1] == start:
+                    start, error = gaps.pop()[::2]
+                gaps.append((start, at, error))
+        if not records and (failure or plain):
+            raise ValueError(failure or str(gaps[0][2]))
+        used = fed - len(unpacker.unused_data)
+        self.gaps += [Gap(self.at, self.at + used, f"{failure or error}; bytes {a} to {b} of the unpacked member") for a, b, error in gaps]
+        return records, used
+
+    def _up_to_damage(self, fed: int) -> tuple[bytes, int]:
+        """What the member's bytes from ``fed`` to the damaged one unpack to, and
+        the damaged one's place."""
+        unpacker, parts = zlib.decompressobj(31), []
+        unpacker.decompress(self.data[:fed])
+        try:
+            while fed < len(self.data):
+                parts.append(unpacker.decompress(self.data[fed:fed + 1]))
+                fed += 1
+        except zlib.error:
+            pass
+        return b"".join(parts), fed
 
 
 def with_first_copy(pages: DataFrame, smallest: int = SMALLEST_REVISIT) -> DataFrame:

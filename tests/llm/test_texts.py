@@ -101,6 +101,28 @@ def test_salvage_reader_recovers_later_records(packed):
     assert [g.end - g.start for g in reader.gaps] == [len(parts[2]), len(parts[5]) - 30]
 
 
+def test_salvage_reader_keeps_the_other_records_of_a_member():
+    plain = [warc.page_record(i, "http://a.example", os.urandom(50) * 60, "d", None) for i in range(6)]
+
+    def read(data):
+        reader = warc.SalvageReader(io.BytesIO(data))
+        return [int(r.headers["WARC-Record-ID"][10:-1]) for r in reader], reader.gaps
+
+    # Records are damaged on purpose: one with a wrong length, a member cut short, one with damaged bytes.
+    wrong = plain[2].replace(b"Content-Length: ", b"Content-Length: 9")
+    found, gaps = read(warc.member(b"".join([*plain[:2], wrong, *plain[3:]])))
+    assert found == [0, 1, 3, 4, 5] and len(gaps) == 1
+    start = len(plain[0] + plain[1])
+    assert gaps[0].reason.endswith(f"bytes {start} to {start + len(wrong)} of the unpacked member")
+    whole = warc.member(b"".join(plain), 0)
+    found, gaps = read(whole[:-100])
+    assert found == [0, 1, 2, 3, 4] and len(gaps) == 1
+    packed = warc.member(b"".join(plain))
+    broken = packed[:-8] + bytes(8)
+    found, gaps = read(broken + warc.member(plain[0]))
+    assert found == [0, 1, 2, 3, 4, 5, 0] and gaps
+
+
 def test_archives_keep_payloads_once(spark):
     long, short = "<p>é" + "x" * 200, "<p>short"
     pages = [(5, "u", long), (3, None, long), (9, "u\r\nX: y", long), (1, "u", short), (2, "u", short), (4, "u", None), (None, "u", long)]
