@@ -71,6 +71,11 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.bitwise_count(a.copy().view(np.uint64) ^ b.copy().view(np.uint64).T).astype(np.int64)
 
 
+def substring_index(rows: np.ndarray) -> list[list[np.ndarray]]:
+    """For each substring, the positions of ``rows`` by its value."""
+    return [np.split(np.argsort(part, kind="stable"), np.cumsum(np.bincount(part, minlength=256))[:-1]) for part in rows.T]
+
+
 def probe(asked: np.ndarray, rows: np.ndarray, radius: int) -> np.ndarray:
     """For each asked code, which of ``rows`` lie within ``radius`` bits, found
     through the substring indexes: positions by substring value, and for each
@@ -78,9 +83,10 @@ def probe(asked: np.ndarray, rows: np.ndarray, radius: int) -> np.ndarray:
     reach = radius // SUBSTRINGS
     found = np.zeros((len(asked), len(rows)), bool)
     values = np.arange(256, dtype=np.uint8)
-    for s in range(SUBSTRINGS):
+    for s, places in enumerate(substring_index(rows)):
         near = BITS_SET[asked[:, s][:, None] ^ values[None, :]] <= reach
-        found |= near[:, rows[:, s]]
+        for value in np.unique(rows[:, s]):
+            found[np.ix_(near[:, value], places[value])] = True
     q, r = np.nonzero(found)
     exact = np.bitwise_count(asked.copy().view(np.uint64).ravel()[q] ^ rows.copy().view(np.uint64).ravel()[r]) <= radius
     found[q[~exact], r[~exact]] = False

@@ -106,6 +106,14 @@ def test_rules_separate_held_out_texts(spark):
     assert rules.score(docs, rules.fit(docs, labels.where("false"))).where("predicted = 1").count() == 122
 
 
+def test_codes_are_looked_up_by_substring():
+    codes = np.random.default_rng(7).integers(0, 256, (500, 8), np.uint8)
+    for part, places in zip(codes.T, neighbours.substring_index(codes), strict=True):
+        assert [p.tolist() for p in places] == [np.flatnonzero(part == v).tolist() for v in range(256)]
+    for radius in (0, 7, 20, 30):
+        assert (neighbours.probe(codes[:50], codes, radius) == (neighbours.distances(codes[:50], codes) <= radius)).all()
+
+
 def test_search_finds_nearly_all_neighbours(spark):
     vectors = np.random.default_rng(4).standard_normal((600, 32))
     vectors[7] = vectors[8]
