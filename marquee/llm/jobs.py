@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, extraction, neighbours, packing, records, rules, runs, simhash, warc
+from marquee.llm import alignment, bpe, extraction, labelling, neighbours, packing, records, rules, runs, simhash, warc
 from marquee.llm.tables import read_table
 from marquee.llm.tokens import vocabulary_file
 
@@ -66,3 +66,17 @@ def write_token_records(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group of identical texts of every document and the row that stays."""
     return runs.duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def rate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Plain quality rules and the share of content lines of every document. The line
+    labels are learned from documents that are not held out."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    known = labels.where(~rules.in_third(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label"))
+    return labelling.rate(docs, labelling.learn(docs, known))
+
+
+def compare_tokenizations(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    return alignment.compare(read_table(spark, folder, "documents"), vocabulary_file("byte_bpe_50k.json"),
+                             vocabulary_file("piece_bpe_32k.model"))
