@@ -50,10 +50,10 @@ class Rule:
     """Bounds ``(statistic, is upper bound, value)`` that must all hold."""
     bounds: tuple[tuple[int, bool, float], ...]
 
-    def column(self, stats: str) -> Column:
+    def column(self, stats: Column) -> Column:
         holds = F.lit(True)
         for index, upper, value in self.bounds:
-            stat = F.col(stats)[index]
+            stat = stats[index]
             holds = holds & (stat <= value if upper else stat > value)
         return holds.cast("double")
 
@@ -63,7 +63,7 @@ class RuleModel:
     intercept: float
     weights: tuple[tuple[Rule, float], ...]
 
-    def score(self, stats: str) -> Column:
+    def score(self, stats: Column) -> Column:
         """Probability of label 1 as an expression over the array column ``stats``."""
         total = F.lit(self.intercept)
         for rule, weight in self.weights:
@@ -110,7 +110,7 @@ def fit(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> RuleM
     rules = tree_rules(trees.fit(frame.select("label", array_to_vector("stats").alias("features"))))
     if not rules:
         return RuleModel(20.0 if held["label"].mean() >= 0.5 else -20.0, ())
-    marked = frame.select("label", array_to_vector(F.array(*[r.column("stats") for r in rules])).alias("features"))
+    marked = frame.select("label", array_to_vector(F.array(*[r.column(F.col("stats")) for r in rules])).alias("features"))
     lasso = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, standardization=False, maxIter=60)
     fitted = lasso.fit(marked)
     weights = [(r, float(w)) for r, w in zip(rules, fitted.coefficients.toArray()) if abs(w) > 1e-6]
@@ -121,7 +121,7 @@ def score(docs: DataFrame, model: RuleModel, *keep: str) -> DataFrame:
     """``doc_id``, the columns ``keep``, ``score`` from 0 to 1 and ``predicted``
     for every document with an id; null and empty texts are scored as empty."""
     stats = docs.where(F.col("doc_id").isNotNull()).select("doc_id", *keep, F.array(*statistics(F.col("text"))).alias("_stats"))
-    scored = stats.select("doc_id", *keep, model.score("_stats").alias("score"))
+    scored = stats.select("doc_id", *keep, model.score(F.col("_stats")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -131,7 +131,8 @@ def in_third(doc_id: Column) -> Column:
 
 
 def accepted(docs: DataFrame, model: RuleModel) -> DataFrame:
-    """``docs`` with all their columns, without those predicted to be of label 0."""
-    row = F.struct("*").alias("_row")
-    scored = docs.select(row, F.array(*statistics(F.col("text"))).alias("_stats"))
-    return scored.where(model.score("_stats") >= 0.5).select("_row.*")
+    """``docs`` with all their columns, without those predicted to be of label 0.
+    Null and empty texts are scored as empty; rows without an id are scored too."""
+    # As a lambda's argument the statistics are computed once, not for every bound of every rule.
+    stats = F.array(F.array(*statistics(F.col("text"))))
+    return docs.where(F.transform(stats, model.score)[0] >= 0.5)

@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import kept_rows, stored
+from marquee.llm.tables import address, stored, with_address, without_rows
 
 FAN_IN = 16
 
@@ -59,6 +59,14 @@ def duplicate_groups(docs: DataFrame, keep: str = "largest") -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, keep: str = "largest") -> DataFrame:
-    """``docs`` with all its columns and one row of each text; rows without an id stay."""
-    copies = duplicate_groups(docs, keep).where("group_size > 1")
-    return kept_rows(docs, copies.select("doc_id", F.unhex("text_sha256").alias("digest"), "kept"))
+    """``docs`` with all its columns and one row of each text: that with the largest (or
+    ``smallest``) id, and of rows that repeat both, one. Rows without an id stay."""
+    docs = with_address(docs)
+    text = F.coalesce("text", F.lit(""))
+    facts = stored(docs.where(F.col("doc_id").isNotNull()).select(
+        F.unhex(F.sha2(F.encode(text, "utf-8"), 256)).alias("digest"), F.octet_length(text).cast("long").alias("size"),
+        F.struct("doc_id", *address()).alias("row"), F.spark_partition_id().cast("long").alias("run")), "digests")
+    count = (facts.agg(F.max("run")).first()[0] or 0) + 1
+    runs = facts.select("run", "digest", "size", F.col("row").alias("winner"), F.lit(1).cast("long").alias("members"))
+    copied = merge_runs(runs, count, keep).where("members > 1")
+    return without_rows(docs, facts.join(copied, ["digest", "size"]).where("row != winner").select("row.file", "row.place"))

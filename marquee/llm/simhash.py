@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected
-from marquee.llm.tables import kept_rows, stored, text_digest
+from marquee.llm.tables import address, stored, with_address, without_rows
 
 BITS = 64
 PARTS = 4
@@ -76,11 +76,11 @@ def majority(hashes: list[np.ndarray]) -> np.ndarray:
     return result
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3, digests: bool = False) -> DataFrame:
+def fingerprints(docs: DataFrame, shingle: int = 3, addresses: bool = False) -> DataFrame:
     """``doc_id, fp`` of every whole text (null: empty), fp as a signed 64-bit integer;
-    with ``digests`` also the text's ``digest``."""
-    also = [text_digest().alias("digest")] if digests else []
-    names = ["doc_id", "fp", "digest"][:2 + len(also)]
+    with ``addresses`` also where its row lies, as ``file, place``."""
+    also = address() if addresses else []
+    names = ["doc_id", "fp", "file", "place"][:2 + len(also)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,7 +90,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3, digests: bool = False) -> Da
                 found = majority([shingle_hashes(t, shingle) for t in texts])
                 yield pa.RecordBatch.from_arrays([some.column(0), pa.array(found.view(np.int64)), *some.columns[2:]], names)
 
-    schema = "doc_id long, fp long" + ", digest binary" * digests
+    schema = "doc_id long, fp long" + ", file string, place long" * addresses
     return docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text", *also).mapInArrow(run, schema)
 
 
@@ -289,12 +289,12 @@ def one_per_group(docs: DataFrame, shingle: int = 3, max_distance: int = 3) -> D
     """``docs`` with all its columns, keeping of each component one row with the
     smallest id; rows without an id stay. Ids may repeat, so links run between
     fingerprints."""
-    marked = stored(fingerprints(docs, shingle, digests=True), "fingerprints")
-    unique = stored(marked.groupBy("fp").agg(F.min(F.struct("doc_id", "digest")).alias("first"), F.count(F.lit(1)).alias("n")),
-                    "distinct-fingerprints")
+    docs = with_address(docs)
+    marked = stored(fingerprints(docs, shingle, addresses=True).select("fp", F.struct("doc_id", "file", "place").alias("row")), "fingerprints")
+    unique = stored(marked.groupBy("fp").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n")), "distinct-fingerprints")
     groups = connected(close_links(unique.select("fp", F.col("fp").alias("doc_id")), max_distance))
     named = unique.join(groups, unique["fp"] == groups["node"], "left").select(
         "fp", "first", "n", F.coalesce("component", "fp").alias("component"))
     stays = named.groupBy("component").agg(F.min("first").alias("stays"), F.sum("n").alias("rows")).where("rows > 1")
     copies = marked.join(named.join(stays, "component").select("fp", "stays"), "fp")
-    return kept_rows(docs, copies.select("doc_id", "digest", (F.struct("doc_id", "digest") == F.col("stays")).alias("kept")))
+    return without_rows(docs, copies.where("row != stays").select("row.file", "row.place"))
