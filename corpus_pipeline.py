@@ -4,6 +4,11 @@ Low-quality documents go, then exact copies, then near copies, and what is left
 is packed. Every stage takes ``(spark, docs, sf_dir)`` and returns the documents
 it keeps with all their columns; the last returns the packed pieces. Stages are
 written to the shared folder between each other.
+
+Null texts count as empty everywhere. Rows without an id are judged by their text
+alone, never dropped as copies, and left out of the packing. Rows that repeat an id
+and a text are copies; an empty table stays empty; extra columns, whatever they are
+called, are kept up to the packing.
 """
 
 from __future__ import annotations
