@@ -1,24 +1,24 @@
 """The full load: raw exports to the ten warehouse tables, parents first.
 
-Each table is written as a new version of a versioned Parquet table, and every
-later step reads the written version rather than recomputing it, so each load
-starts from stored data (short lineage, nothing lost with an executor). A run
-that stops part-way leaves whole versions only; running again applies the same
-idempotent upserts and inserts and ends with the same tables.
+Tables are split into key buckets; a load writes only the buckets that it changes,
+and every later step reads what was written rather than recomputing it (short
+lineage, nothing lost with an executor). All tables of a run are committed at once:
+readers see them as before the run or as after it, and a run that stops part-way
+changes nothing. Running again applies the same idempotent upserts and inserts and
+ends with the same tables.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from marquee.operators.keyed import dense_ids, insert_new, upsert, with_parent
+from marquee.operators.keyed import dense_ids, upsert, with_parent
 from marquee.plans import etl, quality
 from marquee.session import scratch_path
 from marquee.sources import raw as rawsrc
-from marquee.sources.store import TableStore
+from marquee.sources.buckets import BucketStore, Change
 
 # Written next to the loaded tables: links that lack a parent, and the companies
 # that links may refer to (the company table also holds routed ones, which may not).
@@ -26,11 +26,12 @@ REJECTS = "load_rejects"
 LINK_COMPANIES = "link_company"
 TABLES = ["anime_dim", "genre_dim", "anime_genre_map", "entities", "company", "anime_company",
           "character_entity", "anime_character", "voice_actor", "anime_voice_actor"]
-
-
-# Tables whose rows a later load replaces, and their keys.
-REPLACED_BY = {"anime_dim": "anime_id", "entities": "entity_id", "company": "company_id",
-               "character_entity": "character_id", "voice_actor": "person_id"}
+# The key of each table; text in keys ignores case.
+KEYS = {"anime_dim": ["anime_id"], "genre_dim": ["genre_id"], "anime_genre_map": ["anime_id", "genre_id"],
+        "entities": ["entity_id"], "company": ["company_id"], "anime_company": ["anime_id", "company_id", "role"],
+        "character_entity": ["character_id"], "anime_character": ["anime_id", "character_id"], "voice_actor": ["person_id"],
+        "anime_voice_actor": ["anime_id", "character_id", "person_id", "language"]}
+ANY_CASE = ("role", "language")
 
 # Column types of the ten tables, for starting a warehouse over empty.
 WAREHOUSE_SCHEMAS = {
@@ -49,132 +50,107 @@ WAREHOUSE_SCHEMAS = {
 
 
 def reset_tables(spark: SparkSession, warehouse: str) -> None:
-    """Start every warehouse table over as an empty typed table (a new empty
-    version each; nothing is deleted)."""
-    store = TableStore(spark, warehouse)
+    """Start every table of a warehouse over as an empty one, at once. Those that are
+    kept beside the ten, about rejected links and known companies, go as well."""
+    change = BucketStore(spark, warehouse).begin()
     for name in TABLES:
-        store.reset(name, WAREHOUSE_SCHEMAS[name])
+        change.reset(name, WAREHOUSE_SCHEMAS[name])
+    for name in (REJECTS, LINK_COMPANIES):
+        change.state.pop(name, None)
+    change.commit()
 
 
-def load_warehouse(spark: SparkSession, raw_dir: str, warehouse: str) -> DataFrame:
-    """Run every load into ``warehouse`` and return the audit:
-    ``table_name, rows_in, rows_stored``.
-
-    Rows offered to each table are counted while the table is written: each
-    offered frame carries a named observation (``DataFrame.observe``) that the
-    write job fills in, so the audit reads no input a second time.
-    """
-    store = TableStore(spark, warehouse)
+def load_tables(change: Change, spark: SparkSession, raw_dir: str) -> dict[str, int]:
+    """Run every load against the tables as ``change`` sees them; returns the rows
+    offered to each table. These are counted in what is written, so a task that runs
+    twice counts once."""
+    rows_in: dict[str, int] = {}
 
     def raw(name: str) -> DataFrame:
         return rawsrc.read_raw(spark, raw_dir, name)
 
-    observations: dict[str, list[Observation]] = {}
-
     def offered(name: str, df: DataFrame) -> DataFrame:
-        # Observation names must be unique within the session.
-        obs = Observation(f"{name}_offered_{len(observations.get(name, []))}_{uuid.uuid4().hex[:12]}")
-        observations.setdefault(name, []).append(obs)
-        return df.observe(obs, F.count(F.lit(1)).alias("rows"))
-
-    def save(name: str, df: DataFrame) -> DataFrame:
-        store.write(name, df)
-        return store.read(name)
+        """Links before their parents are checked, written once for all their uses."""
+        path = scratch_path(spark, f"offered-{name}")
+        df.write.parquet(path)
+        written = spark.read.schema(df.schema).parquet(path)
+        rows_in[name] = rows_in.get(name, 0) + written.count()
+        return written
+
+    def replace(name: str, df: DataFrame) -> DataFrame:
+        rows_in[name] = change.upsert(name, df, KEYS[name])
+        return change.read(name)
+
+    def add(name: str, df: DataFrame) -> DataFrame:
+        columns = T.StructType.fromDDL(WAREHOUSE_SCHEMAS[name]).names
+        change.insert(name, df.select(*columns), KEYS[name], [k for k in KEYS[name] if k in ANY_CASE])
+        return change.read(name)
 
     # Titles: first row per id, then upserted.
-    title_rows = raw(rawsrc.TITLES)
-    picked_titles = offered("anime_dim", etl.load_titles(title_rows))
-    titles = save("anime_dim", upsert(store.read("anime_dim"), picked_titles, ["anime_id"]))
+    titles = replace("anime_dim", etl.load_titles(raw(rawsrc.TITLES)))
     title_ids = titles.select("anime_id")
 
     # Genres: the dimension (stored ids kept), then the bridge against it.
     cleaned_genres = etl.cleaned_genre_rows(raw(rawsrc.GENRES))
-    # The merged names feed several jobs inside ``dense_ids``, and once all are
-    # stored none of those jobs needs to scan them whole, so they are counted
-    # directly (one aggregate over the genre export).
-    names = etl.genre_names(cleaned_genres)
-    genre_names_offered = names.count()
-    dim = save("genre_dim", dense_ids(names, "genre_name", "genre_id", store.read("genre_dim")))
-    bridge = etl.genre_bridge(cleaned_genres, dim, titles)
-    genre_offered = offered("anime_genre_map", bridge.offered)
-    genre_kept = with_parent(genre_offered, title_ids, "anime_id").select("anime_id", "genre_id")
-    save("anime_genre_map", insert_new(store.read("anime_genre_map"), genre_kept, ["anime_id", "genre_id"]))
+    names = offered("genre_dim", etl.genre_names(cleaned_genres))
+    change.upsert("genre_dim", dense_ids(names, "genre_name", "genre_id", change.read("genre_dim")), KEYS["genre_dim"])
+    dim = change.read("genre_dim")
+    genre_offered = offered("anime_genre_map", etl.genre_bridge(cleaned_genres, dim, titles).offered)
+    add("anime_genre_map", with_parent(genre_offered, title_ids, "anime_id").select("anime_id", "genre_id"))
 
     # Entities and their routing.
     entity_rows = raw(rawsrc.ENTITIES)
-    last_entities = offered("entities", etl.load_entities(entity_rows))
-    entities = save("entities", upsert(store.read("entities"), last_entities, ["entity_id"]))
-    routed = etl.route_entities(entities)
-    characters_src = offered("character_entity", etl.routed_table(routed, "character_entity", "character_id"))
-    characters = save("character_entity", upsert(store.read("character_entity"), characters_src, ["character_id"]))
-    persons_src = offered("voice_actor", etl.routed_table(routed, "voice_actor", "person_id"))
-    persons = save("voice_actor", upsert(store.read("voice_actor"), persons_src, ["person_id"]))
+    routed = etl.route_entities(replace("entities", etl.load_entities(entity_rows)))
+    characters = replace("character_entity", etl.routed_table(routed, "character_entity", "character_id"))
+    persons = replace("voice_actor", etl.routed_table(routed, "voice_actor", "person_id"))
 
     # Companies: raw studio and producer rows, then the routed rows win; the
     # bridge checks its companies against the raw rows and those of earlier loads.
-    raw_companies = offered("company", etl.raw_companies(entity_rows).select(
-        "company_id", "entity_type", "name", "image_url"))
+    raw_companies = offered("company", etl.raw_companies(entity_rows).select("company_id", "entity_type", "name", "image_url"))
     routed_companies = offered("company", etl.routed_table(routed, "company", "company_id"))
-    company_ids = save(LINK_COMPANIES, upsert(store.read(LINK_COMPANIES), etl.raw_companies(entity_rows).select(
-        "company_id"), ["company_id"]))
-    save("company", upsert(upsert(store.read("company"), raw_companies, ["company_id"]), routed_companies,
-                           ["company_id"]))
+    change.insert(LINK_COMPANIES, raw_companies.select("company_id"), ["company_id"])
+    company_ids = change.read(LINK_COMPANIES)
+    change.upsert("company", upsert(raw_companies, routed_companies, ["company_id"]), ["company_id"])
     company_offered = offered("anime_company", etl.offered_company_links(raw(rawsrc.COMPANIES)))
-    company_kept = with_parent(with_parent(company_offered, title_ids, "anime_id"),
-                               company_ids, "company_id")
-    save("anime_company", insert_new(store.read("anime_company"),
-                                     company_kept.select("anime_id", "company_id", "role"),
-                                     ["anime_id", "company_id", "role"], any_case=["role"]))
+    company_kept = with_parent(with_parent(company_offered, title_ids, "anime_id"), company_ids, "company_id")
+    add("anime_company", company_kept.select("anime_id", "company_id", "role"))
 
     # Characters, then voice credits fanned out to every title of their character.
     character_offered = offered("anime_character", etl.offered_character_links(raw(rawsrc.CHARACTERS)))
     character_kept = with_parent(with_parent(character_offered, title_ids, "anime_id"),
                                  characters.select("character_id"), "character_id")
-    links = save("anime_character", insert_new(store.read("anime_character"),
-                                               character_kept.select("anime_id", "character_id", "role"),
-                                               ["anime_id", "character_id"]))
+    links = add("anime_character", character_kept.select("anime_id", "character_id", "role"))
     credits = etl.offered_voice_credits(raw(rawsrc.VOICES))
     fanned = offered("anime_voice_actor", credits.join(links.select("anime_id", "character_id"), "character_id")
                      .select("anime_id", "character_id", "person_id", "language"))
-    voice_kept = with_parent(fanned, persons.select("person_id"), "person_id").select(
-        "anime_id", "character_id", "person_id", "language")
-    save("anime_voice_actor", insert_new(store.read("anime_voice_actor"), voice_kept,
-                                         ["anime_id", "character_id", "person_id", "language"], any_case=["language"]))
+    add("anime_voice_actor", with_parent(fanned, persons.select("person_id"), "person_id"))
 
     # Quarantine: links that were not stored for want of a parent.
     title_check = ("title", title_ids, "anime_id")
     character_check = ("character", characters.select("character_id"), "character_id")
-    genre_links = bridge.offered.join(dim, "genre_id")
-    rejects = (quality.rejected_links(genre_links, [title_check], "anime_genre_map", "genre_name")
+    rejects = (quality.rejected_links(genre_offered.join(dim, "genre_id"), [title_check], "anime_genre_map", "genre_name")
                .unionByName(quality.rejected_links(
-                   etl.offered_company_links(raw(rawsrc.COMPANIES)),
-                   [title_check, ("company", company_ids, "company_id")], "anime_company", "role"))
+                   company_offered, [title_check, ("company", company_ids, "company_id")], "anime_company", "role"))
                .unionByName(quality.rejected_links(
-                   etl.offered_character_links(raw(rawsrc.CHARACTERS)), [title_check, character_check],
-                   "anime_character", "role"))
+                   character_offered, [title_check, character_check], "anime_character", "role"))
                .unionByName(quality.rejected_links(
                    credits, [("title", links.select("character_id"), "character_id"), character_check,
                              ("person", persons.select("person_id"), "person_id")],
                    "anime_voice_actor", "language")))
-    store.write(REJECTS, rejects)
-    rows_in = {name: sum(int(o.get["rows"]) for o in obs) for name, obs in observations.items()}
-    rows_in["genre_dim"] = genre_names_offered
-    return audit(spark, rows_in, {name: store.read(name) for name in TABLES})
-
-
-def audit(spark: SparkSession, rows_in: dict[str, int], stored: dict[str, DataFrame]) -> DataFrame:
-    """``table_name, rows_in, rows_stored`` in table order. The stored counts
-    are one union of per-table counts over the written Parquet tables, so they
-    run as a single job."""
-    parts = [df.agg(F.count(F.lit(1)).alias("rows_stored")).select(F.lit(name).alias("table_name"), "rows_stored")
-             for name, df in stored.items()]
-    counted = parts[0]
-    for p in parts[1:]:
-        counted = counted.unionByName(p)
-    offered = spark.createDataFrame([(name, rows_in.get(name, 0)) for name in TABLES],
-                                    "table_name string, rows_in bigint")
-    order = F.array_position(F.array(*[F.lit(t) for t in TABLES]), F.col("table_name"))
-    return offered.join(counted, "table_name").orderBy(order).select("table_name", "rows_in", "rows_stored")
+    change.replace(REJECTS, rejects)
+    return rows_in
+
+
+def load_warehouse(spark: SparkSession, raw_dir: str, warehouse: str) -> DataFrame:
+    """Run every load into ``warehouse``, commit and return the audit:
+    ``table_name, rows_in, rows_stored``."""
+    store = BucketStore(spark, warehouse)
+    change = store.begin()
+    rows_in = load_tables(change, spark, raw_dir)
+    change.commit()
+    store.expire()
+    return spark.createDataFrame([(name, rows_in[name], change.count(name)) for name in TABLES],
+                                 "table_name string, rows_in bigint, rows_stored bigint")
 
 
 def run_etl(spark: SparkSession, raw_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -188,7 +164,7 @@ def run_etl_rejects(spark: SparkSession, raw_dir: str, warehouse: str | None = N
     store for lack of a parent, with its ids and the kinds of parent missing."""
     root = warehouse or scratch_path(spark, "warehouse")
     load_warehouse(spark, raw_dir, root)
-    return TableStore(spark, root).read(REJECTS)
+    return BucketStore(spark, root).read(REJECTS)
 
 
 def _per_table(parts: list[DataFrame]) -> DataFrame:
@@ -201,7 +177,7 @@ def _per_table(parts: list[DataFrame]) -> DataFrame:
 def stored_text(spark: SparkSession, warehouse: str) -> DataFrame:
     """``table_name, rows_stored, text_length`` of the ten tables: how many characters
     their string columns hold, to see that texts came through a load unharmed."""
-    store = TableStore(spark, warehouse)
+    store = BucketStore(spark, warehouse)
     parts = []
     for name in TABLES:
         df = store.read(name)
@@ -219,20 +195,41 @@ def load_delivery(spark: SparkSession, raw_dir: str, warehouse: str) -> DataFram
     table: ``table_name, stored_before, stored_after, changed``. ``changed`` counts
     the rows stored before whose other columns are different now; genres and links
     are only ever added."""
-    store = TableStore(spark, warehouse)
-    before = {name: store.read(name) for name in TABLES}
-    load_warehouse(spark, raw_dir, warehouse)
-    parts = []
-    for name in TABLES:
-        old, new = before[name], store.read(name)
-        if name in REPLACED_BY:
-            key = REPLACED_BY[name]
-            values = F.struct(*[c for c in old.columns if c != key])
-            pairs = old.select(key, values.alias("_old")).join(new.select(key, values.alias("_new")), key)
-            changed = pairs.where(~F.col("_old").eqNullSafe(F.col("_new"))).agg(F.count(F.lit(1)).alias("changed"))
-        else:
-            changed = spark.range(1).select(F.lit(0).cast("long").alias("changed"))
-        counts = (old.agg(F.count(F.lit(1)).alias("stored_before"))
-                  .join(new.agg(F.count(F.lit(1)).alias("stored_after"))).join(changed))
-        parts.append(counts.select(F.lit(name).alias("table_name"), "stored_before", "stored_after", "changed"))
-    return _per_table(parts)
+    store = BucketStore(spark, warehouse)
+    change = store.begin()
+    before = {name: change.count(name) for name in TABLES}
+    load_tables(change, spark, raw_dir)
+    change.commit()
+    store.expire()
+    return spark.createDataFrame([(name, before[name], change.count(name), change.changed.get(name, 0)) for name in TABLES],
+                                 "table_name string, stored_before bigint, stored_after bigint, changed bigint")
+
+
+def sync_full_export(spark: SparkSession, raw_dir: str, warehouse: str) -> DataFrame:
+    """Bring a filled warehouse in line with a newer complete export. Afterwards it
+    holds what the export alone would load, except that genres stored before keep
+    their ids and new ones get ids above them; what the export no longer lists is
+    gone. Returns ``table_name, added, removed, changed, rows_stored``.
+
+    The export is loaded into a scratch warehouse and then compared bucket by bucket,
+    so a sync that stops midway leaves the old tables, and one that finds no
+    difference writes none."""
+    loaded = scratch_path(spark, "full-export")
+    load_warehouse(spark, raw_dir, loaded)
+    new, store = BucketStore(spark, loaded), BucketStore(spark, warehouse)
+    change = store.begin()
+    names = new.read("genre_dim")
+    kept = dense_ids(names, "genre_name", "genre_id", change.read("genre_dim")).select(F.lower("genre_name").alias("_name"), F.col("genre_id").alias("_id"))
+    ids = names.join(kept, F.lower("genre_name") == F.col("_name")).select("genre_id", "_id", "genre_name")
+    tables = {name: new.read(name) for name in [*TABLES, LINK_COMPANIES]}
+    tables["genre_dim"] = ids.select(F.col("_id").alias("genre_id"), "genre_name")
+    tables["anime_genre_map"] = tables["anime_genre_map"].join(ids, "genre_id").select("anime_id", F.col("_id").alias("genre_id"))
+    for name, df in tables.items():
+        keys = KEYS.get(name, df.columns)
+        change.sync(name, df, keys, [k for k in keys if k in ANY_CASE])
+    change.replace(REJECTS, new.read(REJECTS))
+    change.commit()
+    store.expire()
+    return spark.createDataFrame(
+        [(name, change.added[name], change.removed[name], change.changed[name], change.count(name)) for name in TABLES],
+        "table_name string, added bigint, removed bigint, changed bigint, rows_stored bigint")

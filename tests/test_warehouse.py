@@ -7,6 +7,7 @@ import os
 import tempfile
 
 from marquee.jobs import legacy, loading, warehouse
+from marquee.sources.buckets import BucketStore
 from marquee.sources.store import TableStore
 
 
@@ -19,7 +20,7 @@ def test_rerun_and_restart_give_the_same_tables(spark, sf_small):
     root = os.path.join(tempfile.mkdtemp(prefix="warehouse-"), "wh")
     first = {r.table_name: (r.rows_in, r.rows_stored) for r in warehouse.run_etl(spark, sf_small, root).collect()}
     assert list(first) == warehouse.TABLES
-    store = TableStore(spark, root)
+    store = BucketStore(spark, root)
     tables = {name: store.read(name) for name in warehouse.TABLES}
     again = {r.table_name: (r.rows_in, r.rows_stored) for r in warehouse.run_etl(spark, sf_small, root).collect()}
     assert again == first
@@ -36,7 +37,7 @@ def test_rerun_and_restart_give_the_same_tables(spark, sf_small):
 def test_loaded_tables_match_the_single_loads(spark, sf_small):
     root = os.path.join(tempfile.mkdtemp(prefix="warehouse-"), "wh")
     audit = {r.table_name: r for r in warehouse.run_etl(spark, sf_small, root).collect()}
-    store = TableStore(spark, root)
+    store = BucketStore(spark, root)
     _same(store.read("anime_dim"), loading.load_titles(spark, sf_small))
     _same(store.read("anime_voice_actor"), loading.load_voice_actors(spark, sf_small))
     assert all(r.rows_in >= r.rows_stored or r.table_name == "company" for r in audit.values())
@@ -54,7 +55,7 @@ def test_incremental_batch_applied_twice_is_unchanged(spark, sf_small):
 def test_reset_then_load_equals_fresh_load(spark, sf_small):
     root = os.path.join(tempfile.mkdtemp(prefix="warehouse-"), "wh")
     warehouse.reset_tables(spark, root)
-    store = TableStore(spark, root)
+    store = BucketStore(spark, root)
     for name in warehouse.TABLES:
         assert store.read(name).count() == 0
         assert store.read(name).schema.simpleString() == spark.createDataFrame(
