@@ -386,6 +386,57 @@ def score_prediction(spark: SparkSession, raw_dir: str, out_dir: str | None = No
                          F.col("prediction").alias("predicted"))
 
 
+# Products of two features each, in the order in which they are appended to the features.
+INTERACTIONS = {"score_squared": ("score", "score"), "score_producers": ("score", "producer_count"),
+                "score_year": ("score", "year"), "producers_year": ("producer_count", "year")}
+
+
+def popularity_interactions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What products of features add to the linear model: R^2 of each extended model and
+    an F test against the model without them. All models are solved from one set of
+    moments per split, which hold every product."""
+    ctx = context(spark, raw_dir)
+    place = ctx.names.index
+    products = F.array(*[F.col("features")[place(a)] * F.col("features")[place(b)] for a, b in INTERACTIONS.values()])
+    wide = {split: linear.moments(ctx.split(split).withColumn("features", F.concat("features", products)), "features", "log_members",
+                                  ctx.k + len(INTERACTIONS)) for split in ("train", "test")}
+    models = {name: [ctx.k + i] for i, name in enumerate(INTERACTIONS)} | {"all": list(range(ctx.k, ctx.k + len(INTERACTIONS)))}
+    own = list(range(ctx.k))
+    base = linear.of_columns(wide["train"], own)
+    base_sse, base_rank = linear.ols(base).sse, linear.rank(base)
+    rows = []
+    for name, extra in models.items():
+        train, test = (linear.of_columns(wide[split], own + extra) for split in ("train", "test"))
+        fit, terms = linear.ols(train), linear.rank(train)
+        added, free = terms - base_rank, int(train.n) - terms
+        f = p = None
+        if added and free and fit.sse > 0:
+            f = max(base_sse - fit.sse, 0.0) / added / (fit.sse / free)
+            p = f_upper_tail(f, added, free)
+            p = 0.0 if p < 1e-12 else p
+        r2 = [1.0 - linear.sse_of(m, fit.intercept, fit.coef) / linear.sst_of(m) if linear.sst_of(m) > 0 else None for m in (train, test)]
+        rows.append((name, added, *r2, f, p))
+    return spark.createDataFrame(rows, "model string, added int, train_r2 double, test_r2 double, f_value double, p_value double")
+
+
+def prerelease_forecast(spark: SparkSession, raw_dir: str, cutoff: str = "2020-01-01", out_dir: str | None = None) -> DataFrame:
+    """Predict the popularity of titles from what is known before their release, their
+    studios' earlier titles included; fitted on titles that start before ``cutoff``.
+    R^2 and RMSE over the later ones are written as a header CSV (below the shared
+    folder unless ``out_dir`` is given)."""
+    ctx, cat = context(spark, raw_dir), catalogue(spark, raw_dir)
+    frame = mp.dated(build_feature_table(spark, raw_dir))
+    frame = frame.join(mp.earlier_record(frame, cat.company_links), "anime_id", "left").withColumn("has_record", F.col("earlier_titles") > 0)
+    names = ["genre_count", "producer_count", "studio_count", "voice_actor_count", "year",
+             *[n for n in ctx.names if n.startswith("type_")], "studio_record", "has_record"]
+    rows = frame.select("anime_id", (F.col("start_date") >= F.lit(cutoff).cast("date")).alias("is_new"),
+                        F.coalesce("earlier_titles", F.lit(0)).cast("long").alias("earlier_titles"), "studio_record", "log_members", mp.feature_array(names))
+    fit = linear.ols(linear.moments(rows.where("NOT is_new"), "features", "log_members", len(names)))
+    scored = linear.predict(rows, "features", fit.intercept, fit.coef)
+    _write_scores(spark, "prerelease", scored.where("is_new"), "log_members", out_dir or scratch_path(spark, "prerelease-forecast"))
+    return scored.select("anime_id", "is_new", "earlier_titles", "studio_record", "log_members", F.col("prediction").alias("predicted"))
+
+
 def studio_popularity_lift(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Studios by how much more popular their titles are than the features of those titles predict."""
     ctx, cat = context(spark, raw_dir), catalogue(spark, raw_dir)

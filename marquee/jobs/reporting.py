@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.plans import documents, reports
 from marquee.plans import features as feat
-from marquee.plans import reports
 from marquee.plans.catalogue import catalogue
+from marquee.session import scratch_path
 
 
 def build_feature_table(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -54,3 +55,14 @@ def preview_titles(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def yearly_popularity_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.yearly_popularity_trend(eda_export_frame(spark, raw_dir))
+
+
+def title_documents(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One nested document per title, written as JSON lines (below the shared folder
+    unless ``out_dir`` is given) and read back from there."""
+    cat = catalogue(spark, raw_dir)
+    docs = documents.title_documents(cat.titles, cat.genre_links, cat.company_links, cat.company, cat.character_links,
+                                     cat.character_entity, cat.voice_links, cat.voice_actor)
+    path = out_dir or scratch_path(spark, "title-documents")
+    docs.write.option("ignoreNullFields", False).json(path)
+    return spark.read.schema(docs.schema).json(path)

@@ -13,6 +13,7 @@ total minus its held-out fold.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -183,6 +184,20 @@ def _solve_any_rank(m: Moments) -> tuple[float, np.ndarray, bool]:
     return float(params[0]), params[1:], idle.shape[1] == 0
 
 
+def rank(m: Moments) -> int:
+    """Rank of the design, intercept included."""
+    cxx, _, _ = m.centered()
+    live = np.flatnonzero(m.population_std() > 0)
+    scale = np.sqrt(np.diag(cxx)[live])
+    return 1 + int((np.linalg.eigvalsh(cxx[np.ix_(live, live)] / np.outer(scale, scale)) > 1e-10).sum()) if len(live) else 1
+
+
+def of_columns(m: Moments, columns: Sequence[int]) -> Moments:
+    """The moments of some of the columns."""
+    at = np.asarray(columns, dtype=int)
+    return Moments(m.n, m.sx[at], m.sy, m.sxx[np.ix_(at, at)], m.sxy[at], m.syy, m.shift_x[at], m.shift_y)
+
+
 def ols(m: Moments) -> LinearFit:
     """Least squares with an intercept; minimum-norm coefficients when the design
     is rank-deficient (standard errors are then not defined)."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.ordering import global_positions
@@ -37,23 +37,23 @@ def model_frame(features: DataFrame, folded_levels=FOLDED_LEVELS) -> ModelFrame:
     reaches the driver. More than ``MAX_LEVELS`` spellings raise a ValueError: such
     a column does not hold title types.
     """
-    kept = _dated(features).where(F.col("score").isNotNull())
+    kept = dated(features).where(F.col("score").isNotNull())
     levels = sorted(r["type"] for r in kept.select("type").distinct().limit(MAX_LEVELS + 1).collect())
     if len(levels) > MAX_LEVELS:
         raise ValueError(f"more than {MAX_LEVELS} title types; clean the column before fitting models on it")
     dummies = [lvl for lvl in levels[1:] if lvl not in folded_levels]
     names = BASE_FEATURES + [f"type_{lvl}" for lvl in dummies]
-    return ModelFrame(kept.select("anime_id", "log_members", _feature_array(names)), names)
+    return ModelFrame(kept.select("anime_id", "log_members", feature_array(names)), names)
 
 
-def _dated(features: DataFrame) -> DataFrame:
+def dated(features: DataFrame) -> DataFrame:
     """Titles with a year, a type and a log of their members."""
     base = (features.withColumn("year", F.year("start_date"))
             .withColumn("log_members", F.log1p(F.col("members").cast("double"))))
     return base.where(F.col("log_members").isNotNull() & F.col("year").isNotNull() & F.col("type").isNotNull())
 
 
-def _feature_array(names: list[str]) -> F.Column:
+def feature_array(names: list[str]) -> F.Column:
     """The columns called ``names`` as doubles; ``type_<level>`` is an indicator."""
     values = [(F.col("type") == F.lit(n[len("type_"):])).cast("double") if n.startswith("type_")
               else F.coalesce(F.col(n).cast("double"), F.lit(0.0)) for n in names]
@@ -64,7 +64,24 @@ def score_frame(features: DataFrame, names: list[str]) -> DataFrame:
     """``anime_id, score, features`` of titles with or without a score: the features
     called ``names`` with the log of the members in place of the score."""
     swapped = ["log_members" if n == "score" else n for n in names]
-    return _dated(features).select("anime_id", F.col("score").cast("double").alias("score"), _feature_array(swapped))
+    return dated(features).select("anime_id", F.col("score").cast("double").alias("score"), feature_array(swapped))
+
+
+def earlier_record(titles: DataFrame, company_links: DataFrame) -> DataFrame:
+    """``anime_id, earlier_titles, studio_record``: over all pairs of one of a title's
+    studios and a title of that studio that started on an earlier day, their number and
+    their mean ``log_members``. Titles without studios are left out.
+
+    A studio's titles are first summed by day, so even the largest studio has no more
+    rows to run over than days."""
+    credits = company_links.where(F.lower("role") == "studio").select("anime_id", "company_id").distinct()
+    linked = credits.join(titles.select("anime_id", "start_date", "log_members"), "anime_id")
+    daily = linked.groupBy("company_id", "start_date").agg(F.count(F.lit(1)).alias("n"), F.sum("log_members").alias("total"))
+    before = Window.partitionBy("company_id").orderBy("start_date").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = daily.select("company_id", "start_date", F.sum("n").over(before).alias("n"), F.sum("total").over(before).alias("total"))
+    per_title = linked.join(so_far, ["company_id", "start_date"]).groupBy("anime_id").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("earlier_titles"), F.sum("total").alias("total"))
+    return per_title.select("anime_id", "earlier_titles", (F.col("total") / F.nullif("earlier_titles", F.lit(0))).alias("studio_record"))
 
 
 def split_hash(key: str, seed: int) -> F.Column:

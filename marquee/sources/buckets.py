@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from operator import or_
 
@@ -30,6 +31,8 @@ LOOKED_UP = 200
 
 # Folders that this process wrote below each root, the only ones that it ever removes.
 _written: dict[str, list[str]] = {}
+# Commits that readers of this process hold.
+_held: dict[str, list[int]] = {}
 
 
 def folded(keys: Sequence[str], any_case: Sequence[str] = ()) -> list[Column]:
@@ -46,6 +49,7 @@ class BucketStore:
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._hadoop.Path(self.root).getFileSystem(self._conf)
         self._written = _written.setdefault(self.root, [])
+        self._held = _held.setdefault(self.root, [])
 
     def commits(self) -> list[int]:
         folder = self._hadoop.Path(f"{self.root}/commits")
@@ -85,10 +89,23 @@ class BucketStore:
         change.replace(name, df)
         change.commit()
 
-    def expire(self, keep: int = 2) -> int:
-        """Remove folders that this process wrote and that none of the last ``keep``
-        commits lists; readers of those commits are not disturbed. Returns how many."""
-        used = {f["folder"] for c in self.commits()[-keep:] for t in self.tables(c).values() for f in t["files"]}
+    @contextmanager
+    def hold(self) -> Iterator[int]:
+        """The last commit, whose files stay until the block ends, whatever expires."""
+        commit = self.commits()[-1]
+        self._held.append(commit)
+        try:
+            yield commit
+        finally:
+            self._held.remove(commit)
+
+    def expire(self, keep: int | None = None) -> int:
+        """Remove folders that this process wrote and that no commit lists: what a change
+        only compared, and with ``keep`` also what only commits before the last ``keep``
+        list. Readers of older commits must hold them. Returns how many were removed."""
+        commits = self.commits()
+        kept = commits if keep is None else {*commits[-keep:], *self._held}
+        used = {f["folder"] for c in kept for t in self.tables(c).values() for f in t["files"]}
         old = [folder for folder in self._written if folder not in used]
         for folder in old:
             self._fs.delete(self._hadoop.Path(f"{self.root}/{folder}"), True)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,8 +107,13 @@ def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
 
 
 def read_raw_as_is(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
-    """Read a raw export with whatever schema it carries (for profiling)."""
-    return spark.read.parquet(table_path(raw_dir, name))
+    """Read a raw export with whatever schema it carries (for profiling); CSV columns
+    are text, but for the row number."""
+    path = table_path(raw_dir, name)
+    csv_path = path[: -len(".parquet")] + ".csv"
+    if not exists(spark, path) and exists(spark, csv_path):
+        return csv_text(spark, csv_path, line_col="line_no")
+    return spark.read.parquet(path)
 
 
 # Tokens that pandas' CSV reader treats as missing by default; a CSV export is
@@ -119,23 +124,20 @@ CSV_NA_TOKENS = [
 ]
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, *, multiline: bool = True,
-             na_tokens: list[str] | None = None, optional: set[str] = frozenset(),
-             line_col: str | None = None) -> DataFrame:
-    """Read a header CSV export: quoted fields with embedded newlines and doubled
-    quotes, missing-value tokens as NULL, then conform to ``schema``.
+def missing_as_null(df: DataFrame, na_tokens: list[str] | None = None) -> list[Column]:
+    """The text columns of a CSV export with missing-value tokens as NULL."""
+    tokens = CSV_NA_TOKENS if na_tokens is None else na_tokens
+    return [F.when(~F.col(f"`{c}`").isin(tokens), F.col(f"`{c}`")).alias(c) for c in df.columns]
 
-    Columns are read as text and typed with ``try_cast``; a value that does not
-    parse becomes NULL. ``multiline`` files cannot be split, so deliver a large
-    export as several files, or switch it off if there are no embedded newlines.
-    ``line_col`` adds a number that grows along the rows of a file and from file to
-    file in order of their names; it needs whole files, so ``multiline`` must be on.
-    """
+
+def csv_text(spark: SparkSession, path: str, *, multiline: bool = True, na_tokens: list[str] | None = None,
+             line_col: str | None = None) -> DataFrame:
+    """A header CSV export as it is: every column as text, quoted fields with line breaks
+    and doubled quotes, missing-value tokens as NULL. ``line_col`` as in ``read_csv``."""
     raw = (spark.read.option("header", True).option("multiLine", multiline)
            .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE")
            .csv(path))
-    tokens = CSV_NA_TOKENS if na_tokens is None else na_tokens
-    columns = [F.when(~F.col(c).isin(tokens), F.col(c)).alias(c) for c in raw.columns]
+    columns = missing_as_null(raw, na_tokens)
     if line_col:
         if not multiline:
             raise ValueError("rows can only be numbered in files that are read whole")
@@ -144,8 +146,29 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, *, multiline:
         # A file is read by one task, whose row numbers take the low 33 bits of this id.
         row_no = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
         columns.append((F.shiftleft(file_no, 33) + row_no).alias(line_col))
-    cleaned = raw.select(columns)
-    return conform(cleaned, schema, optional)
+    return raw.select(columns)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, *, multiline: bool = True,
+             na_tokens: list[str] | None = None, optional: set[str] = frozenset(),
+             line_col: str | None = None) -> DataFrame:
+    """Read a header CSV export: quoted fields with embedded newlines and doubled
+    quotes, missing-value tokens as NULL, then conform to ``schema``.
+
+    Columns are read as text and typed with ``try_cast``; a value that does not
+    parse becomes NULL. ``multiline`` files cannot be split, so deliver a large
+    export as several files, or switch it off if there are no embedded newlines.
+    ``line_col`` adds a number that grows along the rows of a file and from file to
+    file in order of their names; it needs whole files, so ``multiline`` must be on.
+    """
+    return conform(csv_text(spark, path, multiline=multiline, na_tokens=na_tokens, line_col=line_col), schema, optional)
+
+
+def csv_exports(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the CSV exports (files or folders of files) in ``folder``."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    found = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(root)
+    return sorted(n for n in (f.getPath().getName() for f in found) if n.endswith(".csv"))
 
 
 def bulk_load_csv(spark: SparkSession, path: str, columns: list[tuple[str, T.DataType]], *,

@@ -76,13 +76,21 @@ def test_many_inserts_keep_few_folders_and_old_ones_expire(spark, store):
         change = store.begin()
         change.insert("t", frame(spark, [(n * 50 + i, "x", 0.0) for i in range(50)]), ["id"])
         change.commit()
-        store.expire()
+        store.expire(keep=2)
     assert store.read("t").count() == 1000
     per_bucket = [sum(b == bucket for b, _ in folders(store)) for bucket in range(4)]
     assert max(per_bucket) <= 9
     on_disk = set(os.listdir(f"{store.root}/tables/t"))
     kept = {f["folder"].rsplit("/", 1)[1] for c in store.commits()[-2:] for f in store.tables(c)["t"]["files"]}
     assert on_disk == kept
+    with store.hold() as commit:
+        held = store.read("t", commit)
+        for n in range(3):
+            store.write("t", frame(spark, [(n, "y", 0.0)]))
+            store.expire(keep=1)
+        assert held.count() == 1000
+    store.expire(keep=1)
+    assert len(os.listdir(f"{store.root}/tables/t")) == 1
 
 
 def test_readers_see_all_tables_of_a_run_or_none(spark, store):
