@@ -169,7 +169,8 @@ def main_text(page: str | None, scores: dict[str, float]) -> str:
 
 def learn_scores(pages: DataFrame, limit: int = LABELLED_PAGES) -> dict[str, float]:
     """Tag scores from pages that mark their article themselves (one ``article``
-    element), at most ``limit`` of them, chosen by a hash of the page.
+    element), about ``limit`` of them: those whose hash lies in the share of all hashes
+    that so many pages fill. Equal pages count once.
 
     A tag scores the logarithm of how much rarer it is per word inside articles
     than outside, never above zero and never below ``LOWEST_TAG_SCORE``: a tag that
@@ -184,10 +185,14 @@ def learn_scores(pages: DataFrame, limit: int = LABELLED_PAGES) -> dict[str, flo
         yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array([inner[n] for n in names], pa.int64()),
                                           pa.array([outer[n] for n in names], pa.int64())], ["name", "inner", "outer"])
 
-    labelled = (pages.select("html").where(F.regexp_count("html", F.lit("(?i)<article[ >]")) == 1)
-                .orderBy(F.xxhash64("html")).limit(limit))
+    marked = (pages.where(F.regexp_count("html", F.lit("(?i)<article[ >]")) == 1)
+              .select("html", F.xxhash64("html").alias("hash")))
+    share = min(1.0, limit / max(marked.agg(F.approx_count_distinct("hash")).first()[0], 1))
+    highest = min((1 << 63) - 1, int(share * (1 << 64)) - (1 << 63))
+    labelled = marked.where(F.col("hash") <= highest).groupBy("hash").agg(F.first("html").alias("html")).select("html")
+    # The count of words, which all scores need, comes first.
     rows = labelled.mapInArrow(count, "name string, inner long, outer long").groupBy("name").agg(
-        F.sum("inner").alias("inner"), F.sum("outer").alias("outer")).orderBy(F.desc("outer"), "name").limit(500).collect()
+        F.sum("inner").alias("inner"), F.sum("outer").alias("outer")).orderBy(F.col("name") != " ", F.desc("outer"), "name").limit(500).collect()
     counts = {r["name"]: (r["inner"] + 1, r["outer"] + 1) for r in rows}
     if " " not in counts:
         return {}
