@@ -24,7 +24,7 @@ INCREMENT_CUTOFF = "2024-07-01 00:00:00+00:00"
 def legacy_load_titles(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every raw row upserts in file order, so the last row per id wins."""
     cat = catalogue(spark, raw_dir)
-    return cat.stored("legacy_anime_dim", etl.load_titles(cat.raw(rawsrc.TITLES), keep="last"))
+    return cat.stored("legacy/anime_dim", etl.load_titles(cat.raw(rawsrc.TITLES), keep="last"))
 
 
 def bulk_load_characters(raw: DataFrame, titles: DataFrame, characters: DataFrame) -> DataFrame:

@@ -102,3 +102,24 @@ def test_forecast_records_match_all_pairs(spark, sf_small):
     # Residuals of a fit with an intercept add up to zero.
     assert len(old) < len(got) and abs((old["log_members"] - old["predicted"]).sum()) < 1e-6
     assert spark.read.option("header", True).csv(f"{out}/scores").columns == ["model", "n", "test_r2", "test_rmse"]
+
+
+def test_fit_statistics_match_a_plain_fit(spark, sf_medium):
+    ctx = modelling.context(spark, sf_medium)
+    rows = ctx.split("train").toPandas()
+    x = np.column_stack([np.ones(len(rows)), np.array(rows["features"].tolist())])
+    y = rows["log_members"].to_numpy()
+    (n, k), fitted = x.shape, x @ np.linalg.lstsq(x, y, rcond=None)[0]
+    r2 = 1 - ((y - fitted) ** 2).sum() / ((y - y.mean()) ** 2).sum()
+    # The likelihood of normal errors, summed over the rows.
+    variance = ((y - fitted) ** 2).mean()
+    likelihood = (-((y - fitted) ** 2) / (2 * variance) - 0.5 * np.log(2 * np.pi * variance)).sum()
+    got = modelling.ols_fit_statistics(spark, sf_medium).first()
+    assert (got.n, got.df_model, got.df_resid) == (n, k - 1, n - k)
+    want = [r2, 1 - (1 - r2) * (n - 1) / (n - k), r2 / (k - 1) / ((1 - r2) / (n - k)), likelihood, 2 * k - 2 * likelihood,
+            k * np.log(n) - 2 * likelihood]
+    assert np.allclose([got.r2, got.adj_r2, got.f_stat, got.log_likelihood, got.aic, got.bic], want, rtol=1e-8)
+    assert got.f_pvalue < 1e-12
+    # Title types without a training row leave columns of zeros, so the number has no finite value.
+    condition = np.linalg.cond(x)
+    assert got.cond_number is None if np.isinf(condition) else np.isclose(got.cond_number, condition, rtol=1e-4)
