@@ -8,8 +8,7 @@ counts into offsets and rank rows only within their bucket.
 Bucket numbering: a value equal to one of the sketch's split points gets an odd
 bucket of its own, values strictly between two split points get the even bucket
 between them. A value that holds a large share of all rows therefore always
-sits alone in an odd bucket, where its rank needs no sort (for quantiles) or is
-spread over salted sub-buckets (for positions). The number of split points grows
+sits alone in an odd bucket, which is spread over salted sub-buckets. The number of split points grows
 with the row count, so that an even bucket holds about ``TARGET_BUCKET_ROWS`` rows
 at every size.
 """
@@ -67,67 +66,6 @@ def split_points(df: DataFrame, value: str, grid: int) -> np.ndarray:
     return np.unique(np.array(found or [], dtype=float))
 
 
-def _const_key(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    if by:
-        return df, list(by)
-    return df.withColumn("_all", F.lit(0)), ["_all"]
-
-
-def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
-                    grid: int | None = None, materialize: bool = True) -> DataFrame:
-    """Exact quantiles of ``value`` per ``by`` group, linearly interpolated
-    between the order statistics at rank ``(n - 1) * p`` (0-based), the rule of
-    NumPy's and pandas' default.
-
-    NULL and NaN values are ignored. Returns ``by..., p, q, n``, one row per group
-    and probability. All groups share one set of split points, so rows are spread
-    by group and bucket: a group's part of a bucket is never larger than the bucket,
-    even when one group holds every row. Only rows of the buckets that hold a
-    wanted rank are sorted. The input is read several times: it is checkpointed first
-    unless the caller passes an already stored frame with ``materialize=False``.
-    """
-    base, keys = _const_key(df, by)
-    v = F.col(value).cast("double")
-    base = base.where(v.isNotNull() & ~F.isnan(v)).select(*keys, v.alias("_v"))
-    if materialize:
-        base = base.checkpoint()
-    splits = split_points(base, "_v", grid or grid_for(base.count()))
-    bucketed = with_bucket(base, "_v", splits, "_b")
-    # At most two buckets per split point and group, stored once because two steps read them.
-    bstats = bucketed.groupBy(*keys, "_b").agg(
-        F.count("*").alias("_c"), F.min("_v").alias("_lo_v"), F.max("_v").alias("_hi_v")).checkpoint()
-    w = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = bstats.withColumn("_end", F.sum("_c").over(w)).withColumn("_start", F.col("_end") - F.col("_c"))
-    stats = bstats.groupBy(*keys).agg(F.sum("_c").alias("_n"))
-
-    prob_structs = F.array(*[F.struct(F.lit(float(p)).alias("p"), F.lit(i).alias("_pi"))
-                             for i, p in enumerate(probs)])
-    targets = (stats.select(*keys, "_n", F.explode(prob_structs).alias("_t"))
-               .select(*keys, "_n", "_t.p", "_t._pi")
-               .withColumn("_pos", (F.col("_n") - 1) * F.col("p"))
-               .withColumn("_r0", F.floor("_pos").cast("long"))
-               .withColumn("_r1", F.ceil("_pos").cast("long"))
-               .withColumn("_frac", F.col("_pos") - F.col("_r0")))
-    wanted = (targets.select(*keys, F.explode(F.array("_r0", "_r1")).alias("_r")).distinct()
-              .join(cum, keys)
-              .where((F.col("_r") >= F.col("_start")) & (F.col("_r") < F.col("_end"))))
-    single = wanted.where(F.col("_lo_v") == F.col("_hi_v")).select(*keys, "_r", F.col("_lo_v").alias("_x"))
-    need = wanted.where(F.col("_lo_v") != F.col("_hi_v")).select(
-        *keys, "_b", "_r", (F.col("_r") - F.col("_start")).alias("_local"))
-    rows = bucketed.join(need.select(*keys, "_b").distinct(), [*keys, "_b"], "left_semi")
-    ranked = rows.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*keys, "_b").orderBy("_v")) - 1)
-    sorted_hits = ranked.join(need, [*keys, "_b", "_local"]).select(*keys, "_r", F.col("_v").alias("_x"))
-    values = single.unionByName(sorted_hits)
-
-    v0 = values.select(*keys, F.col("_r").alias("_r0"), F.col("_x").alias("_x0"))
-    v1 = values.select(*keys, F.col("_r").alias("_r1"), F.col("_x").alias("_x1"))
-    out = (targets.join(v0, [*keys, "_r0"]).join(v1, [*keys, "_r1"])
-           .select(*keys, "p", "_pi", "_n",
-                   (F.col("_x0") + (F.col("_x1") - F.col("_x0")) * F.col("_frac")).alias("q")))
-    return out.select(*by, "p", "q", F.col("_n").alias("n"), "_pi")
-
-
 def global_positions(df: DataFrame, order: Sequence[str], proxy: Column, pos_col: str = "pos",
                      tiebreak: Sequence[str] | None = None, grid: int | None = None,
                      salt: int = 1) -> DataFrame:

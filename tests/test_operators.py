@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators import keyed
-from marquee.operators.ordering import exact_quantiles, global_positions
+from marquee.operators.ordering import global_positions
+from marquee.operators.selection import digit_counts, exact_quantiles, number_bits, number_of, sort_key
 
 
 def _skewed(n: int = 3000, seed: int = 7) -> list[tuple[str, float | None]]:
@@ -26,12 +27,12 @@ def _skewed(n: int = 3000, seed: int = 7) -> list[tuple[str, float | None]]:
     return rows
 
 
-@pytest.mark.parametrize("grid", [None, 4, 64])
-def test_exact_quantiles_match_numpy_with_a_heavy_value(spark, grid):
+@pytest.mark.parametrize("digit_bits", [16, 5, 64])
+def test_exact_quantiles_match_numpy_with_a_heavy_value(spark, digit_bits):
     rows = _skewed()
     df = spark.createDataFrame(rows, "g string, v double")
     probs = (0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0)
-    got = {(r.g, r.p): r.q for r in exact_quantiles(df, "v", probs, by=["g"], grid=grid).collect()}
+    got = {(r.g, r.p): r.q for r in exact_quantiles(df, "v", probs, by=["g"], digit_bits=digit_bits).collect()}
     for group in ("a", "b"):
         values = np.array([v for g, v in rows if g == group and v is not None])
         for p in probs:
@@ -47,13 +48,22 @@ def test_global_positions_are_a_total_order_with_ties(spark):
     assert [v for _, v, _ in got] == sorted(v for _, v in rows)
 
 
-def test_quantiles_spread_one_large_group_over_its_buckets(spark):
-    df = spark.range(5000).select(F.lit("all").alias("g"), (F.col("id") * 7 % 5000).cast("double").alias("v"))
-    plan = exact_quantiles(df, "v", (0.5,), by=["g"], grid=16)._jdf.queryExecution().executedPlan().toString()
-    # The only windows are the one over bucket counts and the one that ranks rows within a bucket.
-    assert "windowspecdefinition(g" in plan
-    ranks = [line for line in plan.splitlines() if "row_number()" in line and "windowspecdefinition" in line]
-    assert ranks and all("_b#" in line for line in ranks)
+def test_numbers_sort_as_their_keys_and_come_back(spark):
+    values = [-np.inf, -1.7e308, -3.5, -1.0, -5e-324, -0.0, 0.0, 5e-324, 2.3e-308, 0.1, 1.0, 1.0000000000000002, 7e22, np.inf]
+    df = spark.createDataFrame([(i, float(v)) for i, v in enumerate(values)] + [(90, None), (91, float("nan"))], "i int, v double")
+    keys = df.select("i", sort_key(number_bits(F.col("v"))).alias("k")).select("i", "k", number_of(F.col("k")).alias("v"))
+    got = keys.orderBy("i").collect()
+    assert [r.v for r in got] == [*values, None, None]
+    assert all((a.k < b.k) == (a.v < b.v) for a, b in zip(got[:-3], got[1:-2]))
+
+
+def test_quantile_rounds_exchange_counts_and_no_rows(spark):
+    rows = spark.range(200_000, numPartitions=4).select(F.lit("all").alias("g"), F.lit(7).cast("long").alias("k"))
+    counts = digit_counts(rows, "k", ["g"], 48, 64)
+    assert counts.collect() == [("all", 0, 0, 200_000, 7, 7)]
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    below = plan.split("== Initial Plan ==")[0].split("Exchange", 1)[1]
+    assert "partial_count" in below and plan.split("== Initial Plan ==")[0].count("Exchange") == 1
 
 
 def test_dense_ids_follow_binary_order_of_long_shared_prefixes(spark):
