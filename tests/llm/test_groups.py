@@ -4,8 +4,10 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from marquee.llm import chat, neighbours, rules, runs, simhash
 
@@ -27,6 +29,33 @@ def test_exact_groups_keep_the_largest_id(spark):
     assert runs.duplicate_groups(frame(spark, texts).where("false")).isEmpty()
 
 
+def test_one_round_merges_sorted_runs(spark):
+    pick = random.Random(3)
+    rows = [(bytes([pick.randrange(40)]), pick.randrange(2), i, 1) for i in range(900)]
+    entries = spark.createDataFrame(rows, "digest binary, size long, winner long, members long").repartition(8)
+    with_run = lambda df: df.select("*", F.spark_partition_id().alias("run"), F.xxhash64("digest").alias("h"))
+    before = with_run(runs.in_order(entries, "smallest")).collect()
+    after = with_run(runs.exchange(runs.in_order(entries, "smallest"), 1, 2, 8, "smallest")).collect()
+    assert [(r.digest, r.size) for r in after if r.run == after[0].run] == sorted({(r.digest, r.size) for r in after if r.run == after[0].run})
+    # Bits 1 and 2 of a run's number now come from the hash, bit 0 is still its own.
+    want = {}
+    for r in before:
+        want.setdefault((r.run & 1 | r.h & 6, r.digest, r.size), []).append((r.winner, r.members))
+    assert {(r.run, r.digest, r.size): (r.winner, r.members) for r in after} == {
+        k: (min(w for w, _ in v), sum(m for _, m in v)) for k, v in want.items()}
+    assert len(after) == len(want) < len(before)
+
+
+def test_merging_continues_over_batches():
+    schema = pa.schema([("digest", pa.binary()), ("size", pa.int64()), ("winner", pa.int64()), ("members", pa.int64())])
+    rows = [(b"a", 1, 5, 1), (b"a", 1, 4, 2), (b"a", 2, 9, 1), (b"b", 2, 8, 1), (b"b", 2, 3, 4), (b"b", 2, 1, 1)]
+    for step in (1, 2, 5, 6):
+        cuts = [pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows[i:i + step]), schema)], schema=schema)
+                for i in range(0, len(rows), step)]
+        got = pa.Table.from_batches(runs.merge_equal(iter([cuts[0].slice(0, 0), *cuts])), schema)
+        assert [tuple(r.values()) for r in got.to_pylist()] == [(b"a", 1, 5, 3), (b"a", 2, 9, 1), (b"b", 2, 8, 6)]
+
+
 def plain_fingerprint(text):
     words = (text or "").encode().lower().split()
     rows = [b" ".join(words[i:i + 3]) for i in range(max(len(words) - 2, 1))] if words else []
