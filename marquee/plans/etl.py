@@ -18,6 +18,7 @@ from marquee.functions.text import clean_token, collapse_doubled, null_if_token,
 from marquee.operators.keyed import (
     dense_ids, insert_new, keep_one_per_key, upsert, with_parent, without_parent,
 )
+from marquee.operators.spreading import frequent_keys, spread_join
 
 ANIME_DIM_COLUMNS = [
     "anime_id", "title", "score", "mal_rank", "popularity", "members", "synopsis",
@@ -224,10 +225,14 @@ def load_voice_actors(raw: DataFrame, character_links: DataFrame, persons: DataF
     """Credit every voice row to each title that lists its character.
 
     Credits are reduced to one per key and checked against persons before the
-    many-to-many join, so the join only fans out rows that are stored.
+    many-to-many join, so the join only fans out rows that are stored. Persons and
+    characters with a large share of the credits or links are spread over tasks.
     """
-    credits = with_parent(offered_voice_credits(raw), persons, "person_id")
+    credits = spread_join(offered_voice_credits(raw), persons.select("person_id"), "person_id",
+                          frequent_keys(raw, "person_id"), {}, "left_semi")
     titles_of = character_links.select("anime_id", "character_id")
-    fanned = credits.join(titles_of, "character_id").select("anime_id", "character_id", "person_id", "language")
+    fanned = spread_join(credits, titles_of, "character_id", frequent_keys(raw, "character_id"),
+                         frequent_keys(titles_of, "character_id"))
+    fanned = fanned.select("anime_id", "character_id", "person_id", "language")
     return insert_new(stored, fanned, ["anime_id", "character_id", "person_id", "language"], any_case=["language"])
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marquee.operators import keyed
 from marquee.operators.ordering import global_positions
 from marquee.operators.selection import digit_counts, exact_quantiles, number_bits, number_of, sort_key
+from marquee.operators.spreading import frequent_keys, spread_join
 
 
 def _skewed(n: int = 3000, seed: int = 7) -> list[tuple[str, float | None]]:
@@ -66,6 +67,30 @@ def test_quantile_rounds_exchange_counts_and_no_rows(spark):
     assert "partial_count" in below and plan.split("== Initial Plan ==")[0].count("Exchange") == 1
 
 
+def test_frequent_keys_are_spread_over_tasks(spark):
+    left = spark.range(30_000).select(F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("k"), F.col("id").alias("a"))
+    right = spark.range(300).select(F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("k"), F.col("id").alias("b"))
+    right = right.unionByName(spark.createDataFrame([(None, 1), (7, 3), (7, 3)], "k long, b long"))
+    heavy = frequent_keys(left, "k"), frequent_keys(right, "k")
+    assert heavy[0] == {7: 43} and heavy[1] == {7: 44} and frequent_keys(left.where("false"), "k") == {}
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        # Equal content in every row and column order, repeats included.
+        same = F.sum(F.xxhash64("k", "a", "b").cast("decimal(38, 0)"))
+        spread, plain = spread_join(left, right, "k", *heavy), left.join(right, "k")
+        assert spread.columns == plain.columns and spread.agg(F.count("*"), same).first() == plain.agg(F.count("*"), same).first()
+        largest = lambda df: max(r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()) / df.count()
+        assert largest(plain) > 0.9 and largest(spread) < 0.05
+        found = spread_join(left, right.where("k < 50").select("k").distinct(), "k", heavy[0], {}, "left_semi")
+        assert found.count() == left.join(right.where("k < 50"), "k", "left_semi").count() and largest(found) < 0.1
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_dense_ids_follow_binary_order_of_long_shared_prefixes(spark):
     names = [f"{'長い名前' * 5}{i:04d}" for i in range(300)] + ["a", "B", "é"]
     df = spark.createDataFrame([(n,) for n in names + names[:50]], "genre_name string").repartition(3)
