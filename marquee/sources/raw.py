@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.sources.records import PLACE_BITS, csv_records
+
 TITLES = "anime_raw"
 GENRES = "anime_genres_raw"
 ENTITIES = "entities_raw"
@@ -131,18 +133,27 @@ def missing_as_null(df: DataFrame, na_tokens: list[str] | None = None) -> list[C
 
 
 def csv_text(spark: SparkSession, path: str, *, multiline: bool = True, na_tokens: list[str] | None = None,
-             line_col: str | None = None) -> DataFrame:
+             line_col: str | None = None, split: bool = False) -> DataFrame:
     """A header CSV export as it is: every column as text, quoted fields with line breaks
-    and doubled quotes, missing-value tokens as NULL. ``line_col`` as in ``read_csv``."""
+    and doubled quotes, missing-value tokens as NULL. ``line_col`` and ``split`` as in ``read_csv``."""
     raw = (spark.read.option("header", True).option("multiLine", multiline)
            .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE")
            .csv(path))
     columns = missing_as_null(raw, na_tokens)
-    if line_col:
-        if not multiline:
-            raise ValueError("rows can only be numbered in files that are read whole")
-        names = sorted(unquote(f.rsplit("/", 1)[-1]) for f in raw.inputFiles())
+    if line_col and not (multiline or split):
+        raise ValueError("rows can only be numbered in files that are read whole or by records")
+    if line_col or split:
+        names = sorted((f.rsplit("/", 1)[-1] for f in raw.inputFiles()), key=unquote)
         file_no = F.array_position(F.lit(names), F.col("_metadata.file_name"))
+    if split:
+        records = csv_records(spark, path, file_no)
+        # The first record of each file is its header.
+        rows = records.where((F.col("position").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)) > 0) & (F.col("text") != ""))
+        fields = F.from_csv("text", ", ".join(f"_{i} string" for i in range(len(raw.columns))), {"quote": '"', "escape": '"'})
+        parsed = rows.select("position", fields.alias("_row")).select(
+            "position", *[F.col(f"_row._{i}").alias(c) for i, c in enumerate(raw.columns)])
+        return parsed.select(*columns, *([F.col("position").alias(line_col)] if line_col else []))
+    if line_col:
         # A file is read by one task, whose row numbers take the low 33 bits of this id.
         row_no = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
         columns.append((F.shiftleft(file_no, 33) + row_no).alias(line_col))
@@ -151,17 +162,19 @@ def csv_text(spark: SparkSession, path: str, *, multiline: bool = True, na_token
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, *, multiline: bool = True,
              na_tokens: list[str] | None = None, optional: set[str] = frozenset(),
-             line_col: str | None = None) -> DataFrame:
+             line_col: str | None = None, split: bool = False) -> DataFrame:
     """Read a header CSV export: quoted fields with embedded newlines and doubled
     quotes, missing-value tokens as NULL, then conform to ``schema``.
 
     Columns are read as text and typed with ``try_cast``; a value that does not
-    parse becomes NULL. ``multiline`` files cannot be split, so deliver a large
-    export as several files, or switch it off if there are no embedded newlines.
+    parse becomes NULL. Each file is read by one task, unless ``multiline`` is off, for
+    files without embedded newlines, or ``split`` is on: many tasks then find the records
+    of one large file by its quotes (see ``sources.records`` for what such files must keep to).
     ``line_col`` adds a number that grows along the rows of a file and from file to
-    file in order of their names; it needs whole files, so ``multiline`` must be on.
+    file in order of their names; it needs ``multiline`` or ``split``.
     """
-    return conform(csv_text(spark, path, multiline=multiline, na_tokens=na_tokens, line_col=line_col), schema, optional)
+    return conform(csv_text(spark, path, multiline=multiline, na_tokens=na_tokens, line_col=line_col, split=split),
+                   schema, optional)
 
 
 def csv_exports(spark: SparkSession, folder: str) -> list[str]:
