@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import io
 import os
+import random
 import zlib
 
 import numpy as np
@@ -79,6 +80,20 @@ def test_record_files_hold_all_documents_in_order(docs):
         start += len(ids)
 
 
+def test_single_records_are_read_through_the_offset_index(docs, tmp_path):
+    want = {i: [*ids, 1] for i, ids in enumerate(library_ids("word_bpe_49k.json"))}
+    found = {}
+    for row in records.write_records(docs, str(tmp_path), vocabulary_file("word_bpe_49k.json"), 1).collect():
+        # Last record first: each is found by its position alone.
+        for doc_id, position, size in reversed(records.read_index(str(tmp_path), row.file)):
+            with open(tmp_path / row.file, "rb") as source:
+                source.seek(position)
+                payload = records.read_frame(io.BytesIO(source.read(size)))
+            assert int.from_bytes(payload[:8], "little") == doc_id
+            found[doc_id] = np.frombuffer(payload, "<u2", offset=8).tolist()
+    assert found == want
+
+
 def test_damaged_frames_are_noticed():
     data = records.frame(b"payload")
     assert records.read_frame(io.BytesIO(data)) == b"payload"
@@ -163,6 +178,17 @@ def test_links_lists_and_adverts_do_not_cut_an_article(spark, sf_small, wrapper)
     assert extraction.main_text(page, scores).split() == " ".join(want).split()
 
 
+def test_the_best_stretch_is_that_of_trying_all():
+    pick, scores = random.Random(8), {"p": -0.5, "div": -3.0, "table": -7.25}
+    for _ in range(300):
+        page = "".join(pick.choice(["<p>", "<div>", "</div>", "<table>", "one ", "two words ", "three more words "]) for _ in range(12))
+        steps = [scores[name] if name else len(text.split()) for name, text, *_ in extraction.events(page)]
+        best = max(sum(steps[a:b]) for a in range(len(steps)) for b in range(a, len(steps) + 1))
+        texts = {" ".join(" ".join(e[1] for e in extraction.events(page)[a:b]).split())
+                 for a in range(len(steps)) for b in range(a, len(steps) + 1) if sum(steps[a:b]) == best}
+        assert " ".join(extraction.main_text(page, scores).split()) in texts
+
+
 def test_an_article_is_kept_around_long_furniture_and_comments():
     long = "buy this " * 300
     page = (f"<article><p>first part</p><aside>{long}</aside><section class='comments'><article class='comment'>{long}</article></section>"
