@@ -7,6 +7,11 @@ its threshold in at least one part (a threshold of -1 leaves a part out). Each
 fingerprint picks its own thresholds by dynamic programming on the number of
 fingerprints its probes would meet, so it avoids values that many share.
 
+Four parts of 16 bits need few probes, but each value is shared by more fingerprints
+the more there are, so work would grow with the square of the documents. Beyond
+``MANY`` fingerprints two parts of 32 bits are used: more probes that meet hardly
+anything. Both find the same links.
+
 Fingerprints that meet under a value are compared bit by bit. Of a group of
 close fingerprints only a spanning forest of links is passed on, not every pair.
 """
@@ -15,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +33,11 @@ from marquee.llm.components import connected
 from marquee.llm.tables import address, stored, with_address, without_rows
 
 BITS = 64
-PARTS = 4
-WIDTH = BITS // PARTS
 SEED = 42
+# Distinct fingerprints from which on probing wider parts costs less than comparing.
+MANY = 1 << 28
+# Fingerprints are counted by the values of their parts; wider values are folded to this many bits.
+CELL_BITS = 20
 # Fingerprints under one value that a task compares at once; larger groups are
 # split into blocks, and each pair of blocks is compared on its own.
 BLOCK = 20_000
@@ -38,6 +46,8 @@ SMALL_GROUP = 12
 # Bit counts are summed in four 16-bit lanes of a word, so at most this many at a time.
 LANE = 0x0001000100010001
 LANE_ROWS = 65_535
+# An odd number with well-spread bits, for hashing by multiplication.
+MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def shingle_hashes(text: bytes | None, shingle: int = 3) -> np.ndarray:
@@ -94,8 +104,8 @@ def fingerprints(docs: DataFrame, shingle: int = 3, addresses: bool = False) ->
     return docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text", *also).mapInArrow(run, schema)
 
 
-def bit_groups(joint: np.ndarray, total: int) -> list[list[int]]:
-    """Bits grouped into ``PARTS`` parts of equal width: each part starts with the
+def bit_groups(joint: np.ndarray, total: int, count: int) -> list[list[int]]:
+    """Bits grouped into ``count`` parts of equal width: each part starts with the
     bit most correlated with those left and takes the ones closest to it."""
     share = joint / max(total, 1)
     single = np.diag(share)
@@ -105,7 +115,7 @@ def bit_groups(joint: np.ndarray, total: int) -> list[list[int]]:
     left, parts = list(range(BITS)), []
     while left:
         seed = left[int(np.argmax(tied[np.ix_(left, left)].sum(1)))]
-        near = sorted(left, key=lambda b: (b != seed, -tied[seed, b], b))[:WIDTH]
+        near = sorted(left, key=lambda b: (b != seed, -tied[seed, b], b))[:BITS // count]
         parts.append(sorted(near))
         left = [b for b in left if b not in near]
     return parts
@@ -117,30 +127,36 @@ def part_values(fps: np.ndarray, parts: list[list[int]]) -> np.ndarray:
     return np.array([sum((((fps >> np.uint64(b)) & one) << np.uint64(k)) for k, b in enumerate(part)) for part in parts], np.int64)
 
 
-def met(counts: np.ndarray, furthest: int) -> np.ndarray:
-    """Row t: per value, how many fingerprints lie within t bits of it."""
+def cell(values: np.ndarray | int) -> np.ndarray | int:
+    """Where a part's value is counted. Flipping a bit of a value always flips the same bit of its cell."""
+    return values & ((1 << CELL_BITS) - 1) ^ values >> CELL_BITS
+
+
+def met(counts: np.ndarray, furthest: int, width: int) -> np.ndarray:
+    """Row t: per cell, about how many fingerprints lie within t bits of its values,
+    which are ``width`` bits wide; exact if these fit a cell."""
     exact = np.zeros((furthest + 1, len(counts)))
     exact[0] = counts
-    values = np.arange(len(counts))
-    for bit in range(WIDTH):
-        flipped = exact[:, values ^ (1 << bit)]
+    cells = np.arange(len(counts))
+    for bit in range(width):
+        flipped = exact[:, cells ^ cell(1 << bit)]
         exact[1:] = exact[1:] + flipped[:-1]
     return np.cumsum(exact, axis=0)
 
 
-def allocate(values: np.ndarray, cost: np.ndarray, max_distance: int) -> np.ndarray:
+def allocate(cells: np.ndarray, cost: np.ndarray, max_distance: int) -> np.ndarray:
     """Thresholds per part and fingerprint that add up to ``max_distance -
-    PARTS + 1`` at the least total ``cost[part, threshold, value]``."""
-    n = values.shape[1]
+    parts + 1`` at the least total ``cost[part, threshold, cell]``."""
+    parts, n = cells.shape
     # State: thresholds so far plus one each, so that leaving a part out adds nothing.
     goal = max_distance + 1
     best = np.full((goal + 1, n), np.inf)
     best[0] = 0
     picks = []
-    for part in range(PARTS):
+    for part in range(parts):
         new, pick = np.full_like(best, np.inf), np.zeros(best.shape, np.int8)
         for use in range(goal + 1):
-            price = cost[part, use - 1][values[part]] if use else 0
+            price = cost[part, use - 1][cells[part]] if use else 0
             for state in range(use, goal + 1):
                 total = best[state - use] + price
                 better = total < new[state]
@@ -148,8 +164,8 @@ def allocate(values: np.ndarray, cost: np.ndarray, max_distance: int) -> np.ndar
                 pick[state] = np.where(better, use, pick[state])
         best = new
         picks.append(pick)
-    state, chosen = np.full(n, goal), np.zeros((PARTS, n), np.int64)
-    for part in reversed(range(PARTS)):
+    state, chosen = np.full(n, goal), np.zeros((parts, n), np.int64)
+    for part in reversed(range(parts)):
         use = picks[part][state, np.arange(n)].astype(np.int64)
         chosen[part] = use - 1
         state = state - use
@@ -207,44 +223,51 @@ def close_links(unique: DataFrame, max_distance: int = 3) -> DataFrame:
 
     sums = {r["k"]: r["n"] for r in unique.select("fp").mapInArrow(together, "k long, n long").groupBy("k").agg(F.sum("n").alias("n")).collect()}
     joint = np.array([sums.get(k, 0) for k in range(BITS * BITS)]).reshape(BITS, BITS)
-    parts = bit_groups(joint, sums.get(BITS * BITS, 0))
+    total = sums.get(BITS * BITS, 0)
+    parts = bit_groups(joint, total, 4 if total < MANY else 2)
+    width = len(parts[0])
+    cell_bits = min(width, CELL_BITS)
 
     def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = part_values(np.asarray(batch.column(0)).view(np.uint64), parts)
             for part, row in enumerate(found):
-                yield pa.RecordBatch.from_arrays([pa.array(row + (part << WIDTH))], ["key"])
+                yield pa.RecordBatch.from_arrays([pa.array(cell(row) + (part << cell_bits))], ["key"])
 
-    # At most PARTS * 2^WIDTH rows, whatever the number of documents.
+    # At most one row per part and cell, whatever the number of documents.
     counted = unique.select("fp").mapInArrow(values, "key long").groupBy("key").count().toPandas()
-    counts = np.zeros(PARTS << WIDTH, np.int64)
+    counts = np.zeros(len(parts) << cell_bits, np.int64)
     counts[counted["key"].to_numpy(np.int64)] = counted["count"].to_numpy(np.int64)
-    probes = np.cumsum([1, *[len(list(combinations(range(WIDTH), t))) for t in range(1, max_distance + 1)]])
-    cost = np.array([met(c, max_distance) for c in counts.reshape(PARTS, -1)]) + probes[None, :, None]
+    counts = counts.reshape(len(parts), -1)
+    probes = np.cumsum([comb(width, t) for t in range(max_distance + 1)])
+    cost = np.array([met(c, max_distance, width) for c in counts]) + probes[None, :, None]
     shared = unique.sparkSession.sparkContext.broadcast((counts, cost.astype(np.float32)))
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, cost = shared.value
-        flips = [np.array([sum(1 << b for b in bits) for bits in combinations(range(WIDTH), t)], np.int64) for t in range(max_distance + 1)]
+        flips = [np.array([sum(1 << b for b in bits) for bits in combinations(range(width), t)], np.int64) for t in range(max_distance + 1)]
         for batch in batches:
             fps, ids = (np.asarray(c) for c in batch.columns)
             found = part_values(fps.view(np.uint64), parts)
-            chosen = allocate(found, cost, max_distance)
-            keys, at = [], []
-            for part in range(PARTS):
+            chosen = allocate(cell(found), cost, max_distance)
+            keys, at, sizes = [], [], []
+            for part in range(len(parts)):
                 # Every fingerprint is listed under its own value and sent to the others it probes.
                 for t in range(max_distance + 1):
                     who = np.arange(len(fps)) if t == 0 else np.flatnonzero(chosen[part] >= t)
-                    keys.append(((found[part][who][:, None] ^ flips[t][None, :]) + (part << WIDTH)).ravel())
-                    at.append(np.repeat(who, len(flips[t])))
+                    probed = (found[part][who][:, None] ^ flips[t][None, :]).ravel()
+                    size = counts[part][cell(probed)]
+                    keys.append(probed[size > 0] + (part << width))
+                    at.append(np.repeat(who, len(flips[t]))[size > 0])
+                    sizes.append(size[size > 0])
             keys, at = np.concatenate(keys), np.concatenate(at)
-            keys, at = keys[counts[keys] > 0], at[counts[keys] > 0]
-            blocks = -(-counts[keys] // BLOCK)
-            own = (fps[at].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)).astype(np.int64) % blocks
+            blocks = -(-np.concatenate(sizes) // BLOCK)
+            own = (fps[at].view(np.uint64) * MIX >> np.uint64(40)).astype(np.int64) % blocks
             rows = np.repeat(np.arange(len(keys)), blocks)
             other = np.arange(len(rows)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
             low, high = np.minimum(own[rows], other), np.maximum(own[rows], other)
-            group = keys[rows] << 40 | low << 20 | high
+            # Should two groups ever get the same number, they are only compared with each other as well.
+            group = ((keys[rows].astype(np.uint64) * MIX + low.astype(np.uint64)) * MIX + high.astype(np.uint64)).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(group), pa.array(fps[at[rows]]), pa.array(ids[at[rows]])], ["g", "fp", "doc_id"])
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -102,9 +102,11 @@ def test_long_texts_are_counted_in_stretches():
     assert simhash.majority([hashes[:0], hashes, hashes[:1]]).tolist() == [0, want, int(hashes[0])]
 
 
+@pytest.mark.parametrize("many", [1 << 28, 1])
 @pytest.mark.parametrize("block", [20_000, 7])
-def test_dense_groups_split_into_blocks_lose_no_link(spark, monkeypatch, block):
+def test_dense_groups_split_into_blocks_lose_no_link(spark, monkeypatch, block, many):
     monkeypatch.setattr(simhash, "BLOCK", block)
+    monkeypatch.setattr(simhash, "MANY", many)
     prints = sorted({sum(1 << b for b in random.Random(i).sample(range(64), 3)) for i in range(60)})
     rows = spark.createDataFrame([(p, i) for i, p in enumerate(prints)], "fp long, doc_id long") if max(prints) < 1 << 63 else \
         spark.createDataFrame([(p - (1 << 64) if p >> 63 else p, i) for i, p in enumerate(prints)], "fp long, doc_id long")
@@ -121,6 +123,27 @@ def test_dense_groups_split_into_blocks_lose_no_link(spark, monkeypatch, block):
     assert near and groups(links) == groups(near)
 
 
+@pytest.mark.parametrize("many", [1 << 28, 1])
+def test_narrow_and_wide_parts_find_all_close_fingerprints(spark, monkeypatch, many):
+    monkeypatch.setattr(simhash, "MANY", many)
+    pick = random.Random(8)
+    prints = [pick.getrandbits(64) for _ in range(400)]
+    for differing in range(1, 6):
+        prints += [p ^ sum(1 << b for b in pick.sample(range(64), differing)) for p in prints[:60]]
+    prints = sorted(set(prints))
+    rows = spark.createDataFrame([(p - (p >> 63 << 64), i) for i, p in enumerate(prints)], "fp long, doc_id long")
+    got = {frozenset(r) for r in simhash.close_links(rows, 3).collect()}
+    near = {frozenset((a, b)) for a in range(len(prints)) for b in range(a) if (prints[a] ^ prints[b]).bit_count() <= 3}
+    assert len(near) > 180 and got == near
+
+
+def test_cells_follow_single_bits():
+    values = np.random.default_rng(1).integers(0, 1 << 32, 100)
+    for bit in range(32):
+        assert (simhash.cell(values ^ (1 << bit)) == simhash.cell(values) ^ simhash.cell(1 << bit)).all()
+    assert (simhash.cell(values % 65_536) == values % 65_536).all() and simhash.cell(values).max() < 1 << 20
+
+
 def test_rules_separate_held_out_texts(spark):
     pick = random.Random(3)
     good = [" ".join(pick.choices("the river runs past old houses and trees.".split(), k=60)) for _ in range(60)]
