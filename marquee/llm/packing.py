@@ -26,6 +26,8 @@ from marquee.llm.tokens import library_encoder
 OPEN_WINDOWS = 32
 # A gap smaller than this is padded rather than filled with a scrap of a document.
 SMALLEST_CUT = 4
+# Texts of a batch that are unpacked at once.
+TEXTS_HELD = 512
 # Partitions whose last windows are merged by one task.
 MERGED_TOGETHER = 1024
 
@@ -114,8 +116,10 @@ def pack(docs: DataFrame, path: str, size: int = 1024, end_id: int = 0,
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], PIECE)
 
         for batch in batches:
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
-                packer.add(doc_id, np.append(ids, np.uint32(end_id)))
+            for at in range(0, batch.num_rows, TEXTS_HELD):
+                some = batch.slice(at, TEXTS_HELD)
+                for doc_id, ids in zip(some.column(0).to_pylist(), encoder.encode(some.column(1).to_pylist())):
+                    packer.add(doc_id, np.append(ids, np.uint32(end_id)))
             yield flush()
         packer.finish()
         yield flush()

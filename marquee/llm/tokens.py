@@ -26,8 +26,9 @@ _RUN_AND_WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 SIGNS = "!\"#$%&()*+,-./:;=?@[\\]^_`{}~"
 LAST_LATIN = "\xff"
 
-# Chunks remembered per worker before the memory is emptied: about 200 MB.
-MAX_REMEMBERED = 1_000_000
+# Chunks remembered per worker before a new memory is begun; it takes over what is still
+# in use from the last one. The two hold about 90 MB.
+MAX_REMEMBERED = 300_000
 # Texts whose unseen chunks are encoded in one call.
 TOGETHER = 64
 
@@ -64,17 +65,19 @@ class ChunkEncoder:
     def __init__(self, encode_new: Callable[[list[str]], Sequence[Sequence[int]]]):
         self.encode_new = encode_new
         self.known: dict[str, bytes] = {}
+        self.last: dict[str, bytes] = {}
 
     def encode(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
         """Ids of each whole text as unsigned 32-bit integers (null: none)."""
-        known = self.known
         for at in range(0, len(texts), TOGETHER):
             cut = [chunks(text) if text else [] for text in texts[at:at + TOGETHER]]
+            if len(self.known) > MAX_REMEMBERED:
+                self.last, self.known = self.known, {}
+            known, last = self.known, self.last
             new = set().union(*cut).difference(known)
-            if new:
-                if len(known) > MAX_REMEMBERED:
-                    known.clear()
-                    new = set().union(*cut)
+            again = last.keys() & new
+            known.update((chunk, last[chunk]) for chunk in again)
+            if new := new - again:
                 self._learn(new)
             for parts in cut:
                 yield np.frombuffer(b"".join(map(known.__getitem__, parts)), "<u4")

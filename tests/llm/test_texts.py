@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marquee.llm import bpe, extraction, packing, records, warc
+from marquee.llm import bpe, extraction, packing, records, warc, tokens
 from marquee.llm.tables import read_table
 from marquee.llm.tokens import library_encoder, vocabulary_file
 
@@ -50,6 +50,16 @@ def test_remembered_chunks_match_the_library():
         assert [a.tolist() for a in library_encoder(vocabulary_file(name)).encode(ODD)] == library_ids(name)
 
 
+def test_a_new_memory_takes_over_chunks_in_use(monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_REMEMBERED", 3)
+    asked = []
+    encoder = tokens.ChunkEncoder(lambda new: asked.extend(new) or [[ord(c[-1])] for c in new])
+    texts = ["a b c d", "a b e", "a f g h", "a b"]
+    got = [ids.tolist() for text in texts for ids in encoder.encode([text])]
+    assert got == [[ord(word) for word in text.split()] for text in texts]
+    assert asked.count("a") == 1 and len(encoder.known) <= 7 and len(encoder.last) <= 7
+
+
 def test_packed_pieces_cover_every_id_once(docs):
     rows = packing.pack(docs, vocabulary_file("byte_bpe_50k.json"), size=64, open_windows=3).collect()
     for doc_id, ids in enumerate(library_ids("byte_bpe_50k.json")):
