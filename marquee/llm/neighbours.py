@@ -114,14 +114,17 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     task that holds it and returns its ``k`` best per query. A block in which a
     query finds fewer than ``k`` codes within the radius is ranked whole for that
     query, so nobody gets too few. Rows whose vectors are null, zero or not finite
-    take no part; vectors must all have the same length. Repeated rows count
-    once."""
-    rows = stored(usable(vectors).dropDuplicates(["vec_id"]), "vectors")
-    asked = stored(usable(queries).dropDuplicates(["vec_id"]), "queries")
+    take no part, nor do vectors of another length than most have. An id that repeats
+    counts once, with the smallest of its vectors."""
+    once = lambda df: df.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    rows, asked = stored(once(usable(vectors)), "vectors"), stored(once(usable(queries)), "queries")
     empty = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toPandas()["embedding"]
-    if not len(sample):
+    length = F.size("embedding")
+    usual = rows.groupBy(length.alias("length")).count().orderBy(F.desc("count"), "length").first()
+    if usual is None:
         return empty
+    rows, asked = rows.where(length == usual["length"]), asked.where(length == usual["length"])
+    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toPandas()["embedding"]
     model = learn(np.array(sample.tolist(), np.float64), k)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

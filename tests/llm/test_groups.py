@@ -1,6 +1,7 @@
 """Duplicates, classifier, vector search and reply trees. All rows are made up for the tests."""
 
 import hashlib
+import math
 import random
 
 import numpy as np
@@ -158,6 +159,20 @@ def test_rules_separate_held_out_texts(spark):
     assert rules.score(docs, rules.fit(docs, labels.where("false"))).where("predicted = 1").count() == 122
 
 
+def test_scores_are_those_of_rules_applied_by_hand(spark):
+    texts = ["a b c", "a b c d e f", "$$$$ a", "$$ a b c d e", None, ""]
+    few, signs = (rules.STATISTICS.index("words"), True, math.log1p(3)), (rules.STATISTICS.index("symbols"), False, 0.1)
+    weights = {(few,): 2.0, (signs,): -3.0, (few, signs): 0.5}
+    model = rules.RuleModel(-1.0, tuple((rules.Rule(bounds), w) for bounds, w in weights.items()))
+    got = {r.doc_id: r for r in rules.score(frame(spark, texts), model).collect()}
+    kept = {r.doc_id for r in rules.accepted(frame(spark, texts), model).collect()}
+    for i, text in enumerate(texts):
+        text = text or ""
+        holds = {few: len(text.split(" ")) <= 3, signs: text.count("$") > 0.1 * len(text)}
+        want = 1 / (1 + math.exp(1 - sum(w for bounds, w in weights.items() if all(holds[b] for b in bounds))))
+        assert abs(got[i].score - want) < 1e-12 and got[i].predicted == (want >= 0.5) == (i in kept)
+
+
 def test_codes_are_looked_up_by_substring():
     codes = np.random.default_rng(7).integers(0, 256, (500, 8), np.uint8)
     for part, places in zip(codes.T, neighbours.substring_index(codes), strict=True):
@@ -180,6 +195,9 @@ def test_search_finds_nearly_all_neighbours(spark):
         assert [r.rank for r in own] == list(range(1, 11)) and all(abs(r.score - scores[r.vec_id]) < 1e-9 for r in own)
         hits += len({r.vec_id for r in own} & set(true))
     assert hits / 300 >= 0.9
+    # A vector of another length is left out; of a repeated id the smallest vector counts.
+    odd = spark.createDataFrame([(1, [1.0, 0.0]), (2, [3.0, 1.0]), (2, [2.0, 9.0]), (3, [1.0, 1.0, 1.0])], table.schema)
+    assert [tuple(r) for r in neighbours.search(odd, odd, 5).orderBy("query_id").collect()] == [(1, 1, 2, 2.0), (2, 1, 1, 2.0)]
     few = neighbours.search(table.where("vec_id < 5"), table.where("vec_id = 0"), 10)
     assert few.count() == 4 and neighbours.search(table.where("false"), table, 3).isEmpty()
 
