@@ -25,15 +25,19 @@ SEED = 7
 STATISTICS = ("words", "word_length", "distinct_words", "upper", "symbols", "digits", "distinct_lines", "stops")
 
 
-def statistics(text: Column) -> list[Column]:
-    """The statistics of one text, in the order of ``STATISTICS``: word count
-    (logarithm), mean word length, share of distinct words, of upper-case letters,
-    of symbols, of digits, of distinct lines, and sentence ends per word."""
+def parts(text: Column) -> list[Column]:
+    """The text (null: empty), its words and its lines."""
     whole = F.coalesce(text, F.lit(""))
-    words = F.split(whole, "[ \n]")
-    lines = F.split(whole, "\n")
+    # A single sign to split at spares the engine a regular expression.
+    return [whole, F.split(F.translate(whole, "\n", " "), " "), F.split(whole, "\n")]
+
+
+def statistics(whole: Column, words: Column, lines: Column) -> Column:
+    """The statistics of the ``parts`` of one text, in the order of ``STATISTICS``:
+    word count (logarithm), mean word length, share of distinct words, of upper-case
+    letters, of symbols, of digits, of distinct lines, and sentence ends per word."""
     share = lambda part, all_: part / F.greatest(all_, F.lit(1))
-    return [
+    return F.array(
         F.log1p(F.size(words).cast("double")),
         share(F.length(whole), F.size(words)),
         share(F.size(F.array_distinct(words)), F.size(words)),
@@ -42,7 +46,7 @@ def statistics(text: Column) -> list[Column]:
         share(F.regexp_count(whole, F.lit(r"[0-9]")), F.length(whole)),
         share(F.size(F.array_distinct(lines)), F.size(lines)),
         share(F.regexp_count(whole, F.lit(r"[.?!](?=\s|$)")), F.size(words)),
-    ]
+    )
 
 
 @dataclass(frozen=True)
@@ -98,7 +102,7 @@ def fit(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> RuleM
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
     # At most `limit` ids and labels are sent to every task.
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    held = rows.select("doc_id", "label", F.array(*statistics(F.col("text"))).alias("stats")).orderBy("doc_id", "stats").toPandas()
+    held = rows.select("doc_id", "label", statistics(*parts(F.col("text"))).alias("stats")).orderBy("doc_id", "stats").toPandas()
     if held["label"].nunique() < 2:
         share = float(held["label"].mean()) if len(held) else 1.0
         return RuleModel(20.0 if share >= 0.5 else -20.0, ())
@@ -120,7 +124,7 @@ def fit(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_ROWS) -> RuleM
 def score(docs: DataFrame, model: RuleModel, *keep: str) -> DataFrame:
     """``doc_id``, the columns ``keep``, ``score`` from 0 to 1 and ``predicted``
     for every document with an id; null and empty texts are scored as empty."""
-    stats = docs.where(F.col("doc_id").isNotNull()).select("doc_id", *keep, F.array(*statistics(F.col("text"))).alias("_stats"))
+    stats = docs.where(F.col("doc_id").isNotNull()).select("doc_id", *keep, statistics(*parts(F.col("text"))).alias("_stats"))
     scored = stats.select("doc_id", *keep, model.score(F.col("_stats")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -133,6 +137,8 @@ def in_third(doc_id: Column) -> Column:
 def accepted(docs: DataFrame, model: RuleModel) -> DataFrame:
     """``docs`` with all their columns, without those predicted to be of label 0.
     Null and empty texts are scored as empty; rows without an id are scored too."""
-    # As a lambda's argument the statistics are computed once, not for every bound of every rule.
-    stats = F.array(F.array(*statistics(F.col("text"))))
-    return docs.where(F.transform(stats, model.score)[0] >= 0.5)
+    # As arguments of a lambda, words and statistics are computed once, not for every use.
+    once = lambda value, use: F.transform(F.array(value), use)[0]
+    named = F.struct(*[c.alias(n) for c, n in zip(parts(F.col("text")), ("whole", "words", "lines"))])
+    stats = lambda text: once(statistics(text["whole"], text["words"], text["lines"]), model.score)
+    return docs.where(once(named, stats) >= 0.5)

@@ -41,8 +41,10 @@ CELL_BITS = 20
 # Fingerprints under one value that a task compares at once; larger groups are
 # split into blocks, and each pair of blocks is compared on its own.
 BLOCK = 20_000
-# Neighbours in a group's order that are compared without a search.
-SMALL_GROUP = 12
+# Groups up to this size are compared pair by pair, all groups at once.
+SMALL_GROUP = 128
+# Groups up to this size pass on every link.
+ALL_LINKS = 12
 # Bit counts are summed in four 16-bit lanes of a word, so at most this many at a time.
 LANE = 0x0001000100010001
 LANE_ROWS = 65_535
@@ -196,14 +198,20 @@ def group_links(group: np.ndarray, fps: np.ndarray, max_distance: int) -> tuple[
     a, b = [], []
     edges = np.flatnonzero(np.diff(group)) + 1
     starts, ends = np.append(0, edges), np.append(edges, len(group))
-    size = np.repeat(ends - starts, ends - starts)
-    for step in range(1, SMALL_GROUP):
+    sizes = ends - starts
+    size = np.repeat(sizes, sizes)
+    for step in range(1, min(SMALL_GROUP, int(sizes.max()))):
         near = (group[step:] == group[:-step]) & (size[step:] <= SMALL_GROUP)
         near[near] = np.bitwise_count(fps[step:][near] ^ fps[:-step][near]) <= max_distance
         at = np.flatnonzero(near)
         a.append(at)
         b.append(at + step)
-    for k in np.flatnonzero(ends - starts > SMALL_GROUP):
+    a, b = [np.concatenate([np.empty(0, np.int64), *x]) for x in (a, b)]
+    # Of a larger group with more links than members, links that connect it are enough.
+    owner = np.searchsorted(starts, a, "right") - 1
+    dense = (sizes > ALL_LINKS) & (np.bincount(owner, minlength=len(starts)) > sizes)
+    a, b = [a[~dense[owner]]], [b[~dense[owner]]]
+    for k in np.flatnonzero(dense | (sizes > SMALL_GROUP)):
         x, y = forest(fps[starts[k]:ends[k]], max_distance)
         a.append(np.array(x, np.int64) + starts[k])
         b.append(np.array(y, np.int64) + starts[k])

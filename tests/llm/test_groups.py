@@ -145,6 +145,16 @@ def test_cells_follow_single_bits():
     assert (simhash.cell(values % 65_536) == values % 65_536).all() and simhash.cell(values).max() < 1 << 20
 
 
+def test_groups_of_any_density_are_connected_with_few_links():
+    rng = np.random.default_rng(3)
+    close = np.uint64(1) << rng.integers(0, 64, 60).astype(np.uint64)    # two bits apart at most
+    fps = np.concatenate([close, rng.integers(0, 2**63, 300).astype(np.uint64), close[:1] ^ np.uint64(7 << 40)])
+    group = np.repeat([1, 2, 3], [60, 100, 201])
+    a, b = simhash.group_links(group, fps, 3)
+    assert (np.bitwise_count(fps[a] ^ fps[b]) <= 3).all() and (group[a] == group[b]).all()
+    assert len(a) == len(np.unique(close)) - 1 + (60 - len(np.unique(close))) and set(a) | set(b) == set(range(60))
+
+
 def test_rules_separate_held_out_texts(spark):
     pick = random.Random(3)
     good = [" ".join(pick.choices("the river runs past old houses and trees.".split(), k=60)) for _ in range(60)]
@@ -159,6 +169,12 @@ def test_rules_separate_held_out_texts(spark):
     assert rules.score(docs, rules.fit(docs, labels.where("false"))).where("predicted = 1").count() == 122
 
 
+def test_filter_cuts_each_text_into_words_once(spark):
+    model = rules.RuleModel(0.0, ((rules.Rule(((0, True, 1.0), (2, False, 0.5))), 1.0),))
+    plan = rules.accepted(frame(spark, ["a b"]), model)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 2    # into words, into lines
+
+
 def test_scores_are_those_of_rules_applied_by_hand(spark):
     texts = ["a b c", "a b c d e f", "$$$$ a", "$$ a b c d e", None, ""]
     few, signs = (rules.STATISTICS.index("words"), True, math.log1p(3)), (rules.STATISTICS.index("symbols"), False, 0.1)
