@@ -273,6 +273,12 @@ def test_depth_sweep_chooses_one_depth(spark, sf_medium):
     assert 200 <= rows[0].nodes <= rows[1].nodes and rows[0].nodes <= 200 * 7
 
 
+def test_depth_sweep_scores_the_forest_of_forest_fit(spark, sf_medium, data):
+    row = modelling.forest_depth_sweep(spark, sf_medium, depths=(4, 30)).collect()[1]
+    pred = modelling.forest_fit(spark, sf_medium).toPandas().set_index("anime_id").prediction
+    assert row.test_r2 == pytest.approx(_r2_rmse(data["y_te"], pred.loc[data["test"].anime_id].to_numpy())[0], abs=1e-9)
+
+
 def test_collinear_pairs_are_those_of_pandas(spark, sf_medium):
     corr = exploring.feature_correlations(spark, sf_medium).toPandas()
     wide = corr.pivot(index="a", columns="b", values="r").abs()
