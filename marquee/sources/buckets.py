@@ -39,9 +39,17 @@ def folded(keys: Sequence[str], any_case: Sequence[str] = ()) -> list[Column]:
     return [F.lower(k) if k in any_case else F.col(k) for k in keys]
 
 
+def fingerprint(schema: T.StructType) -> Column:
+    """What tells two rows of one key apart, without moving their texts: a hash of all plain
+    columns and of which of them are missing, and nested columns as they are."""
+    nested = [f.name for f in schema if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))]
+    plain = [f.name for f in schema if f.name not in nested]
+    return F.struct(F.xxhash64(*[F.col(c).isNull() for c in plain], *plain).alias("_hash"), *nested)
+
+
 class BucketStore:
-    """The committed tables below ``root``. New tables get ``buckets`` buckets; choose
-    as many as keep one bucket of the largest table within a task."""
+    """The committed tables below ``root``. New tables get ``buckets`` buckets; with more
+    of them, small changes write less of a table."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
         self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
@@ -133,10 +141,11 @@ class Change:
         return sum(f["rows"] for f in self.state[name]["files"])
 
     def _write(self, name: str, df: DataFrame, keys: Sequence[str], any_case: Sequence[str], buckets: int) -> list[dict]:
-        """Write rows by bucket into a new folder; lists it once for every bucket."""
+        """Write rows by bucket into a new folder; lists it once for every bucket. Each task
+        writes its own rows of every bucket, so a bucket never has to fit a task."""
         folder = f"tables/{name}/{uuid.uuid4().hex}"
         keyed = nan_as_null(df).withColumn("_key", F.xxhash64(*folded(keys, any_case)))
-        (keyed.withColumn("_bucket", F.pmod("_key", F.lit(buckets)).cast("int")).repartition("_bucket")
+        (keyed.withColumn("_bucket", F.pmod("_key", F.lit(buckets)).cast("int"))
          .write.partitionBy("_bucket").option("parquet.bloom.filter.enabled#_key", "true")
          .option("parquet.bloom.filter.adaptive.enabled", "true").parquet(f"{self.store.root}/{folder}"))
         self.store._written.append(folder)
@@ -164,21 +173,23 @@ class Change:
                  any_case: Sequence[str], deletes: bool) -> set[int]:
         """Count the offered keys that are new or have other values, and with ``deletes``
         the stored ones not offered; returns the buckets that differ."""
-        values = F.struct(*[f["name"] for f in table["schema"]["fields"]])
-        side = lambda rows, label: rows.select("_key", *[k.alias(f"_{i}") for i, k in enumerate(folded(keys, any_case))], values.alias(label))
+        same, bucket = [f"_{i}" for i in range(len(keys))], F.pmod("_key", F.lit(table["buckets"])).cast("int")
+        values = fingerprint(T.StructType.fromJson(table["schema"]))
+        side = lambda rows, label: rows.select(bucket.alias("bucket"), *[k.alias(c) for c, k in zip(same, folded(keys, any_case))], values.alias(label))
         new, old = side(self.store.rows(offered, hidden=True), "_new"), side(self.store.rows(table, touched, hidden=True), "_old")
-        both = new.join(old, ["_key", *[f"_{i}" for i in range(len(keys))]], "full" if deletes else "left")
+        both = new.join(old, ["bucket", *same], "full" if deletes else "left")
         is_new, is_gone = F.col("_old").isNull(), F.col("_new").isNull()
         counts = (both.where(~F.col("_new").eqNullSafe(F.col("_old")))
-                  .groupBy(F.pmod("_key", F.lit(table["buckets"])).cast("int").alias("bucket"))
+                  .groupBy("bucket")
                   .agg(F.count_if(is_new).alias("added"), F.count_if(~is_new & ~is_gone).alias("changed"), F.count_if(is_gone).alias("removed"))).collect()
         self._tally(name, *[sum(r[c] for r in counts) for c in ("added", "changed", "removed")])
         return {r["bucket"] for r in counts}
 
     def upsert(self, name: str, source: DataFrame, keys: Sequence[str]) -> int:
         """Rows of ``source``, one per key, replace stored ones of the same key; others
-        stay. Only buckets in which a row is new or different are written. Returns the
-        number of offered rows."""
+        stay. Only buckets in which a row is new or different are written. Where most rows
+        are offered, these stay as written and the others are put beside them. Returns
+        the number of offered rows."""
         table, offered, touched = self._offer(name, source, keys, ())
         rows = sum(f["rows"] for f in offered["files"])
         if not table["files"]:
@@ -189,7 +200,10 @@ class Change:
         if differ:
             fresh = self.store.rows(offered, differ)
             kept = self.store.rows(table, differ).join(fresh.select(*keys), list(keys), "left_anti")
-            written = self._write(name, kept.unionByName(fresh), keys, (), table["buckets"])
+            most = 2 * rows > sum(f["rows"] for f in table["files"])
+            written = self._write(name, kept if most else kept.unionByName(fresh), keys, (), table["buckets"])
+            if most:
+                written += [f for f in offered["files"] if f["bucket"] in differ]
             table["files"] = [f for f in table["files"] if f["bucket"] not in differ] + written
         return rows
 
@@ -201,9 +215,8 @@ class Change:
         written, fresh = offered["files"], self.store.rows(offered)
         if table["files"]:
             known = self.possible(table, offered, touched)
-            same = ["_key", *[f"_{i}" for i in range(len(keys))]]
-            mark = lambda rows, *also: rows.select("_key", *[k.alias(f"_{i}") for i, k in enumerate(folded(keys, any_case))], *also)
-            fresh = mark(self.store.rows(offered, hidden=True), F.struct(*fresh.columns).alias("_row")).join(mark(known), same, "left_anti").select("_row.*")
+            known = known.select(*[k.alias(f"_{i}") for i, k in enumerate(folded(keys, any_case))])
+            fresh = fresh.join(known, [k == F.col(f"_{i}") for i, k in enumerate(folded(keys, any_case))], "left_anti")
             full = {b for b in touched if sum(f["bucket"] == b for f in table["files"]) >= MOST_FOLDERS}
             written = self._write(name, fresh, keys, any_case, table["buckets"])
             full &= {f["bucket"] for f in written}

@@ -50,6 +50,22 @@ def test_upsert_writes_only_the_buckets_it_changes(spark, store):
     assert folders(store) == same
 
 
+def test_a_bucket_is_written_by_many_tasks_and_large_upserts_keep_what_they_wrote(spark, store):
+    change = store.begin()
+    change.upsert("t", frame(spark, [(i, "a", 1.0) for i in range(400)]).repartition(3), ["id"])
+    change.commit()
+    for bucket, folder in folders(store):
+        assert sum(f.startswith("part-") for f in os.listdir(f"{store.root}/{folder}/_bucket={bucket}")) == 3
+    # Missing values that change places differ, too.
+    late = [(i, None if i % 2 else "b", 1.0 if i % 2 else None) for i in range(40, 440)]
+    change = store.begin()
+    assert change.upsert("t", frame(spark, late), ["id"]) == 400
+    assert (change.added["t"], change.changed["t"], change.count("t")) == (40, 360, 440)
+    change.commit()
+    assert sorted(store.read("t").collect()) == sorted([*((i, "a", 1.0) for i in range(40)), *late])
+    assert max(sum(b == bucket for b, _ in folders(store)) for bucket in range(4)) == 2
+
+
 def test_insert_adds_unseen_keys_and_skips_files_that_cannot_hold_them(spark, store):
     change = store.begin()
     change.insert("t", frame(spark, [(i, "Main", 1.0) for i in range(0, 2000, 2)]), ["id", "kind"], ["kind"])
