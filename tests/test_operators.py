@@ -124,3 +124,11 @@ def test_keep_one_per_key_and_upserts(spark):
     inserted = {r.key: r.value for r in keyed.insert_new(stored, source, ["key"]).collect()}
     assert upserted == {"k": None, "z": "kept", "n": "new"}
     assert inserted == {"k": "old", "z": "kept", "n": "new"}
+
+
+def test_only_rows_of_repeated_keys_are_set_apart(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (3, "d"), (3, "d"), (None, "e"), (None, "e")], "id long, text string")
+    parts = [sorted(tuple(r) for r in part.collect()) for part in keyed.repeated_apart(rows, "id")]
+    assert parts == [[(1, "a")], [(2, "b"), (2, "c"), (3, "d"), (3, "d")]]
+    once, repeated = keyed.repeated_apart(rows, "id", most=1)
+    assert once.isEmpty() and repeated.count() == 5
