@@ -69,11 +69,15 @@ def load_tables(change: Change, spark: SparkSession, raw_dir: str) -> dict[str,
     def raw(name: str) -> DataFrame:
         return rawsrc.read_raw(spark, raw_dir, name)
 
-    def offered(name: str, df: DataFrame) -> DataFrame:
-        """Links before their parents are checked, written once for all their uses."""
-        path = scratch_path(spark, f"offered-{name}")
+    def kept_aside(name: str, df: DataFrame) -> DataFrame:
+        """Rows written once for all their uses."""
+        path = scratch_path(spark, name)
         df.write.parquet(path)
-        written = spark.read.schema(df.schema).parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    def offered(name: str, df: DataFrame) -> DataFrame:
+        """Links before their parents are checked."""
+        written = kept_aside(f"offered-{name}", df)
         rows_in[name] = rows_in.get(name, 0) + written.count()
         return written
 
@@ -120,7 +124,7 @@ def load_tables(change: Change, spark: SparkSession, raw_dir: str) -> dict[str,
     character_kept = with_parent(with_parent(character_offered, title_ids, "anime_id"),
                                  characters.select("character_id"), "character_id")
     links = add("anime_character", character_kept.select("anime_id", "character_id", "role"))
-    credits = etl.offered_voice_credits(raw(rawsrc.VOICES))
+    credits = kept_aside("voice-credits", etl.offered_voice_credits(raw(rawsrc.VOICES)))
     fanned = offered("anime_voice_actor", credits.join(links.select("anime_id", "character_id"), "character_id")
                      .select("anime_id", "character_id", "person_id", "language"))
     add("anime_voice_actor", with_parent(fanned, persons.select("person_id"), "person_id"))
