@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.operators.keyed import dense_ids, upsert, with_parent
+from marquee.operators.keyed import dense_ids, upsert
 from marquee.plans import etl, quality
 from marquee.session import scratch_path
 from marquee.sources import raw as rawsrc
@@ -76,7 +76,7 @@ def load_tables(change: Change, spark: SparkSession, raw_dir: str) -> dict[str,
         return spark.read.schema(df.schema).parquet(path)
 
     def offered(name: str, df: DataFrame) -> DataFrame:
-        """Links before their parents are checked."""
+        """Rows before it is decided which of them are stored."""
         written = kept_aside(f"offered-{name}", df)
         rows_in[name] = rows_in.get(name, 0) + written.count()
         return written
@@ -99,8 +99,10 @@ def load_tables(change: Change, spark: SparkSession, raw_dir: str) -> dict[str,
     names = offered("genre_dim", etl.genre_names(cleaned_genres))
     change.upsert("genre_dim", dense_ids(names, "genre_name", "genre_id", change.read("genre_dim")), KEYS["genre_dim"])
     dim = change.read("genre_dim")
-    genre_offered = offered("anime_genre_map", etl.genre_bridge(cleaned_genres, dim, titles).offered)
-    add("anime_genre_map", with_parent(genre_offered, title_ids, "anime_id").select("anime_id", "genre_id"))
+    title_check = ("title", title_ids, "anime_id")
+    genre_offered = offered("anime_genre_map", quality.with_missing(
+        etl.genre_bridge(cleaned_genres, dim, titles).offered, [title_check]))
+    add("anime_genre_map", quality.complete(genre_offered))
 
     # Entities and their routing.
     entity_rows = raw(rawsrc.ENTITIES)
@@ -115,32 +117,28 @@ def load_tables(change: Change, spark: SparkSession, raw_dir: str) -> dict[str,
     change.insert(LINK_COMPANIES, raw_companies.select("company_id"), ["company_id"])
     company_ids = change.read(LINK_COMPANIES)
     change.upsert("company", upsert(raw_companies, routed_companies, ["company_id"]), ["company_id"])
-    company_offered = offered("anime_company", etl.offered_company_links(raw(rawsrc.COMPANIES)))
-    company_kept = with_parent(with_parent(company_offered, title_ids, "anime_id"), company_ids, "company_id")
-    add("anime_company", company_kept.select("anime_id", "company_id", "role"))
+    company_offered = offered("anime_company", quality.with_missing(
+        etl.offered_company_links(raw(rawsrc.COMPANIES)), [title_check, ("company", company_ids, "company_id")]))
+    add("anime_company", quality.complete(company_offered))
 
     # Characters, then voice credits fanned out to every title of their character.
-    character_offered = offered("anime_character", etl.offered_character_links(raw(rawsrc.CHARACTERS)))
-    character_kept = with_parent(with_parent(character_offered, title_ids, "anime_id"),
-                                 characters.select("character_id"), "character_id")
-    links = add("anime_character", character_kept.select("anime_id", "character_id", "role"))
-    credits = kept_aside("voice-credits", etl.offered_voice_credits(raw(rawsrc.VOICES)))
+    character_check = ("character", characters.select("character_id"), "character_id")
+    character_offered = offered("anime_character", quality.with_missing(
+        etl.offered_character_links(raw(rawsrc.CHARACTERS)), [title_check, character_check]))
+    links = add("anime_character", quality.complete(character_offered))
+    credits = kept_aside("voice-credits", quality.with_missing(
+        etl.offered_voice_credits(raw(rawsrc.VOICES)),
+        [("title", links.select("character_id").distinct(), "character_id"), character_check,
+         ("person", persons.select("person_id"), "person_id")]))
     fanned = offered("anime_voice_actor", credits.join(links.select("anime_id", "character_id"), "character_id")
-                     .select("anime_id", "character_id", "person_id", "language"))
-    add("anime_voice_actor", with_parent(fanned, persons.select("person_id"), "person_id"))
+                     .select("anime_id", "character_id", "person_id", "language", "missing"))
+    add("anime_voice_actor", fanned.where(~F.array_contains("missing", "person")))
 
     # Quarantine: links that were not stored for want of a parent.
-    title_check = ("title", title_ids, "anime_id")
-    character_check = ("character", characters.select("character_id"), "character_id")
-    rejects = (quality.rejected_links(genre_offered.join(dim, "genre_id"), [title_check], "anime_genre_map", "genre_name")
-               .unionByName(quality.rejected_links(
-                   company_offered, [title_check, ("company", company_ids, "company_id")], "anime_company", "role"))
-               .unionByName(quality.rejected_links(
-                   character_offered, [title_check, character_check], "anime_character", "role"))
-               .unionByName(quality.rejected_links(
-                   credits, [("title", links.select("character_id"), "character_id"), character_check,
-                             ("person", persons.select("person_id"), "person_id")],
-                   "anime_voice_actor", "language")))
+    rejects = (quality.rejected_links(genre_offered.join(dim, "genre_id"), "anime_genre_map", "genre_name")
+               .unionByName(quality.rejected_links(company_offered, "anime_company", "role"))
+               .unionByName(quality.rejected_links(character_offered, "anime_character", "role"))
+               .unionByName(quality.rejected_links(credits, "anime_voice_actor", "language")))
     change.replace(REJECTS, rejects)
     return rows_in
 

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 from marquee.jobs import reference_sql as ref, warehouse
+from marquee.plans import quality
 from marquee.plans.features import write_csv
 from marquee.sources import raw as rawsrc
 from tests.compare import assert_same
@@ -29,3 +30,12 @@ def test_texts_survive_a_csv_file(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "id long, title string")
     path = write_csv(df, os.path.join(tempfile.mkdtemp(prefix="csv-"), "titles"))
     assert {r.id: r.title for r in rawsrc.read_csv(spark, path, df.schema).collect()} == dict(enumerate(texts))
+
+
+def test_one_check_of_parents_tells_stored_links_and_rejected_ones(spark):
+    links = spark.createDataFrame([(1, 10, 5, "x"), (2, 10, 6, "y"), (3, 11, 6, "z")], "line_no long, anime_id long, company_id long, role string")
+    titles, companies = spark.createDataFrame([(10,)], "anime_id long"), spark.createDataFrame([(5,)], "company_id long")
+    flagged = quality.with_missing(links, [("title", titles, "anime_id"), ("company", companies, "company_id")])
+    assert [tuple(r) for r in quality.complete(flagged).select("line_no", "role").collect()] == [(1, "x")]
+    rejected = quality.rejected_links(flagged, "anime_company", "role").collect()
+    assert {r.line_no: r.missing for r in rejected} == {2: ["company"], 3: ["company", "title"]}
