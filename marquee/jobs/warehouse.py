@@ -213,23 +213,27 @@ def sync_full_export(spark: SparkSession, raw_dir: str, warehouse: str) -> DataF
     their ids and new ones get ids above them; what the export no longer lists is
     gone. Returns ``table_name, added, removed, changed, rows_stored``.
 
-    The export is loaded into a scratch warehouse and then compared bucket by bucket,
-    so a sync that stops midway leaves the old tables, and one that finds no
-    difference writes none."""
-    loaded = scratch_path(spark, "full-export")
-    load_warehouse(spark, raw_dir, loaded)
-    new, store = BucketStore(spark, loaded), BucketStore(spark, warehouse)
+    The export is loaded into new files next to the stored ones and compared with them
+    bucket by bucket; buckets that differ change to the new files. A sync that stops midway
+    leaves the old tables, and one that finds no difference keeps their files."""
+    store = BucketStore(spark, warehouse)
+    new = store.begin(empty=True)
+    load_tables(new, spark, raw_dir)
     change = store.begin()
     names = new.read("genre_dim")
     kept = dense_ids(names, "genre_name", "genre_id", change.read("genre_dim")).select(F.lower("genre_name").alias("_name"), F.col("genre_id").alias("_id"))
     ids = names.join(kept, F.lower("genre_name") == F.col("_name")).select("genre_id", "_id", "genre_name")
-    tables = {name: new.read(name) for name in [*TABLES, LINK_COMPANIES]}
-    tables["genre_dim"] = ids.select(F.col("_id").alias("genre_id"), "genre_name")
-    tables["anime_genre_map"] = tables["anime_genre_map"].join(ids, "genre_id").select("anime_id", F.col("_id").alias("genre_id"))
-    for name, df in tables.items():
-        keys = KEYS.get(name, df.columns)
-        change.sync(name, df, keys, [k for k in keys if k in ANY_CASE])
-    change.replace(REJECTS, new.read(REJECTS))
+    renumbered = {
+        "genre_dim": ids.select(F.col("_id").alias("genre_id"), "genre_name"),
+        "anime_genre_map": new.read("anime_genre_map").join(ids, "genre_id").select("anime_id", F.col("_id").alias("genre_id"))}
+    for name in [*TABLES, LINK_COMPANIES]:
+        keys = KEYS.get(name, ["company_id"])
+        any_case = [k for k in keys if k in ANY_CASE]
+        if name in renumbered:
+            change.sync(name, renumbered[name], keys, any_case)
+        else:
+            change.take_over(name, new, keys, any_case)
+    change.state[REJECTS] = new.state[REJECTS]
     change.commit()
     store.expire()
     return spark.createDataFrame(

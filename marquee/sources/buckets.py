@@ -40,11 +40,11 @@ def folded(keys: Sequence[str], any_case: Sequence[str] = ()) -> list[Column]:
 
 
 def fingerprint(schema: T.StructType) -> Column:
-    """What tells two rows of one key apart, without moving their texts: a hash of all plain
-    columns and of which of them are missing, and nested columns as they are."""
+    """What tells two rows apart, without moving their texts: a hash of all plain columns
+    and of which of them are missing, and nested columns as they are."""
     nested = [f.name for f in schema if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))]
     plain = [f.name for f in schema if f.name not in nested]
-    return F.struct(F.xxhash64(*[F.col(c).isNull() for c in plain], *plain).alias("_hash"), *nested)
+    return F.struct(F.xxhash64(F.lit(0), *[F.col(c).isNull() for c in plain], *plain).alias("_hash"), *nested)
 
 
 class BucketStore:
@@ -88,8 +88,13 @@ class BucketStore:
         paths = [f"{self.root}/{f['folder']}/_bucket={f['bucket']}" for f in table["files"] if buckets is None or f["bucket"] in buckets]
         return self.spark.read.schema(full).parquet(*paths) if paths else self.spark.createDataFrame([], full)
 
-    def begin(self) -> Change:
-        return Change(self)
+    def begin(self, empty: bool = False) -> Change:
+        """Start a change; an ``empty`` one as if no table were stored, to build tables that
+        another change then takes over."""
+        change = Change(self)
+        if empty:
+            change.state = {}
+        return change
 
     def write(self, name: str, df: DataFrame) -> None:
         """Replace one table and commit."""
@@ -174,7 +179,9 @@ class Change:
         """Count the offered keys that are new or have other values, and with ``deletes``
         the stored ones not offered; returns the buckets that differ."""
         same, bucket = [f"_{i}" for i in range(len(keys))], F.pmod("_key", F.lit(table["buckets"])).cast("int")
-        values = fingerprint(T.StructType.fromJson(table["schema"]))
+        # Columns that are alike wherever the keys are need no comparing.
+        others = [f for f in T.StructType.fromJson(table["schema"]) if f.name not in keys or f.name in any_case]
+        values = fingerprint(T.StructType(others))
         side = lambda rows, label: rows.select(bucket.alias("bucket"), *[k.alias(c) for c, k in zip(same, folded(keys, any_case))], values.alias(label))
         new, old = side(self.store.rows(offered, hidden=True), "_new"), side(self.store.rows(table, touched, hidden=True), "_old")
         both = new.join(old, ["bucket", *same], "full" if deletes else "left")
@@ -245,9 +252,27 @@ class Change:
         """Make the table equal to ``target``, one row per key. Buckets without a
         difference keep their files."""
         table, offered, _ = self._offer(name, target, keys, any_case)
-        differ = self._compare(name, table, offered, range(table["buckets"]), keys, any_case, deletes=True)
         fields = [T.StructField(f.name, f.dataType, True) for f in target.schema.fields]
-        table["schema"] = T.StructType(fields).jsonValue()
+        self._settle(name, table, offered | {"schema": T.StructType(fields).jsonValue()}, keys, any_case)
+
+    def take_over(self, name: str, built: Change, keys: Sequence[str], any_case: Sequence[str] = ()) -> None:
+        """``sync`` with a table that another change to the same store has written by the same
+        keys. Its files are used as they are."""
+        rows, offered = built.read(name), built.state[name]
+        table = self._known(name, rows)
+        if table["buckets"] == offered["buckets"]:
+            self._settle(name, table, offered, keys, any_case)
+        else:
+            self.sync(name, rows, keys, any_case)
+
+    def _settle(self, name: str, table: dict, offered: dict, keys: Sequence[str], any_case: Sequence[str]) -> None:
+        """Use the offered files for every bucket that differs."""
+        if table["files"]:
+            differ = self._compare(name, table, offered, range(table["buckets"]), keys, any_case, deletes=True)
+        else:
+            differ = set(range(table["buckets"]))
+            self._tally(name, sum(f["rows"] for f in offered["files"]))
+        table["schema"] = offered["schema"]
         table["files"] = [f for f in table["files"] if f["bucket"] not in differ] + [f for f in offered["files"] if f["bucket"] in differ]
 
     def replace(self, name: str, df: DataFrame) -> None:

@@ -141,3 +141,27 @@ def test_a_reset_warehouse_loads_like_a_fresh_one(spark, sf_small):
     for name in warehouse.TABLES:
         a, b = BucketStore(spark, used).read(name), BucketStore(spark, fresh).read(name)
         assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), name
+
+
+def test_a_table_built_aside_is_taken_over_without_writing_it_again(spark, store):
+    first = [(i, "a", float(i)) for i in range(100)]
+    for values, counts in ((first, (100, 0, 0)), (first, (0, 0, 0)), ([*first[1:], (100, "B", None)], (1, 0, 1))):
+        built = store.begin(empty=True)
+        built.insert("t", frame(spark, values), ["id", "kind"], ["kind"])
+        written = {(f["bucket"], f["folder"]) for f in built.state["t"]["files"]}
+        before = folders(store) if store.commits() else set()
+        change = store.begin()
+        change.take_over("t", built, ["id", "kind"], ["kind"])
+        assert (change.added["t"], change.removed["t"], change.changed["t"]) == (counts[0], counts[2], counts[1])
+        change.commit()
+        assert folders(store) <= before | written
+        assert (folders(store) == before) == (counts == (0, 0, 0))
+        store.expire()
+        assert rows(store.read("t")) == sorted(values)
+
+
+def test_spelling_of_a_key_counts_as_a_change(spark, store):
+    change = store.begin()
+    change.sync("t", frame(spark, [(1, "Main", 1.0), (2, "Main", 1.0)]), ["id", "kind"], ["kind"])
+    change.sync("t", frame(spark, [(1, "main", 1.0), (2, "Main", 1.0)]), ["id", "kind"], ["kind"])
+    assert (change.added["t"], change.changed["t"], change.removed["t"]) == (2, 1, 0)
