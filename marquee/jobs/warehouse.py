@@ -72,7 +72,7 @@ def load_tables(change: Change, spark: SparkSession, raw_dir: str) -> dict[str,
     def kept_aside(name: str, df: DataFrame) -> DataFrame:
         """Rows written once for all their uses."""
         path = scratch_path(spark, name)
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         return spark.read.schema(df.schema).parquet(path)
 
     def offered(name: str, df: DataFrame) -> DataFrame:

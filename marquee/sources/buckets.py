@@ -151,7 +151,7 @@ class Change:
         folder = f"tables/{name}/{uuid.uuid4().hex}"
         keyed = nan_as_null(df).withColumn("_key", F.xxhash64(*folded(keys, any_case)))
         (keyed.withColumn("_bucket", F.pmod("_key", F.lit(buckets)).cast("int"))
-         .write.partitionBy("_bucket").option("parquet.bloom.filter.enabled#_key", "true")
+         .write.partitionBy("_bucket").option("compression", "zstd").option("parquet.bloom.filter.enabled#_key", "true")
          .option("parquet.bloom.filter.adaptive.enabled", "true").parquet(f"{self.store.root}/{folder}"))
         self.store._written.append(folder)
         written = self.spark.read.schema("_key long, _bucket int").parquet(f"{self.store.root}/{folder}")

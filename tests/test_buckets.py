@@ -165,3 +165,9 @@ def test_spelling_of_a_key_counts_as_a_change(spark, store):
     change.sync("t", frame(spark, [(1, "Main", 1.0), (2, "Main", 1.0)]), ["id", "kind"], ["kind"])
     change.sync("t", frame(spark, [(1, "main", 1.0), (2, "Main", 1.0)]), ["id", "kind"], ["kind"])
     assert (change.added["t"], change.changed["t"], change.removed["t"]) == (2, 1, 0)
+
+
+def test_stored_files_are_packed_tightly(store, spark):
+    store.write("t", frame(spark, [(i, "a", 1.0) for i in range(20)]))
+    files = [f for bucket, folder in folders(store) for f in os.listdir(f"{store.root}/{folder}/_bucket={bucket}") if f.startswith("part-")]
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
